@@ -61,3 +61,8 @@ def run_id() -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``."""
     return os.path.join(output_root(spark), job, run_id())
+
+
+def job_folder(spark: SparkSession, job: str) -> str:
+    """The stable folder of ``job``; versioned outputs inside it outlive single runs."""
+    return os.path.join(output_root(spark), job)
