@@ -120,15 +120,18 @@ def read_export_files(spark: SparkSession, paths: str | Iterable[str]) -> DataFr
     over splits only.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = (spark.read.text(paths)
-           .select(F.col("value").alias("line"),
-                   F.col("_metadata.file_path").alias("file_path"),
-                   F.col("_metadata.file_name").alias("file_name"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_mid")))
-    # Numbering needs the same rows twice (counts, then ranks): pin them in the
-    # shared checkpoint folder so a lost executor cannot renumber a split.
-    raw = raw.checkpoint(eager=True)
+    return number_lines(spark.read.text(paths).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("_block")))
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """(line, file_path, file_name, _block) text rows numbered 1.. within each file.
+
+    The numbering needs the same rows twice (counts, then ranks), so they are
+    pinned in the shared checkpoint folder: a lost executor cannot renumber a split.
+    """
+    raw = raw.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     splits = raw.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
