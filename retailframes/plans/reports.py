@@ -205,14 +205,19 @@ def product_catalog_view(store: Store) -> DataFrame:
              .select("id", "name", "brand", "price", "stock", "active", "subcategory", "category"))
 
 
-def approx_distinct_buyers_by_city(store: Store, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buying accounts per delivery city (HyperLogLog++, ``rsd`` relative error)."""
+def approx_distinct_buyers_by_city(store: Store, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct buying accounts per delivery city.
+
+    An HLL sketch per city (2^lg_k buckets, about 1.04 / sqrt(2^lg_k) relative
+    error) is built map-side and merged across partitions; small cities stay
+    in the sketch's exact list mode, so their counts are exact.
+    """
     o = placed_orders(store).select("user_id", "address_id")
     a = store["address"].select(F.col("id").alias("address_id"), "city")
     return (o.join(a, "address_id", "inner")
              .groupBy(fold("city").alias("_k"))
-             .agg(F.min("city").alias("city"), F.approx_count_distinct("user_id", rsd).alias("buyers"))
-             .drop("_k"))
+             .agg(F.min("city").alias("city"), F.hll_sketch_agg("user_id", lg_k).alias("_s"))
+             .select("city", F.hll_sketch_estimate("_s").alias("buyers")))
 
 
 def approx_order_total_quantiles(store: Store, qs: Sequence[float] = (0.5, 0.9, 0.99),
