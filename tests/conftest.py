@@ -36,7 +36,7 @@ def _norm(v):
     if isinstance(v, Decimal):
         return Decimal(v).quantize(Decimal("0.01")) if v == v else v
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
