@@ -42,9 +42,26 @@ def as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ident(name: str) -> str:
+    """A column name quoted for SQL expression text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def fold_sql(expr: str) -> str:
+    """The collation key of a SQL expression, as SQL text."""
+    return f"rtrim(lower(translate({expr}, {sql_string(ACCENTED)}, {sql_string(UNACCENTED)})))"
+
+
 def fold(c: str | Column) -> Column:
     """Collation key: lower case, accents removed, trailing spaces dropped."""
-    return F.rtrim(F.lower(F.translate(as_col(c), ACCENTED, UNACCENTED)))
+    if isinstance(c, str):
+        return F.expr(fold_sql(ident(c)))
+    return F.rtrim(F.lower(F.translate(c, ACCENTED, UNACCENTED)))
 
 
 def fold_literal(value: str) -> str:

@@ -30,22 +30,45 @@ def sha256_hex(c: str | Column) -> Column:
     return F.sha2(as_col(c), 256)
 
 
-# Strict text formats of the exported cells.
-INTEGER_TEXT = r"^\s*-?[0-9]+\s*$"
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-BOOLEAN_TEXT = r"^[01]$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Strict text formats of the exported cells (SQL regular expressions).
+INTEGER_TEXT = "^ *-?[0-9]+ *$"
+DECIMAL_TEXT = "^-?[0-9]+([.][0-9]{1,2})?$"
+TIMESTAMP_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
-def strict_cast(c: str | Column, dtype: T.DataType) -> Column:
-    """Cast exported text to a store type, or null when the text is not in the store format.
+def strict_cast_sql(expr: str, dtype: T.DataType) -> str:
+    """SQL text casting exported text ``expr`` to a store type, null when not in the store format.
 
     Integers: optional minus and digits, surrounding spaces allowed.  Decimals:
     digits with an optional point and up to two decimals that fit the declared
     precision.  Booleans: exactly ``1`` or ``0``.  Timestamps: exactly
     ``yyyy-MM-dd HH:mm:ss``.  Text passes unchanged.
     """
-    s = as_col(c)
+    if isinstance(dtype, T.StringType):
+        return expr
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
+        return f"CASE WHEN {expr} RLIKE '{INTEGER_TEXT}' THEN try_cast(trim({expr}) AS {dtype.simpleString()}) END"
+    if isinstance(dtype, T.DecimalType):
+        return f"CASE WHEN {expr} RLIKE '{DECIMAL_TEXT}' THEN try_cast({expr} AS {dtype.simpleString()}) END"
+    if isinstance(dtype, T.BooleanType):
+        return f"CASE {expr} WHEN '1' THEN true WHEN '0' THEN false END"
+    if isinstance(dtype, T.TimestampNTZType):
+        return (f"CASE WHEN {expr} RLIKE '{TIMESTAMP_PATTERN}' "
+                f"THEN CAST(try_to_timestamp({expr}, '{TIMESTAMP_TEXT}') AS timestamp_ntz) END")
+    raise TypeError(f"no export format for {dtype}")
+
+
+def strict_cast(c: str | Column, dtype: T.DataType) -> Column:
+    """Cast exported text to a store type, or null when the text is not in the store format.
+
+    ``c`` is a column name or a Column; see ``strict_cast_sql`` for the formats.
+    """
+    if isinstance(c, str):
+        return F.expr(strict_cast_sql("`" + c + "`", dtype))
+    return _strict_cast_col(c, dtype)
+
+
+def _strict_cast_col(s: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return s
     if isinstance(dtype, (T.LongType, T.IntegerType)):
@@ -87,7 +110,7 @@ def render(c: Column, dtype: T.DataType) -> Column:
 
 
 def stringify(df):
-    """Every column of ``df`` rendered as text (S3): the document store's leaf form."""
+    """Every column of ``df`` rendered as text: the document store's leaf form."""
     return df.select(*[render(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
 
 

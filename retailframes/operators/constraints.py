@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schema as S
-from ..functions.text import fold, fold_literal
-from ..functions.values import line_amount
+from ..functions.text import fold, fold_literal, fold_sql, ident, sql_string
 
 VIOLATION_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -29,57 +28,79 @@ VIOLATION_SCHEMA = T.StructType([
 RULES = ("not_null", "unique", "check", "enum", "foreign_key", "bounds")
 
 
-def _flagged(df: DataFrame, t: S.Table, rule: str, flags: list[tuple[str, Column]],
-             id_col: str = "id") -> DataFrame:
-    """One violation row per (row, flagged column): one scan, flags exploded."""
+def empty_violations(spark) -> DataFrame:
+    """A typed empty violation table, planned without any driver-side data."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in VIOLATION_SCHEMA.fields])
+
+
+def row_flags(df: DataFrame, t: S.Table, rules: Iterable[str] = ("not_null", "check", "enum", "bounds")
+              ) -> list[tuple[str, str, str]]:
+    """(rule, column, SQL condition) for every row-level rule of ``t`` that applies to ``df``.
+
+    A condition is true when the row breaks the rule; null values pass every
+    rule except not_null.
+    """
+    rules = set(rules)
+    have = set(df.columns)
+    out = []
+    for c in t.columns:
+        if c.name not in have:
+            continue
+        v = ident(c.name)
+        if "not_null" in rules and c.required:
+            out.append(("not_null", c.name, f"{v} IS NULL"))
+        if "check" in rules and c.check:
+            out.append(("check", c.name, f"coalesce(NOT ({v} {c.check}), false)"))
+        if "enum" in rules and c.enum:
+            allowed = ", ".join(sql_string(fold_literal(x)) for x in c.enum)
+            out.append(("enum", c.name, f"{v} IS NOT NULL AND NOT ({fold_sql(v)} IN ({allowed}))"))
+        if "bounds" in rules and c.max_len:
+            out.append(("bounds", c.name, f"coalesce(char_length({v}) > {c.max_len}, false)"))
+    if "bounds" in rules:
+        for g in t.generated:
+            if g.name == "subtotal" and {"quantity", "unit_price"} <= have:
+                amount = "(CAST(`quantity` AS decimal(10,0)) * `unit_price`)"
+                out.append(("bounds", g.name,
+                            f"{amount} IS NOT NULL AND try_cast({amount} AS {g.dtype.simpleString()}) IS NULL"))
+    return out
+
+
+def row_violations(df: DataFrame, t: S.Table, rules: Iterable[str] = ("not_null", "check", "enum", "bounds"),
+                   id_col: str = "id") -> DataFrame | None:
+    """Row-level violations of ``t`` in one scan: every flagged (rule, column) of a row, exploded.
+
+    Returns None when no rule applies to the table.
+    """
+    flags = row_flags(df, t, rules)
     if not flags:
-        return df.sparkSession.createDataFrame([], VIOLATION_SCHEMA)
-    names = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in flags]))
-    return (df.select(F.col(id_col).cast("bigint").alias("row_id"), names.alias("_cols"))
-              .where(F.size("_cols") > 0)
-              .select(F.lit(t.stored).alias("table_name"), F.lit(rule).alias("rule"),
-                      F.explode("_cols").alias("column_name"), "row_id"))
+        return None
+    hit = "array_compact(array(" + ", ".join(
+        f"CASE WHEN {cond} THEN named_struct('rule', {sql_string(rule)}, 'column_name', {sql_string(col)}) END"
+        for rule, col, cond in flags) + "))"
+    return (df.select(F.col(id_col).cast("bigint").alias("row_id"), F.expr(hit).alias("_hit"))
+              .where(F.size("_hit") > 0)
+              .select(F.lit(t.stored).alias("table_name"), F.explode("_hit").alias("_h"), "row_id")
+              .select("table_name", "_h.rule", "_h.column_name", "row_id"))
 
 
 def check_not_null(df: DataFrame, t: S.Table) -> DataFrame:
     """Required columns left null (empty strings are not null)."""
-    flags = [(c.name, F.col(c.name).isNull()) for c in t.columns if c.required and c.name in df.columns]
-    return _flagged(df, t, "not_null", flags)
+    return row_violations(df, t, ["not_null"]) or empty_violations(df.sparkSession)
 
 
 def check_predicates(df: DataFrame, t: S.Table) -> DataFrame:
     """Declared value checks such as ``price >= 0``; a null value passes."""
-    flags = []
-    for c in t.columns:
-        if c.check and c.name in df.columns:
-            op, bound = c.check.split()
-            v = F.col(c.name)
-            ok = v >= F.lit(int(bound)) if op == ">=" else v > F.lit(int(bound))
-            flags.append((c.name, ~ok))  # null stays null and is not flagged
-    return _flagged(df, t, "check", [(n, F.coalesce(f, F.lit(False))) for n, f in flags])
+    return row_violations(df, t, ["check"]) or empty_violations(df.sparkSession)
 
 
 def check_enums(df: DataFrame, t: S.Table) -> DataFrame:
     """Enumerated columns holding a value outside the declared list (store collation); null passes."""
-    flags = []
-    for c in t.columns:
-        if c.enum and c.name in df.columns:
-            allowed = [fold_literal(v) for v in c.enum]
-            flags.append((c.name, F.col(c.name).isNotNull() & ~fold(c.name).isin(allowed)))
-    return _flagged(df, t, "enum", flags)
+    return row_violations(df, t, ["enum"]) or empty_violations(df.sparkSession)
 
 
 def check_bounds(df: DataFrame, t: S.Table) -> DataFrame:
     """Text longer than its VARCHAR length; generated numbers that do not fit their precision."""
-    flags = []
-    for c in t.columns:
-        if c.max_len and c.name in df.columns:
-            flags.append((c.name, F.coalesce(F.char_length(c.name) > F.lit(c.max_len), F.lit(False))))
-    for g in t.generated:
-        if g.name == "subtotal" and {"quantity", "unit_price"} <= set(df.columns):
-            amount = line_amount("quantity", "unit_price")
-            flags.append((g.name, amount.isNotNull() & amount.try_cast(g.dtype).isNull()))
-    return _flagged(df, t, "bounds", flags)
+    return row_violations(df, t, ["bounds"]) or empty_violations(df.sparkSession)
 
 
 def _key_column(df: DataFrame, t: S.Table, name: str) -> Column:
@@ -96,40 +117,72 @@ def key_values(df: DataFrame, t: S.Table, key: tuple[str, ...]) -> DataFrame:
     return out
 
 
+def keyed_rows(tables: Iterable[tuple[DataFrame, S.Table]]) -> DataFrame | None:
+    """(table_name, column_name, key, row_id) for every primary and unique key of every table.
+
+    Keys of any shape become one comparable string (the JSON of their
+    collation-folded parts), so all keys of all tables are counted by one
+    aggregation.
+    """
+    frames = []
+    for df, t in tables:
+        for key in t.keys:
+            if not set(key) <= set(df.columns):
+                continue
+            kv = key_values(df, t, key)
+            frames.append(kv.select(F.lit(t.stored).alias("table_name"), F.lit(",".join(key)).alias("column_name"),
+                                    F.to_json(F.struct(*[F.col(f"_k{i}") for i in range(len(key))])).alias("_key"),
+                                    "row_id"))
+    return union_all(frames) if frames else None
+
+
+def duplicate_keys(keyed: DataFrame) -> DataFrame:
+    """Rows whose key is shared with another row, both rows included.
+
+    Duplicate keys are found with a counting aggregation (combined map-side, so
+    a hot key costs one row per partition), then matched back to their rows.
+    """
+    dup = (keyed.groupBy("table_name", "column_name", "_key").count()
+                .where(F.col("count") > 1).drop("count"))
+    return (keyed.join(dup, ["table_name", "column_name", "_key"], "left_semi")
+                 .select("table_name", F.lit("unique").alias("rule"), "column_name", "row_id"))
+
+
 def check_unique(df: DataFrame, t: S.Table) -> DataFrame:
-    """Rows sharing a primary or unique key with another row (both rows, exact copies too).
+    """Rows sharing a primary or unique key with another row (both rows, exact copies too)."""
+    keyed = keyed_rows([(df, t)])
+    return duplicate_keys(keyed) if keyed is not None else empty_violations(df.sparkSession)
 
-    Duplicate keys are found with a counting aggregation (combined map-side, so a
-    hot key costs one row per partition), then matched back to their rows.
+
+def dangling_references(store: Mapping[str, DataFrame], children: Iterable[tuple[DataFrame, S.Table]]
+                        ) -> DataFrame | None:
+    """Non-null references that match no parent id, for every foreign key of the given tables.
+
+    All references meet all parent ids in a single anti-join keyed on
+    (parent table, id).  Parents count whatever their own faults.
     """
-    out = None
-    for key in t.keys:
-        if not set(key) <= set(df.columns):
-            continue
-        kv = key_values(df, t, key)
-        kcols = [f"_k{i}" for i in range(len(key))]
-        dup = kv.groupBy(*kcols).count().where(F.col("count") > 1).drop("count")
-        v = (kv.join(dup, kcols, "left_semi")
-               .select(F.lit(t.stored).alias("table_name"), F.lit("unique").alias("rule"),
-                       F.lit(",".join(key)).alias("column_name"), "row_id"))
-        out = v if out is None else out.unionByName(v)
-    return out if out is not None else df.sparkSession.createDataFrame([], VIOLATION_SCHEMA)
+    refs, parents = [], {}
+    for df, t in children:
+        for fk in t.foreign_keys:
+            if fk.parent not in store or fk.column not in df.columns:
+                continue
+            parents[fk.parent] = store[fk.parent].select(F.lit(fk.parent).alias("_parent"),
+                                                          F.col("id").alias("_ref"))
+            refs.append(df.where(F.col(fk.column).isNotNull())
+                          .select(F.lit(t.stored).alias("table_name"), F.lit(fk.column).alias("column_name"),
+                                  F.col("id").cast("bigint").alias("row_id"), F.lit(fk.parent).alias("_parent"),
+                                  F.col(fk.column).alias("_ref")))
+    if not refs:
+        return None
+    return (union_all(refs).join(union_all(parents.values()), ["_parent", "_ref"], "left_anti")
+            .select("table_name", F.lit("foreign_key").alias("rule"), "column_name", "row_id"))
 
 
 def check_foreign_keys(store: Mapping[str, DataFrame], t: S.Table, df: DataFrame | None = None) -> DataFrame:
     """Non-null references of ``t`` that match no parent id (the parent counts whatever its faults)."""
     df = df if df is not None else store[t.name]
-    out = None
-    for fk in t.foreign_keys:
-        if fk.parent not in store or fk.column not in df.columns:
-            continue
-        parent = store[fk.parent].select(F.col("id").alias("_ref"))
-        v = (df.where(F.col(fk.column).isNotNull())
-               .join(parent, F.col(fk.column) == F.col("_ref"), "left_anti")
-               .select(F.lit(t.stored).alias("table_name"), F.lit("foreign_key").alias("rule"),
-                       F.lit(fk.column).alias("column_name"), F.col("id").cast("bigint").alias("row_id")))
-        out = v if out is None else out.unionByName(v)
-    return out if out is not None else df.sparkSession.createDataFrame([], VIOLATION_SCHEMA)
+    out = dangling_references(store, [(df, t)])
+    return out if out is not None else empty_violations(df.sparkSession)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

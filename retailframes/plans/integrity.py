@@ -8,7 +8,7 @@ rule and writes the violations as a table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,31 +26,51 @@ def audited_store(store: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
-def _per_table(check: Callable[[DataFrame, S.Table], DataFrame]):
+def _row_rule(rule: str):
     def run(store: Mapping[str, DataFrame]) -> DataFrame:
         st = audited_store(store)
-        return C.union_all(check(st[t.name], t) for t in S.TABLES.values() if t.name in st).distinct()
+        frames = [v for t in S.TABLES.values() if t.name in st
+                  for v in [C.row_violations(st[t.name], t, [rule])] if v is not None]
+        spark = next(iter(st.values())).sparkSession
+        return (C.union_all(frames) if frames else C.empty_violations(spark)).distinct()
+    run.__name__ = f"check_{rule}"
     return run
 
 
-check_not_null = _per_table(C.check_not_null)
-check_unique = _per_table(C.check_unique)
-check_predicates = _per_table(C.check_predicates)
-check_enums = _per_table(C.check_enums)
-check_bounds = _per_table(C.check_bounds)
+check_not_null = _row_rule("not_null")
+check_predicates = _row_rule("check")
+check_enums = _row_rule("enum")
+check_bounds = _row_rule("bounds")
 
 
-def check_foreign_keys(store: Mapping[str, DataFrame]) -> DataFrame:
+def check_unique(store: Mapping[str, DataFrame]) -> DataFrame:
     st = audited_store(store)
-    return C.union_all(C.check_foreign_keys(st, t) for t in S.TABLES.values() if t.name in st).distinct()
+    keyed = C.keyed_rows((st[t.name], t) for t in S.TABLES.values() if t.name in st)
+    return C.duplicate_keys(keyed).distinct()
 
 
-ALL_CHECKS = (check_not_null, check_unique, check_predicates, check_enums, check_foreign_keys, check_bounds)
+def check_foreign_keys(store: Mapping[str, DataFrame]) -> DataFrame:
+    st = audited_store(store)
+    out = C.dangling_references(st, [(st[t.name], t) for t in S.TABLES.values() if t.name in st])
+    return (out if out is not None else C.empty_violations(next(iter(st.values())).sparkSession)).distinct()
 
 
 def store_violations(store: Mapping[str, DataFrame]) -> DataFrame:
-    """Every violation of every declared rule, one row per (table, rule, column, row)."""
-    return C.union_all(chk(store) for chk in ALL_CHECKS).distinct()
+    """Every violation of every declared rule, one row per (table, rule, column, row).
+
+    Row-level rules take one scan per table; all keys share one counting
+    aggregation and all references one anti-join.
+    """
+    st = audited_store(store)
+    tables = [(st[t.name], t) for t in S.TABLES.values() if t.name in st]
+    frames = [v for df, t in tables for v in [C.row_violations(df, t)] if v is not None]
+    keyed = C.keyed_rows(tables)
+    if keyed is not None:
+        frames.append(C.duplicate_keys(keyed))
+    refs = C.dangling_references(st, tables)
+    if refs is not None:
+        frames.append(refs)
+    return C.union_all(frames).distinct()
 
 
 def audit_store_integrity(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ rows into the typed store tables batch by batch.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from ..operators import constraints as C
 from ..operators.crud import insert_documents
 from ..operators.nesting import embed_lookup, embed_many, embed_one
 from ..operators.typing import FAILURE_SCHEMA, cast_failures, typed_rows
-from ..operators.writes import apply_defaults, assign_ids, batch_violations, with_generated
+from ..operators.writes import apply_defaults, assign_ids, with_generated
 from ..session import job_folder, run_folder
 from ..sources.collections import export_json, read_collection, replace_collection
 from ..sources.export import LINES_SCHEMA, read_export_tables
@@ -136,6 +136,72 @@ def insert_export_products(rows: DataFrame, products: DataFrame) -> DataFrame:
     return insert_documents(products, new).select(*t.column_names)
 
 
+def export_batches(rows: DataFrame, now: datetime = LOAD_TIME,
+                   tables: Sequence[str] = S.LOAD_ORDER) -> dict[str, DataFrame]:
+    """Each table's exported rows as a typed insert batch, with their position.
+
+    Omitted fields take the store defaults (an explicit null stays null),
+    passwords are hashed and ``subtotal`` is computed, so nothing unhashed or
+    ungenerated is ever written.
+    """
+    out = {}
+    for name in tables:
+        t = S.table(name)
+        typed = typed_rows(rows.where(F.col("table_name") == name), t, keep_cells=True)
+        batch = apply_defaults(typed, t, now, present=F.col("cells")).drop("cells")
+        if name == "users":
+            batch = batch.withColumn("password", sha256_hex("password"))
+        out[name] = with_generated(batch, t)
+    return out
+
+
+def batch_findings(rows: DataFrame, batches: Mapping[str, DataFrame], store: Mapping[str, DataFrame]) -> DataFrame:
+    """Everything that can reject a batch, as (table_name, rule, column_name, row_id, file_name, line_no, needs).
+
+    ``needs`` is null for a violation that rejects the batch outright, or the
+    parent table whose batch must be accepted for a reference to resolve (the
+    reference matches no stored row, only a row of that parent's batch).
+    """
+    findings = []
+    for name, batch in batches.items():
+        t = S.table(name)
+        findings.append(cast_failures(rows.where(F.col("table_name") == name), t).select(
+            F.lit(t.stored).alias("table_name"), F.lit("type").alias("rule"), "column_name",
+            F.lit(None).cast("bigint").alias("row_id"), *POSITION, F.lit(None).cast("string").alias("needs")))
+        located = batch.select(F.col("id").alias("row_id"), *POSITION)
+        rules = [v for v in [C.row_violations(batch, t)] if v is not None]
+        keyed = C.keyed_rows([(batch, t)])
+        if keyed is not None:
+            rules.append(C.duplicate_keys(keyed))
+            stored = C.keyed_rows([(store[name], t)]) if name in store else None
+            if stored is not None:
+                rules.append(keyed.join(stored.drop("row_id"), ["table_name", "column_name", "_key"], "left_semi")
+                              .select("table_name", F.lit("unique").alias("rule"), "column_name", "row_id"))
+        for fk in t.foreign_keys:
+            refs = batch.where(F.col(fk.column).isNotNull()).select(
+                F.lit(t.stored).alias("table_name"), F.lit(fk.column).alias("column_name"),
+                F.col("id").alias("row_id"), F.col(fk.column).alias("_ref"), *POSITION)
+            unresolved = refs.join(store[fk.parent].select(F.col("id").alias("_ref")), "_ref", "left_anti") \
+                if fk.parent in store else refs
+            if fk.parent not in batches:
+                findings.append(unresolved.select("table_name", F.lit("foreign_key").alias("rule"), "column_name",
+                                                  "row_id", *POSITION, F.lit(None).cast("string").alias("needs")))
+                continue
+            in_batch = batches[fk.parent].select(F.col("id").alias("_ref"), F.lit(fk.parent).alias("needs"))
+            findings.append(unresolved.join(in_batch.dropDuplicates(["_ref"]), "_ref", "left")
+                            .select("table_name", F.lit("foreign_key").alias("rule"), "column_name", "row_id",
+                                    *POSITION, "needs")
+                            .where(F.col("needs").isNotNull()))
+            findings.append(unresolved.join(in_batch, "_ref", "left_anti")
+                            .select("table_name", F.lit("foreign_key").alias("rule"), "column_name", "row_id",
+                                    *POSITION, F.lit(None).cast("string").alias("needs")))
+        if rules:
+            findings.append(C.union_all(rules).join(located, "row_id", "left")
+                            .select("table_name", "rule", "column_name", "row_id", *POSITION,
+                                    F.lit(None).cast("string").alias("needs")))
+    return C.union_all(findings)
+
+
 def load_batches(spark: SparkSession, rows: DataFrame, store: Mapping[str, DataFrame], out: str,
                  now: datetime = LOAD_TIME) -> DataFrame:
     """Load each table's exported rows as one batch, parents first; append only clean batches.
@@ -143,44 +209,43 @@ def load_batches(spark: SparkSession, rows: DataFrame, store: Mapping[str, DataF
     A batch is rejected when any row has a failed cast, breaks a not-null,
     unique, check, enum or length rule, repeats a key of the stored table, or
     refers to a row found neither in the store nor in a batch accepted earlier
-    in this load.  Passwords are hashed and ``subtotal`` is computed before
-    anything is written.  Accepted batches are appended under ``out/tables``;
-    rejected ones go with their violations to ``out/quarantine``.
+    in this load.  All findings come from one job; acceptance is then decided
+    in load order over a per-table summary, which gives the same answer as
+    loading the tables one after another.  Accepted batches are appended under
+    ``out/tables``; rejected ones go with their findings to ``out/quarantine``.
     """
+    offered = {r["table_name"]: r["n"] for r in
+               rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    present = [n for n in S.LOAD_ORDER if offered.get(n, 0)]
+    # Each batch is materialised once in the checkpoint folder: every finding
+    # and the final write then start from it instead of re-typing the export.
+    batches = {n: b.checkpoint(eager=True) for n, b in export_batches(rows, now, present).items()}
+    findings = batch_findings(rows, batches, store).checkpoint(eager=True)
+    summary = findings.groupBy("table_name", "needs").count().collect()
+    blocked = {r["table_name"] for r in summary if r["needs"] is None}
+    needs: dict[str, set[str]] = {}
+    for r in summary:
+        if r["needs"] is not None:
+            needs.setdefault(r["table_name"], set()).add(r["needs"])
+    accepted: dict[str, bool] = {}
     results = []
-    accepted: dict[str, DataFrame] = {}
     for name in S.LOAD_ORDER:
         t = S.table(name)
-        trows = rows.where(F.col("table_name") == name)
-        typed = typed_rows(trows, t, keep_cells=True)
-        batch = apply_defaults(typed, t, now, present=F.col("cells"))
-        if name == "users":
-            batch = batch.withColumn("password", sha256_hex("password"))
-        batch = with_generated(batch, t)
-        batch = batch.checkpoint(eager=True)
-        offered = batch.count()
-        if offered == 0:
-            results.append((t.stored, 0, False, 0))
-            continue
-        failures = cast_failures(trows, t).select(
-            F.lit(t.stored).alias("table_name"), F.lit("type").alias("rule"), "column_name",
-            F.lit(None).cast("bigint").alias("row_id"), *POSITION)
-        located = batch.select(F.col("id").alias("row_id"), *POSITION)
-        rules = batch_violations(batch, t, store, accepted)
-        rules = rules.join(located, "row_id", "left").select(*failures.columns)
-        violations = failures.unionByName(rules)
-        bad = violations.limit(1).count() > 0
+        n = offered.get(name, 0)
+        # An absent or empty batch breaks no rule, so it counts as accepted (and writes nothing).
+        ok = t.stored not in blocked and all(accepted.get(p, False) for p in needs.get(t.stored, ()))
+        accepted[name] = ok
         cols = t.column_names + [g.name for g in t.generated]
-        if bad:
+        if ok and n:
+            batches[name].select(*cols).write.mode("append").parquet(os.path.join(out, "tables", t.stored))
+        elif n:
             qdir = os.path.join(out, "quarantine", t.stored)
-            batch.select(*POSITION, *cols).write.mode("errorifexists").parquet(os.path.join(qdir, "rows"))
-            violations.write.mode("errorifexists").parquet(os.path.join(qdir, "violations"))
-            results.append((t.stored, offered, False, 0))
-        else:
-            path = os.path.join(out, "tables", t.stored)
-            batch.select(*cols).write.mode("append").parquet(path)
-            accepted[name] = spark.read.parquet(path)
-            results.append((t.stored, offered, True, offered))
+            batches[name].select(*POSITION, *cols).write.mode("errorifexists").parquet(os.path.join(qdir, "rows"))
+            rejected_parents = [p for p in needs.get(t.stored, ()) if not accepted.get(p, False)]
+            (findings.where((F.col("table_name") == t.stored)
+                            & (F.col("needs").isNull() | F.col("needs").isin(rejected_parents)))
+                     .write.mode("errorifexists").parquet(os.path.join(qdir, "violations")))
+        results.append((t.stored, n, ok, n if ok else 0))
     return spark.createDataFrame(results, "table_name string, offered bigint, accepted boolean, written bigint")
 
 
