@@ -235,17 +235,23 @@ def load_batches(spark: SparkSession, rows: DataFrame, store: Mapping[str, DataF
         # An absent or empty batch breaks no rule, so it counts as accepted (and writes nothing).
         ok = t.stored not in blocked and all(accepted.get(p, False) for p in needs.get(t.stored, ()))
         accepted[name] = ok
-        cols = t.column_names + [g.name for g in t.generated]
         if ok and n:
+            cols = t.column_names + [g.name for g in t.generated]
             batches[name].select(*cols).write.mode("append").parquet(os.path.join(out, "tables", t.stored))
-        elif n:
-            qdir = os.path.join(out, "quarantine", t.stored)
-            batches[name].select(*POSITION, *cols).write.mode("errorifexists").parquet(os.path.join(qdir, "rows"))
-            rejected_parents = [p for p in needs.get(t.stored, ()) if not accepted.get(p, False)]
-            (findings.where((F.col("table_name") == t.stored)
-                            & (F.col("needs").isNull() | F.col("needs").isin(rejected_parents)))
-                     .write.mode("errorifexists").parquet(os.path.join(qdir, "violations")))
         results.append((t.stored, n, ok, n if ok else 0))
+    rejected = [S.table(n).stored for n in S.LOAD_ORDER if offered.get(n, 0) and not accepted[n]]
+    if rejected:
+        # Rejected batches are kept as exported (raw cells), next to every finding that
+        # rejects them: outright violations, and references into a parent batch that
+        # was itself rejected.
+        stored_name = F.concat(F.lit(S.STORED_PREFIX), F.col("table_name"))
+        (rows.where(stored_name.isin(rejected)).withColumn("table_name", stored_name)
+             .write.mode("errorifexists").partitionBy("table_name").parquet(os.path.join(out, "quarantine", "rows")))
+        refused_parents = [n for n in S.LOAD_ORDER if not accepted[n]]
+        (findings.where(F.col("table_name").isin(rejected)
+                        & (F.col("needs").isNull() | F.col("needs").isin(refused_parents)))
+                 .write.mode("errorifexists").partitionBy("table_name")
+                 .parquet(os.path.join(out, "quarantine", "findings")))
     return spark.createDataFrame(results, "table_name string, offered bigint, accepted boolean, written bigint")
 
 
