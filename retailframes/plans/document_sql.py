@@ -1,4 +1,4 @@
-"""Reference SQL for the document builders, for DuckDB over the stored tables.
+"""SQL statements of what each document builder returns, for DuckDB over the stored tables.
 
 Nested lists are built with ordered ``list(...)`` aggregates and objects with
 ``struct_pack``; the tests compare these with ``documents``.

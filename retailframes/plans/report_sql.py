@@ -1,4 +1,4 @@
-"""Reference SQL for the reports, for DuckDB over the stored tables (views named as the tables).
+"""SQL statements of what each report returns, for DuckDB over the stored tables (views named as the tables).
 
 Each constant states in plain SQL what the matching report in ``reports``
 returns; the tests compare the two.  The store collation is written

@@ -59,8 +59,8 @@ def customers_by_city(store: Store) -> DataFrame:
 def undelivered_shipments(store: Store) -> DataFrame:
     """Shipments not delivered (returned ones included) with order, customer, carrier and tracking."""
     sh = store["shipment"].where(~folded_eq("status", "DELIVERED"))
-    o = current_orders(store).select(F.col("id").alias("_oid"), F.col("user_id").alias("_uid"))
-    u = current(store, "users").select(F.col("id").alias("_uid"), F.col("name").alias("Cliente"))
+    o = current_orders(store, ["id", "user_id"]).select(F.col("id").alias("_oid"), F.col("user_id").alias("_uid"))
+    u = current(store, "users", ["id", "name"]).select(F.col("id").alias("_uid"), F.col("name").alias("Cliente"))
     return (sh.join(o, sh.order_id == o._oid, "inner")
               .join(u, "_uid", "inner")
               .select(F.col("_oid").alias("Orden_ID"), "Cliente",
@@ -70,7 +70,7 @@ def undelivered_shipments(store: Store) -> DataFrame:
 
 def order_detail(store: Store, order_id: int = 1) -> DataFrame:
     """One order's lines at the price paid, with the line total."""
-    o = current_orders(store).where(F.col("id") == F.lit(order_id)).select(F.col("id").alias("_oid"))
+    o = current_orders(store, ["id"]).where(F.col("id") == F.lit(order_id)).select(F.col("id").alias("_oid"))
     it = _items(store).where(F.col("order_id") == F.lit(order_id))
     p = store["product"].select(F.col("id").alias("_pid"), F.col("name").alias("Articulo"))
     return (it.join(o, it.order_id == o._oid, "left_semi")
@@ -82,13 +82,14 @@ def order_detail(store: Store, order_id: int = 1) -> DataFrame:
 
 def _placed_lines(store: Store) -> DataFrame:
     """Distinct order lines of placed (current, not cart, not cancelled) orders."""
-    o = placed_orders(store).select(F.col("id").alias("order_id"), "order_date")
+    o = placed_orders(store, ["id", "order_date"]).select(F.col("id").alias("order_id"), "order_date")
     return _items(store).join(o, "order_id", "inner")
 
 
 def brand_revenue(store: Store, exclude: Sequence[str] = S.NOT_PLACED) -> DataFrame:
     """Units and revenue per brand over orders whose status is not excluded, highest revenue first."""
-    o = current_orders(store).where(~folded_isin("status", exclude)).select(F.col("id").alias("order_id"))
+    o = (current_orders(store, ["id", "status"]).where(~folded_isin("status", exclude))
+         .select(F.col("id").alias("order_id")))
     it = _items(store).join(o, "order_id", "left_semi")
     # Pre-aggregate per product before meeting the catalogue: the join then sees
     # one row per product instead of one per line.
@@ -116,8 +117,8 @@ def payment_methods(store: Store, status: str = "COMPLETED") -> DataFrame:
 
 def open_carts(store: Store) -> DataFrame:
     """Open carts with their owner, stored value and start date (no age limit)."""
-    o = current_orders(store).where(folded_eq("status", "CART"))
-    u = current(store, "users").select(F.col("id").alias("_uid"), "name", "email")
+    o = current_orders(store, ["id", "user_id", "status", "total", "order_date"]).where(folded_eq("status", "CART"))
+    u = current(store, "users", ["id", "name", "email"]).select(F.col("id").alias("_uid"), "name", "email")
     return (o.join(u, o.user_id == u._uid, "inner")
              .select("name", "email", o.total.alias("Valor_Carrito"), o.order_date.alias("Desde_Cuando")))
 
@@ -125,9 +126,9 @@ def open_carts(store: Store) -> DataFrame:
 def invoice_audit(store: Store) -> DataFrame:
     """Each bill with its customer and the order's destination city."""
     b = store["bill"]
-    o = current_orders(store).select(F.col("id").alias("_oid"), F.col("user_id").alias("_uid"),
-                                     F.col("address_id").alias("_aid"))
-    u = current(store, "users").select(F.col("id").alias("_uid"), F.col("name").alias("Cliente"))
+    o = current_orders(store, ["id", "user_id", "address_id"]).select(
+        F.col("id").alias("_oid"), F.col("user_id").alias("_uid"), F.col("address_id").alias("_aid"))
+    u = current(store, "users", ["id", "name"]).select(F.col("id").alias("_uid"), F.col("name").alias("Cliente"))
     a = store["address"].select(F.col("id").alias("_aid"), F.col("city").alias("Ciudad_Destino"))
     return (b.join(o, b.order_id == o._oid, "inner")
              .join(u, "_uid", "inner")
@@ -137,7 +138,7 @@ def invoice_audit(store: Store) -> DataFrame:
 
 def staff_directory(store: Store, roles: Sequence[str] = ("ADMIN", "MANAGER")) -> DataFrame:
     """Users in the given roles, in declared role order."""
-    u = current(store, "users").where(folded_isin("role", roles))
+    u = current(store, "users", ["id", "name", "last_name", "email", "role"]).where(folded_isin("role", roles))
     return (u.select("name", "last_name", "email", "role")
              .orderBy(enum_rank("role", S.USER_ROLES)))
 
@@ -147,7 +148,8 @@ def staff_directory(store: Store, roles: Sequence[str] = ("ADMIN", "MANAGER")) -
 
 def unpaid_fulfilled_orders(store: Store) -> DataFrame:
     """Confirmed, shipped or delivered orders without a completed payment."""
-    o = current_orders(store).where(folded_isin("status", ("CONFIRMED", "SHIPPED", "DELIVERED")))
+    o = current_orders(store, ["id", "status", "total"]).where(
+        folded_isin("status", ("CONFIRMED", "SHIPPED", "DELIVERED")))
     pay = (store["payment"].groupBy("order_id")
            .agg(F.count(F.lit(1)).alias("attempts"),
                 F.count_if(folded_eq("status", "COMPLETED")).alias("_completed")))
@@ -159,7 +161,7 @@ def unpaid_fulfilled_orders(store: Store) -> DataFrame:
 
 def open_cart_contents(store: Store) -> DataFrame:
     """Each open cart's lines, units and line value next to its stored total."""
-    o = current_orders(store).where(folded_eq("status", "CART"))
+    o = current_orders(store, ["id", "user_id", "status", "total"]).where(folded_eq("status", "CART"))
     it = (_items(store).join(o.select(F.col("id").alias("order_id")), "order_id", "left_semi")
           .groupBy("order_id")
           .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
@@ -188,7 +190,7 @@ def stock_value_by_category(store: Store) -> DataFrame:
 
 def orders_by_status(store: Store) -> DataFrame:
     """Current orders and their stored value per status (store collation)."""
-    return (current_orders(store).groupBy(fold("status").alias("_k"))
+    return (current_orders(store, ["id", "status", "total"]).groupBy(fold("status").alias("_k"))
             .agg(F.min("status").alias("status"), F.count(F.lit(1)).alias("orders"),
                  F.sum("total").cast(REVENUE).alias("value"))
             .drop("_k"))
@@ -212,7 +214,7 @@ def approx_distinct_buyers_by_city(store: Store, lg_k: int = 14) -> DataFrame:
     error) is built map-side and merged across partitions; small cities stay
     in the sketch's exact list mode, so their counts are exact.
     """
-    o = placed_orders(store).select("user_id", "address_id")
+    o = placed_orders(store, ["user_id", "address_id"])
     a = store["address"].select(F.col("id").alias("address_id"), "city")
     return (o.join(a, "address_id", "inner")
              .groupBy(fold("city").alias("_k"))
@@ -223,7 +225,7 @@ def approx_distinct_buyers_by_city(store: Store, lg_k: int = 14) -> DataFrame:
 def approx_order_total_quantiles(store: Store, qs: Sequence[float] = (0.5, 0.9, 0.99),
                                  accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles of placed order totals (rank error at most n / accuracy)."""
-    o = placed_orders(store)
+    o = placed_orders(store, ["total"])
     est = o.agg(F.percentile_approx("total", list(qs), accuracy).alias("_t"))
     return (est.select(F.posexplode("_t").alias("_i", "total"))
                .select(F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("_i") + 1).alias("q"),
@@ -232,7 +234,7 @@ def approx_order_total_quantiles(store: Store, qs: Sequence[float] = (0.5, 0.9,
 
 def order_total_reconciliation(store: Store) -> DataFrame:
     """Current orders whose total differs from the sum of their lines or from their latest bill."""
-    o = current_orders(store)
+    o = current_orders(store, ["id", "status", "total"])
     lines = (_items(store).where(F.col("unit_price").isNotNull())
              .groupBy("order_id").agg(F.sum(line_amount("quantity", "unit_price")).alias("_lt")))
     bills = store["bill"].groupBy("order_id").agg(F.max_by("total", "id").alias("bill_total"))
@@ -283,7 +285,7 @@ def monthly_revenue_by_category(store: Store) -> DataFrame:
 
 def customer_order_summary(store: Store) -> DataFrame:
     """Per customer: placed orders, money spent, first and last order date."""
-    return (placed_orders(store).groupBy("user_id")
+    return (placed_orders(store, ["user_id", "total", "order_date"]).groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("total").cast(REVENUE).alias("spent"),
                  F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order")))
 
@@ -328,7 +330,7 @@ def top_products_by_units(store: Store, k: int = 10) -> DataFrame:
 
 def revenue_by_destination_city(store: Store) -> DataFrame:
     """Placed orders and their value per delivery city."""
-    o = placed_orders(store).select("address_id", "total")
+    o = placed_orders(store, ["address_id", "total"])
     a = store["address"].select(F.col("id").alias("address_id"), "city")
     return (o.join(a, "address_id", "inner")
              .groupBy(fold("city").alias("_k"))
@@ -349,7 +351,8 @@ def payment_attempts_by_method(store: Store) -> DataFrame:
 
 def orders_shipped_to_foreign_address(store: Store) -> DataFrame:
     """Current orders delivered to an address owned by another account."""
-    o = current_orders(store).select(F.col("id").alias("order_id"), "user_id", "address_id")
+    o = current_orders(store, ["id", "user_id", "address_id"]).select(F.col("id").alias("order_id"),
+                                                                      "user_id", "address_id")
     a = store["address"].select(F.col("id").alias("address_id"), F.col("user_id").alias("address_user_id"))
     return (o.join(a, "address_id", "inner")
              .where(~F.col("user_id").eqNullSafe(F.col("address_user_id")))

@@ -2,14 +2,14 @@
 
 A *store* is a mapping from short table name (``orders``) to DataFrame.  Stored
 tables may carry exact repeated rows, and ``orders`` is a change feed with
-several versions per id; ``current`` and ``distinct_rows`` give the reading the
+several versions per id; ``current`` gives the reading the
 reports use.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,17 +49,26 @@ def latest_versions(df: DataFrame, key: str = "id", version: str = "updated_at")
               .select("_row.*"))
 
 
-def current(store: Store, name: str) -> DataFrame:
-    """The reading of a table that reports use: current versions, exact copies once."""
+def current(store: Store, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The reading of a table that reports use: current versions, exact copies once.
+
+    ``columns`` prunes the table before the deduplicating shuffle.  Rows that
+    agree on id (and version) are copies, so deduplicating the pruned rows keeps
+    exactly the values the full rows would give, while moving fewer bytes.
+    """
     t = S.table(name)
     df = store[t.name]
-    if t.version_column:
-        return latest_versions(df, "id", t.version_column)
-    return df.distinct()
+    if columns is not None:
+        keep = ["id"] + [c for c in columns if c != "id"]
+        if t.version_column and t.version_column not in keep:
+            keep.append(t.version_column)
+        df = df.select(*keep)
+    out = latest_versions(df, "id", t.version_column) if t.version_column else df.distinct()
+    return out.select(*columns) if columns is not None else out
 
 
-def current_orders(store: Store) -> DataFrame:
-    return current(store, "orders")
+def current_orders(store: Store, columns: Sequence[str] | None = None) -> DataFrame:
+    return current(store, "orders", columns)
 
 
 def placed(orders: DataFrame) -> DataFrame:
@@ -67,5 +76,7 @@ def placed(orders: DataFrame) -> DataFrame:
     return orders.where(~folded_isin("status", S.NOT_PLACED))
 
 
-def placed_orders(store: Store) -> DataFrame:
-    return placed(current_orders(store))
+def placed_orders(store: Store, columns: Sequence[str] | None = None) -> DataFrame:
+    cols = None if columns is None else list(dict.fromkeys([*columns, "status"]))
+    out = placed(current_orders(store, cols))
+    return out.select(*columns) if columns is not None else out
