@@ -184,3 +184,31 @@ ORDERS_SHIPPED_TO_FOREIGN_ADDRESS_SQL = CTES + """
 SELECT o.id AS order_id, o.user_id, o.address_id, a.user_id AS address_user_id
 FROM cur o JOIN shop_address a ON o.address_id = a.id WHERE a.user_id IS DISTINCT FROM o.user_id
 """
+
+DEFAULT_ADDRESS_CONFLICTS_SQL = """
+WITH u AS (SELECT DISTINCT id FROM shop_users),
+a AS (SELECT user_id, count(*) AS addresses, count(*) FILTER (WHERE is_default) AS defaults
+      FROM shop_address GROUP BY user_id)
+SELECT u.id AS user_id, coalesce(a.addresses, 0) AS addresses, coalesce(a.defaults, 0) AS defaults
+FROM u LEFT JOIN a ON a.user_id = u.id WHERE coalesce(a.defaults, 0) <> 1
+"""
+
+MIGRATION_ORPHANS_SQL = """
+SELECT DISTINCT 'shop_address' AS table_name, id AS row_id, 'users' AS collection, user_id AS parent_id
+FROM shop_address WHERE user_id IS NULL OR user_id NOT IN (SELECT id FROM shop_users WHERE id IS NOT NULL)
+UNION ALL
+SELECT DISTINCT 'shop_subcategory', id, 'categories', category_id FROM shop_subcategory
+WHERE category_id IS NULL OR category_id NOT IN (SELECT id FROM shop_category WHERE id IS NOT NULL)
+UNION ALL
+SELECT DISTINCT 'shop_order_item', id, 'orders', order_id FROM shop_order_item
+WHERE order_id IS NULL OR order_id NOT IN (SELECT id FROM shop_orders WHERE id IS NOT NULL)
+UNION ALL
+SELECT DISTINCT 'shop_payment', id, 'orders', order_id FROM shop_payment
+WHERE order_id IS NULL OR order_id NOT IN (SELECT id FROM shop_orders WHERE id IS NOT NULL)
+UNION ALL
+SELECT DISTINCT 'shop_bill', id, 'orders', order_id FROM shop_bill
+WHERE order_id IS NULL OR order_id NOT IN (SELECT id FROM shop_orders WHERE id IS NOT NULL)
+UNION ALL
+SELECT DISTINCT 'shop_shipment', id, 'orders', order_id FROM shop_shipment
+WHERE order_id IS NULL OR order_id NOT IN (SELECT id FROM shop_orders WHERE id IS NOT NULL)
+"""

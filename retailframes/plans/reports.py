@@ -396,3 +396,55 @@ top_products_by_units_job = _job(top_products_by_units, ["order_item", "product"
 revenue_by_destination_city_job = _job(revenue_by_destination_city, ["orders", "address"])
 payment_attempts_by_method_job = _job(payment_attempts_by_method, ["payment"])
 orders_shipped_to_foreign_address_job = _job(orders_shipped_to_foreign_address, ["orders", "address"])
+
+
+# ------------------------------------------------------- added store audits
+
+def default_address_conflicts(store: Store) -> DataFrame:
+    """Accounts that do not have exactly one default delivery address.
+
+    Reports that count default addresses per city assume one per account.
+    One row per distinct account with none or several: user_id, addresses
+    (its address rows), defaults (those marked default).
+    """
+    a = (store["address"].groupBy("user_id")
+         .agg(F.count(F.lit(1)).alias("addresses"), F.count_if(F.col("is_default")).alias("defaults")))
+    u = current(store, "users", ["id"]).select(F.col("id").alias("user_id"))
+    return (u.join(a, "user_id", "left")
+             .select("user_id", F.coalesce("addresses", F.lit(0)).cast("bigint").alias("addresses"),
+                     F.coalesce("defaults", F.lit(0)).cast("bigint").alias("defaults"))
+             .where(F.col("defaults") != 1))
+
+
+MIGRATION_EDGES = (("address", "user_id", "users", "users"),
+                   ("subcategory", "category_id", "category", "categories"),
+                   ("order_item", "order_id", "orders", "orders"),
+                   ("payment", "order_id", "orders", "orders"),
+                   ("bill", "order_id", "orders", "orders"),
+                   ("shipment", "order_id", "orders", "orders"))
+
+
+def migration_orphans(store: Store) -> DataFrame:
+    """Child rows that no document will contain when the store is nested into collections.
+
+    A child is nested under its parent document; one whose parent is missing,
+    or whose key is null, appears in no collection.  One row per such child:
+    table_name, row_id, collection (where it would have been nested),
+    parent_id.  Repeated rows appear once.
+    """
+    frames = []
+    for child, fk, parent, collection in MIGRATION_EDGES:
+        parents = current(store, parent, ["id"]).select(F.col("id").alias("_pid"))
+        kids = current(store, child, ["id", fk])
+        frames.append(kids.join(parents, kids[fk] == parents["_pid"], "left_anti")
+                      .select(F.lit(S.table(child).stored).alias("table_name"), F.col("id").alias("row_id"),
+                              F.lit(collection).alias("collection"), F.col(fk).alias("parent_id")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+default_address_conflicts_job = _job(default_address_conflicts, ["address", "users"])
+migration_orphans_job = _job(migration_orphans, ["users", "address", "category", "subcategory", "orders",
+                                                 "order_item", "payment", "bill", "shipment"])

@@ -35,6 +35,8 @@ CASES = {
     "payment_attempts_by_method": (R.payment_attempts_by_method_job, Q.PAYMENT_ATTEMPTS_BY_METHOD_SQL),
     "orders_shipped_to_foreign_address": (R.orders_shipped_to_foreign_address_job,
                                           Q.ORDERS_SHIPPED_TO_FOREIGN_ADDRESS_SQL),
+    "default_address_conflicts": (R.default_address_conflicts_job, Q.DEFAULT_ADDRESS_CONFLICTS_SQL),
+    "migration_orphans": (R.migration_orphans_job, Q.MIGRATION_ORPHANS_SQL),
 }
 
 
