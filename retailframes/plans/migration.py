@@ -102,14 +102,18 @@ def export_cast_failures(rows: DataFrame) -> DataFrame:
 
 
 def export_foreign_references(rows: DataFrame, store: Mapping[str, DataFrame]) -> DataFrame:
-    """Exported references that match neither an exported parent id (exact text) nor a store id."""
+    """Exported references that match neither an exported parent id (exact text) nor a store id.
+
+    Every reference of every table meets the union of parent keys in one
+    anti-join keyed on (parent table, id text).
+    """
+    parents = sorted({fk.parent for t in S.TABLES.values() for fk in t.foreign_keys})
     keys = []
-    for t in S.TABLES.values():
-        keys.append(rows.where(F.col("table_name") == t.name)
-                    .select(F.lit(t.name).alias("_parent"), F.col("cells")["id"].alias("_ref")))
-        if t.name in store:
-            keys.append(store[t.name].select(F.lit(t.name).alias("_parent"), F.col("id").cast("string").alias("_ref")))
-    parent_keys = C.union_all(keys).where(F.col("_ref").isNotNull()).distinct()
+    for p in parents:
+        keys.append(rows.where(F.col("table_name") == p)
+                    .select(F.lit(p).alias("_parent"), F.col("cells")["id"].alias("_ref")))
+        if p in store:
+            keys.append(store[p].select(F.lit(p).alias("_parent"), F.col("id").cast("string").alias("_ref")))
     refs = []
     for t in S.TABLES.values():
         for fk in t.foreign_keys:
@@ -117,6 +121,7 @@ def export_foreign_references(rows: DataFrame, store: Mapping[str, DataFrame]) -
                         .select(*POSITION, "table_name", F.lit(fk.column).alias("column_name"),
                                 F.lit(fk.parent).alias("_parent"), F.col("cells")[fk.column].alias("ref")))
     refs = C.union_all(refs).where(F.col("ref").isNotNull())
+    parent_keys = C.union_all(keys).where(F.col("_ref").isNotNull())
     return (refs.join(parent_keys, (refs._parent == parent_keys._parent) & (refs.ref == parent_keys._ref),
                       "left_anti")
                 .select(*POSITION, "table_name", "column_name", "ref"))
@@ -261,27 +266,32 @@ def read_export_tables_job(spark: SparkSession, root: str) -> DataFrame:
     return read_export_tables(read_lines(spark, root))
 
 
+def parsed_export(spark: SparkSession, root: str) -> DataFrame:
+    """The export under ``root`` split into table rows once, checkpointed for jobs that read it repeatedly."""
+    return read_export_tables(read_lines(spark, root)).checkpoint(eager=True)
+
+
 def type_export_cells(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """List every exported cell that fails its store type, and write the typed tables (failed cells null)."""
     out = out or run_folder(spark, "type_export_cells")
-    rows = read_export_tables(read_lines(spark, root)).checkpoint(eager=True)
+    rows = parsed_export(spark, root)
     for name, df in typed_export_tables(rows).items():
         df.write.mode("errorifexists").parquet(os.path.join(out, S.table(name).stored))
     return export_cast_failures(rows).select(*FAILURE_SCHEMA.names)
 
 
 def export_user_documents_job(spark: SparkSession, root: str) -> DataFrame:
-    return export_user_documents(read_export_tables(read_lines(spark, root)))
+    return export_user_documents(parsed_export(spark, root))
 
 
 def export_order_documents_job(spark: SparkSession, root: str) -> DataFrame:
-    return export_order_documents(read_export_tables(read_lines(spark, root)))
+    return export_order_documents(parsed_export(spark, root))
 
 
 def migrate_export_to_collections(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Turn the raw export into the four collections, publish each non-empty one, count documents."""
     out = out or job_folder(spark, "migrate_export_to_collections")
-    rows = read_export_tables(read_lines(spark, root)).checkpoint(eager=True)
+    rows = parsed_export(spark, root)
     counts = []
     for name, df in export_collections(rows).items():
         n = replace_collection(df, os.path.join(out, "store"), name)
@@ -292,7 +302,9 @@ def migrate_export_to_collections(spark: SparkSession, root: str, out: str | Non
 
 
 def export_foreign_references_job(spark: SparkSession, root: str) -> DataFrame:
-    return export_foreign_references(read_export_tables(read_lines(spark, root)), load_store(spark, root))
+    rows = parsed_export(spark, root)
+    parents = sorted({fk.parent for t in S.TABLES.values() for fk in t.foreign_keys})
+    return export_foreign_references(rows, load_store(spark, root, parents))
 
 
 def assign_export_user_ids_job(spark: SparkSession, root: str) -> DataFrame:
@@ -306,6 +318,6 @@ def insert_export_products_job(spark: SparkSession, root: str) -> DataFrame:
 def load_export_into_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the export under ``root`` into the store under ``root``, writing appends to ``out``."""
     out = out or run_folder(spark, "load_export_into_store")
-    rows = read_export_tables(read_lines(spark, root)).checkpoint(eager=True)
+    rows = parsed_export(spark, root)
     return load_batches(spark, rows, load_store(spark, root), out)
 
