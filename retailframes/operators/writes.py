@@ -115,6 +115,37 @@ def batch_violations(batch: DataFrame, t: S.Table, store: Mapping[str, DataFrame
     return C.union_all(out)
 
 
+class BatchRejected(ValueError):
+    """A batch broke a table rule; ``violations`` lists what it broke."""
+
+    def __init__(self, table: str, violations: DataFrame):
+        super().__init__(f"batch for {table} breaks the table rules")
+        self.violations = violations
+
+
+def insert_rows(store: Mapping[str, DataFrame], table: str, new: DataFrame, now: datetime) -> DataFrame:
+    """Append a batch of typed rows to ``table`` the way the store inserts, or reject it whole.
+
+    Omitted columns take their defaults; without an ``id`` column the rows get
+    consecutive ids after the highest one in use, in ``_pos`` order when the
+    batch carries that position column; generated columns are computed.  Any violation — including a reference to a missing
+    parent or a key already stored — raises ``BatchRejected`` and nothing is
+    appended.  Returns the table with the batch appended.
+    """
+    t = S.table(table)
+    if "id" not in new.columns:
+        order = ["_pos"] if "_pos" in new.columns else new.columns[:1]
+        start = next_id(store[table]) if table in store else F.lit(1)
+        new = assign_ids(new, order, start=start, name="id")
+    batch = with_generated(apply_defaults(new.drop("_pos") if "_pos" in new.columns else new, t, now), t)
+    batch = batch.checkpoint(eager=True)
+    violations = batch_violations(batch, t, store)
+    if violations.limit(1).count():
+        raise BatchRejected(table, violations)
+    rows = batch.select(*t.column_names)
+    return store[table].unionByName(rows) if table in store else rows
+
+
 def update_rows(df: DataFrame, t: S.Table, where: Column, values: Mapping[str, object],
                 now: datetime) -> DataFrame:
     """Set ``values`` on matching rows, refreshing ``ON UPDATE`` timestamps only where a value changes."""

@@ -138,3 +138,18 @@ def number_lines(raw: DataFrame) -> DataFrame:
     return (raw.join(splits.select("file_path", "_block", "_offset", "_first"), ["file_path", "_block"], "inner")
                .select("file_name", (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint")
                        .alias("line_no"), "line"))
+
+
+def read_dump(spark: SparkSession, paths: str | Iterable[str]) -> dict[str, DataFrame]:
+    """Read export files into one all-text DataFrame per store table, with each row's position.
+
+    Each table has its declared columns as text (a missing cell is null) plus
+    ``file_name`` and ``line_no``, so source order is kept without relying on
+    partition order.  Tables the export lacks are empty.
+    """
+    rows = read_export_tables(read_export_files(spark, paths))
+    out = {}
+    for t in S.TABLES.values():
+        out[t.name] = (rows.where(F.col("table_name") == t.name)
+                       .select("file_name", "line_no", *[F.col("cells")[c].alias(c) for c in t.column_names]))
+    return out

@@ -170,3 +170,16 @@ def test_line_numbers_survive_splitting(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     want = sorted(zip(src["file_name"], src["line_no"].astype(int), src["line"]))
     assert got == want
+
+
+def test_read_dump_gives_tables_with_positions(spark, tmp_path):
+    from retailframes.sources.export import read_dump
+    for name, text in {"a.json": FILE_A, "b.json": FILE_B}.items():
+        (tmp_path / name).write_text(text + "\n", encoding="utf-8")
+    tables = read_dump(spark, str(tmp_path))
+    assert sorted((r.file_name, r.line_no, r.id, r.amount) for r in tables["payment"].collect()) == [
+        ("a.json", 17, "2", "12,50"), ("a.json", 18, "3", None)]
+    assert [r.email for r in tables["users"].collect()] == ["a@example.com"]
+    assert tables["bill"].count() == 0 and set(tables) == set(["users", "address", "category", "subcategory",
+                                                               "product", "orders", "order_item", "payment",
+                                                               "shipment", "bill"])
