@@ -120,9 +120,9 @@ def key_values(df: DataFrame, t: S.Table, key: tuple[str, ...]) -> DataFrame:
 def keyed_rows(tables: Iterable[tuple[DataFrame, S.Table]]) -> DataFrame | None:
     """(table_name, column_name, key, row_id) for every primary and unique key of every table.
 
-    Keys of any shape become one comparable string (the JSON of their
-    collation-folded parts), so all keys of all tables are counted by one
-    aggregation.
+    Keys of any shape become one comparable array of text parts (numbers as
+    digits, text collation-folded), so all keys of all tables are counted by
+    one aggregation.
     """
     frames = []
     for df, t in tables:
@@ -131,7 +131,8 @@ def keyed_rows(tables: Iterable[tuple[DataFrame, S.Table]]) -> DataFrame | None:
                 continue
             kv = key_values(df, t, key)
             frames.append(kv.select(F.lit(t.stored).alias("table_name"), F.lit(",".join(key)).alias("column_name"),
-                                    F.to_json(F.struct(*[F.col(f"_k{i}") for i in range(len(key))])).alias("_key"),
+                                    F.array(*[F.col(f"_k{i}").cast("string") for i in range(len(key))])
+                                    .alias("_key"),
                                     "row_id"))
     return union_all(frames) if frames else None
 
