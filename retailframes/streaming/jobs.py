@@ -1,11 +1,12 @@
 """Structured Streaming jobs: the orders change feed and arriving export files.
 
 Each job reads a folder as a file stream and handles every micro-batch in
-``foreachBatch``.  Results are kept as one table version per micro-batch
-(``<out>/<table>/v=<batch id>``), built from the previous version and the
-batch.  Spark's checkpoint records which files each batch took; a batch that
-is replayed after a stop rebuilds the same version from the same inputs, so a
-restart neither loses nor repeats rows.
+``foreachBatch``.  Spark's checkpoint records which files each batch took,
+and every write is safe to repeat: the current-orders table is merged in
+place by keeping the latest version per id, and small result tables are kept
+as one version per micro-batch (``<out>/<table>/v=<batch id>``) built from the
+previous version.  A batch replayed after a stop therefore rebuilds the same
+state, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -77,17 +78,60 @@ def _read(spark: SparkSession, root: str, name: str, batch_id: int, schema: T.St
 
 
 ORDERS = S.table("orders")
+ID_RANGE = 1 << 20  # ids per partition of the current-orders table
+RANGE_COL = "id_range"
 
 
-def _upsert_current(batch: DataFrame, batch_id: int, out: str) -> tuple[DataFrame | None, DataFrame]:
-    """Write the current-orders version of this batch; return (previous version, this version)."""
+def plan_range_merge(batch: DataFrame, table: str, id_range: int = ID_RANGE) -> tuple[DataFrame | None, DataFrame | None]:
+    """The merged id ranges a batch of order versions produces, and those ranges before it.
+
+    Only the id ranges the batch touches are read, so a batch costs its own
+    size plus the ranges it lands in; new orders and updates of recent ones
+    touch the newest ranges.  The merged rows are checkpointed, cutting their
+    lineage from the files that ``commit_range_merge`` replaces.  Returns
+    (merged, before), or (None, None) for an empty batch.
+    """
     spark = batch.sparkSession
-    prev = _read(spark, out, "current_orders", batch_id, ORDERS.schema)
-    path = _version_path(out, "current_orders", batch_id)
-    if not _finished(spark, path):
-        rows = batch if prev is None else prev.unionByName(batch)
-        _write(latest_versions(rows).select(*ORDERS.column_names), path)
-    return prev, spark.read.schema(ORDERS.schema).parquet(path)
+    rows = batch.select(*ORDERS.column_names).withColumn(RANGE_COL, F.floor(F.col("id") / id_range).cast("bigint"))
+    ranges = [r[0] for r in rows.select(RANGE_COL).distinct().collect()]
+    if not ranges:
+        return None, None
+    before = None
+    if _has_table(spark, table):
+        before = (spark.read.schema(ORDERS.schema.add(RANGE_COL, T.LongType())).parquet(table)
+                  .where(F.col(RANGE_COL).isin(ranges)))
+        rows = before.unionByName(rows)
+    return latest_versions(rows).checkpoint(eager=True), before
+
+
+def commit_range_merge(merged: DataFrame | None, table: str) -> None:
+    """Replace the touched id ranges of the current-orders table (dynamic partition overwrite).
+
+    The merge keeps the latest version per id, so committing a batch twice (a
+    replay after a failure) leaves the same table.
+    """
+    if merged is not None:
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy(RANGE_COL).parquet(table))
+
+
+def merge_into_ranges(batch: DataFrame, table: str, id_range: int = ID_RANGE) -> None:
+    """Upsert order versions into a current-orders table partitioned by id range."""
+    merged, _ = plan_range_merge(batch, table, id_range)
+    commit_range_merge(merged, table)
+
+
+def _has_table(spark: SparkSession, table: str) -> bool:
+    """Whether a partitioned table has committed partitions (dynamic overwrite writes no marker)."""
+    fs, p = _fs(spark, table)
+    return fs.exists(p) and any(st.getPath().getName().startswith(RANGE_COL + "=") for st in fs.listStatus(p))
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The current-orders table (empty before the first batch)."""
+    if not _has_table(spark, table):
+        return spark.createDataFrame([], ORDERS.schema)
+    return spark.read.schema(ORDERS.schema.add(RANGE_COL, T.LongType())).parquet(table).select(*ORDERS.column_names)
 
 
 def _start(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, handler,
@@ -106,23 +150,27 @@ def stream_current_orders(spark: SparkSession, source: str, out: str, checkpoint
                           files_per_batch: int | None = None, wait: bool = True):
     """Keep ``<out>/current_orders`` equal to the latest version of every order in ``source``.
 
-    ``source`` is a folder of Parquet files with the orders columns.  An order
-    version that arrives after a newer one never replaces it.  With ``wait``,
-    processes what is available, stops, and returns the table; otherwise
-    returns the running query.
+    ``source`` is a folder of Parquet files with the orders columns.  Each
+    micro-batch is merged into the id ranges it touches; an order version that
+    arrives after a newer one never replaces it.  With ``wait``, processes what
+    is available, stops, and returns the table; otherwise returns the running
+    query.
     """
+    table = os.path.join(out, "current_orders")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _upsert_current(batch, batch_id, out)
+        merge_into_ranges(batch, table)
 
     _, w = _start(spark, source, ORDERS.schema, checkpoint, handle, files_per_batch, available_now=wait)
     q = w.start()
     if not wait:
         return q
     q.awaitTermination()
-    return latest_table(spark, out, "current_orders", ORDERS.schema)
+    return read_current(spark, table)
 
 
-def _placed_by_day(orders: DataFrame, sign: int) -> DataFrame:
+def _day_figures(orders: DataFrame, sign: int) -> DataFrame:
+    """(day, orders, revenue) contributions of placed orders, signed."""
     o = orders.where(~folded_isin("status", S.NOT_PLACED))
     return o.select(F.to_date("order_date").alias("day"), F.lit(sign).cast("bigint").alias("orders"),
                     (F.col("total") * F.lit(sign)).cast(REVENUE).alias("revenue"))
@@ -132,27 +180,31 @@ def stream_daily_revenue(spark: SparkSession, source: str, out: str, checkpoint:
                          files_per_batch: int | None = None, wait: bool = True):
     """Keep ``<out>/daily_revenue`` (day, placed orders, revenue) current as order versions stream in.
 
-    Each batch updates the current-orders table, then moves only the orders it
-    touched: their previous current version leaves its day's figures and the
-    new one enters, so a late version corrects past days without recomputing
-    every day.
+    Each micro-batch merges into its own current-orders table
+    (``<out>/current_orders``, id-range partitions) and moves only the orders
+    it touched: their version before the batch leaves its day's figures and
+    their version after enters, so a late version corrects past days without
+    re-aggregating every day, and an older version moves nothing.  The daily
+    table is written as the batch's version before the merge is committed; a
+    replayed batch finds its version and only repeats the idempotent merge.
     """
+    table = os.path.join(out, "current_orders")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev_cur, new_cur = _upsert_current(batch, batch_id, out)
         path = _version_path(out, "daily_revenue", batch_id)
-        if _finished(spark, path):
-            return
-        touched = batch.select("id").distinct()
-        moves = _placed_by_day(new_cur.join(touched, "id", "left_semi"), 1)
-        if prev_cur is not None:
-            moves = moves.unionByName(_placed_by_day(prev_cur.join(touched, "id", "left_semi"), -1))
-        prev_daily = _read(spark, out, "daily_revenue", batch_id, DAILY_SCHEMA)
-        if prev_daily is not None:
-            moves = moves.unionByName(prev_daily)
-        daily = (moves.groupBy("day").agg(F.sum("orders").cast("bigint").alias("orders"),
-                                          F.sum("revenue").cast(REVENUE).alias("revenue"))
-                 .where(F.col("orders") > 0))
-        _write(daily, path)
+        merged, before = plan_range_merge(batch, table)
+        if merged is not None and not _finished(spark, path):
+            touched = batch.select("id").distinct()
+            moves = _day_figures(merged.join(touched, "id", "left_semi"), 1)
+            if before is not None:
+                moves = moves.unionByName(_day_figures(before.join(touched, "id", "left_semi"), -1))
+            prev = _read(spark, out, "daily_revenue", batch_id, DAILY_SCHEMA)
+            rows = moves if prev is None else moves.unionByName(prev)
+            daily = (rows.groupBy("day").agg(F.sum("orders").cast("bigint").alias("orders"),
+                                             F.sum("revenue").cast(REVENUE).alias("revenue"))
+                     .where(F.col("orders") > 0))
+            _write(daily, path)
+        commit_range_merge(merged, table)
 
     _, w = _start(spark, source, ORDERS.schema, checkpoint, handle, files_per_batch, available_now=wait)
     q = w.start()
