@@ -21,7 +21,7 @@ from ..functions.values import sha256_hex, subtotal
 from ..operators import constraints as C
 from ..operators.crud import delete_many, delete_one, update_many, update_one
 from ..operators.writes import delete_blockers, update_rows, without
-from ..session import job_folder, run_folder
+from ..session import job_folder, run_concurrently, run_folder
 from ..sources.collections import latest_version, replace_collection
 from ..store import current, current_orders, latest_versions, load_store, read_table
 
@@ -45,12 +45,14 @@ def clean_store_snapshot(spark: SparkSession, root: str, out: str | None = None)
     """Write a cleaned copy of the store and report rows in and out per table."""
     out = out or run_folder(spark, "clean_store_snapshot")
     store = load_store(spark, root)
-    rows = []
-    for name, df in cleaned_tables(store).items():
+
+    def clean(name: str, df: DataFrame):
         t = S.table(name)
         path = os.path.join(out, t.stored)
         df.write.mode("errorifexists").parquet(path)
-        rows.append((t.stored, store[name].count(), spark.read.parquet(path).count()))
+        return (t.stored, store[name].count(), spark.read.parquet(path).count())
+
+    rows = run_concurrently([lambda n=n, d=d: clean(n, d) for n, d in cleaned_tables(store).items()])
     return spark.createDataFrame(rows, "table_name string, rows_in bigint, rows_out bigint")
 
 

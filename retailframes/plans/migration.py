@@ -23,7 +23,7 @@ from ..operators.crud import insert_documents
 from ..operators.nesting import embed_lookup, embed_many, embed_one
 from ..operators.typing import FAILURE_SCHEMA, cast_failures, typed_rows
 from ..operators.writes import apply_defaults, assign_ids, with_generated
-from ..session import job_folder, run_folder
+from ..session import job_folder, run_concurrently, run_folder
 from ..sources.collections import export_json, read_collection, replace_collection
 from ..sources.export import LINES_SCHEMA, read_export_tables
 from ..store import load_store, read_table
@@ -275,8 +275,8 @@ def type_export_cells(spark: SparkSession, root: str, out: str | None = None) ->
     """List every exported cell that fails its store type, and write the typed tables (failed cells null)."""
     out = out or run_folder(spark, "type_export_cells")
     rows = parsed_export(spark, root)
-    for name, df in typed_export_tables(rows).items():
-        df.write.mode("errorifexists").parquet(os.path.join(out, S.table(name).stored))
+    run_concurrently([lambda n=n, d=d: d.write.mode("errorifexists").parquet(os.path.join(out, S.table(n).stored))
+                      for n, d in typed_export_tables(rows).items()])
     return export_cast_failures(rows).select(*FAILURE_SCHEMA.names)
 
 
@@ -292,12 +292,16 @@ def migrate_export_to_collections(spark: SparkSession, root: str, out: str | Non
     """Turn the raw export into the four collections, publish each non-empty one, count documents."""
     out = out or job_folder(spark, "migrate_export_to_collections")
     rows = parsed_export(spark, root)
-    counts = []
-    for name, df in export_collections(rows).items():
-        n = replace_collection(df, os.path.join(out, "store"), name)
+    store_root, json_root = os.path.join(out, "store"), os.path.join(out, "json")
+
+    def publish(name: str, df: DataFrame):
+        n = replace_collection(df, store_root, name)
         if n:
-            export_json(read_collection(spark, os.path.join(out, "store"), name), os.path.join(out, "json"), name)
-            counts.append((name, n))
+            export_json(read_collection(spark, store_root, name), json_root, name)
+        return name, n
+
+    counts = [(name, n) for name, n in run_concurrently([lambda n=n, d=d: publish(n, d)
+                                                         for n, d in export_collections(rows).items()]) if n]
     return spark.createDataFrame(counts, "collection string, documents bigint")
 
 

@@ -66,3 +66,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """The stable folder of ``job``; versioned outputs inside it outlive single runs."""
     return os.path.join(output_root(spark), job)
+
+
+def run_concurrently(tasks, workers: int = 4) -> list:
+    """Run independent Spark actions from a few threads, so small jobs share the cluster's cores.
+
+    ``tasks`` are zero-argument callables; results come back in task order and
+    the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    tasks = list(tasks)
+    if len(tasks) <= 1 or workers <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
