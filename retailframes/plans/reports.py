@@ -313,7 +313,9 @@ def top_products_by_units(store: Store, k: int = 10) -> DataFrame:
     lines = _placed_lines(store)
     per_product = lines.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("units"))
     p = store["product"].select(F.col("id").alias("product_id"), "name")
-    units = per_product.join(p, "product_id", "inner")
+    # One row per product: materialised once, so the threshold and the result
+    # do not both recompute the line aggregation.
+    units = per_product.join(p, "product_id", "inner").checkpoint(eager=True)
     kth = units.orderBy(F.col("units").desc()).limit(k).agg(F.min("units").alias("t")).first()
     if kth is None or kth["t"] is None:
         return units.select("product_id", "name", "units", F.lit(None).cast("int").alias("rank")).limit(0)
