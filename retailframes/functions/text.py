@@ -64,6 +64,19 @@ def fold(c: str | Column) -> Column:
     return F.rtrim(F.lower(F.translate(c, ACCENTED, UNACCENTED)))
 
 
+STORE_COLLATION = "UNICODE_CI_AI_RTRIM"
+
+
+def collated(c: str | Column) -> Column:
+    """``c`` under Spark's case- and accent-insensitive, trailing-space-padded collation.
+
+    Comparisons on the result follow the store's text semantics through ICU.
+    Group and join keys use ``fold`` instead, which keeps them plain strings
+    that hash-partition and aggregate without a sort.
+    """
+    return F.collate(as_col(c), STORE_COLLATION)
+
+
 def fold_literal(value: str) -> str:
     """The same key computed in Python, for parameters."""
     out = value.translate(str.maketrans(ACCENTED, UNACCENTED)).lower()

@@ -30,6 +30,15 @@ def sha256_hex(c: str | Column) -> Column:
     return F.sha2(as_col(c), 256)
 
 
+def hash_column(df, column: str):
+    """``df`` with ``column`` replaced by its unsalted SHA-256 hex digest, as the store does at load.
+
+    Kept for compatibility with the store's own hashing; an unsalted digest is
+    not a safe way to keep passwords.
+    """
+    return df.withColumn(column, sha256_hex(column))
+
+
 # Strict text formats of the exported cells (SQL regular expressions).
 INTEGER_TEXT = "^ *-?[0-9]+ *$"
 DECIMAL_TEXT = "^-?[0-9]+([.][0-9]{1,2})?$"

@@ -24,8 +24,8 @@ from ..operators.nesting import embed_lookup, embed_many, embed_one
 from ..operators.typing import FAILURE_SCHEMA, cast_failures, typed_rows
 from ..operators.writes import apply_defaults, assign_ids, with_generated
 from ..session import job_folder, run_concurrently, run_folder
-from ..sources.collections import export_json, read_collection, replace_collection
-from ..sources.export import LINES_SCHEMA, read_export_tables
+from .documents import publish_collections
+from ..sources.export import LINES_SCHEMA, read_export_files, read_export_tables
 from ..store import load_store, read_table
 
 POSITION = ["file_name", "line_no"]
@@ -289,20 +289,25 @@ def export_order_documents_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def migrate_export_to_collections(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Turn the raw export into the four collections, publish each non-empty one, count documents."""
+    """Turn the raw export under ``root`` into the four collections, publish each non-empty one, count documents."""
     out = out or job_folder(spark, "migrate_export_to_collections")
-    rows = parsed_export(spark, root)
-    store_root, json_root = os.path.join(out, "store"), os.path.join(out, "json")
+    return publish_export(spark, parsed_export(spark, root), out)
+
+
+def migrate(spark: SparkSession, dump: str | Sequence[str], out: str) -> DataFrame:
+    """Migrate export files (a folder, a file or a list) to the four collections under ``out``.
+
+    Each collection is stored as a new Parquet version and written as JSON
+    Lines with nulls kept; an empty collection keeps its earlier output.
+    Returns (collection, documents) for the collections with documents.
+    """
+    rows = read_export_tables(read_export_files(spark, dump)).checkpoint(eager=True)
+    return publish_export(spark, rows, out)
 
-    def publish(name: str, df: DataFrame):
-        n = replace_collection(df, store_root, name)
-        if n:
-            export_json(read_collection(spark, store_root, name), json_root, name)
-        return name, n
 
-    counts = [(name, n) for name, n in run_concurrently([lambda n=n, d=d: publish(n, d)
-                                                         for n, d in export_collections(rows).items()]) if n]
-    return spark.createDataFrame(counts, "collection string, documents bigint")
+def publish_export(spark: SparkSession, rows: DataFrame, out: str) -> DataFrame:
+    """Publish the collections nested from parsed export rows; see ``migrate``."""
+    return publish_collections(spark, export_collections(rows), out)
 
 
 def export_foreign_references_job(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ stay generic over tables.  Types are never inferred from data: columns such as
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 

@@ -183,3 +183,28 @@ def test_read_dump_gives_tables_with_positions(spark, tmp_path):
     assert tables["bill"].count() == 0 and set(tables) == set(["users", "address", "category", "subcategory",
                                                                "product", "orders", "order_item", "payment",
                                                                "shipment", "bill"])
+
+
+def test_migrate_from_dump_files(spark, tmp_path):
+    from retailframes.plans.migration import migrate
+    dump = tmp_path / "dump"
+    dump.mkdir()
+    for name, text in {"a.json": FILE_A, "b.json": FILE_B}.items():
+        (dump / name).write_text(text + "\n", encoding="utf-8")
+    got = {r.collection: r.documents for r in migrate(spark, str(dump), str(tmp_path / "out")).collect()}
+    assert got == {"users": 1}
+    again = {r.collection: r.documents for r in migrate(spark, str(dump), str(tmp_path / "out")).collect()}
+    assert again == got
+
+
+def test_hash_column_and_collated(spark):
+    import hashlib
+    from retailframes.functions.text import collated
+    from retailframes.functions.values import hash_column
+    # Made-up passwords for the test.
+    df = spark.createDataFrame([("clave ",), (None,)], "password string")
+    got = [r.password for r in hash_column(df, "password").collect()]
+    assert got == [hashlib.sha256("clave ".encode()).hexdigest(), None]
+    row = spark.range(1).select((collated(F.lit("Vértice  ")) == F.lit("VERTICE")).alias("eq"),
+                                (collated(F.lit(" a")) == F.lit("a")).alias("lead")).first()
+    assert row.eq is True and row.lead is False
