@@ -12,13 +12,16 @@ OUTPUT_DIR_CONF = "spark.retailframes.outputDir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
-def builder(master: str | None = None, app: str = "retailframes") -> SparkSession.Builder:
+def builder(master: str | None = None, app: str = "retailframes",
+            initial_partitions: int | None = None) -> SparkSession.Builder:
     """A session builder with the settings the jobs are planned for.
 
     Adaptive execution re-plans joins and partition counts from runtime sizes
     (broadcasting a side only when its measured size is under the threshold, and
     splitting skewed shuffle partitions); the session time zone is pinned so
-    timestamp text is stable.
+    timestamp text is stable.  For large stores pass ``initial_partitions``
+    (about the largest shuffle's bytes / 256 MB): shuffles start that wide and
+    adaptive execution coalesces them toward 256 MB partitions.
     """
     b = (SparkSession.builder.appName(app)
          .config("spark.sql.adaptive.enabled", "true")
@@ -26,6 +29,10 @@ def builder(master: str | None = None, app: str = "retailframes") -> SparkSessio
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.ui.enabled", "false"))
+    if initial_partitions:
+        b = (b.config("spark.sql.shuffle.partitions", str(initial_partitions))
+              .config("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(initial_partitions))
+              .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m"))
     if master:
         b = b.master(master)
     return b
