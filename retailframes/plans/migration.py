@@ -160,7 +160,8 @@ def export_batches(rows: DataFrame, now: datetime = LOAD_TIME,
     return out
 
 
-def batch_findings(rows: DataFrame, batches: Mapping[str, DataFrame], store: Mapping[str, DataFrame]) -> DataFrame:
+def batch_findings(rows: DataFrame, batches: Mapping[str, DataFrame], store: Mapping[str, DataFrame],
+                   tables: Sequence[str] | None = None) -> DataFrame:
     """Everything that can reject a batch, as (table_name, rule, column_name, row_id, file_name, line_no, needs).
 
     ``needs`` is null for a violation that rejects the batch outright, or the
@@ -169,6 +170,8 @@ def batch_findings(rows: DataFrame, batches: Mapping[str, DataFrame], store: Map
     """
     findings = []
     for name, batch in batches.items():
+        if tables is not None and name not in tables:
+            continue
         t = S.table(name)
         findings.append(cast_failures(rows.where(F.col("table_name") == name), t).select(
             F.lit(t.stored).alias("table_name"), F.lit("type").alias("rule"), "column_name",
@@ -214,9 +217,9 @@ def load_batches(spark: SparkSession, rows: DataFrame, store: Mapping[str, DataF
     A batch is rejected when any row has a failed cast, breaks a not-null,
     unique, check, enum or length rule, repeats a key of the stored table, or
     refers to a row found neither in the store nor in a batch accepted earlier
-    in this load.  All findings come from one job; acceptance is then decided
-    in load order over a per-table summary, which gives the same answer as
-    loading the tables one after another.  Accepted batches are appended under
+    in this load.  Each batch's findings come from its own job (run side by
+    side); acceptance is then decided in load order over a per-table summary,
+    which gives the same answer as loading the tables one after another.  Accepted batches are appended under
     ``out/tables``; rejected ones go with their findings to ``out/quarantine``.
     """
     offered = {r["table_name"]: r["n"] for r in
@@ -225,8 +228,15 @@ def load_batches(spark: SparkSession, rows: DataFrame, store: Mapping[str, DataF
     # Each batch is materialised once in the checkpoint folder: every finding
     # and the final write then start from it instead of re-typing the export.
     batches = {n: b.checkpoint(eager=True) for n, b in export_batches(rows, now, present).items()}
-    findings = batch_findings(rows, batches, store).checkpoint(eager=True)
-    summary = findings.groupBy("table_name", "needs").count().collect()
+
+    def examine(name: str):
+        found = batch_findings(rows, batches, store, [name]).checkpoint(eager=True)
+        return found, found.groupBy("table_name", "needs").count().collect()
+
+    # Each batch is examined by its own job; the jobs run side by side.
+    examined = run_concurrently([lambda n=n: examine(n) for n in present])
+    findings = C.union_all(f for f, _ in examined) if examined else None
+    summary = [r for _, rows_ in examined for r in rows_]
     blocked = {r["table_name"] for r in summary if r["needs"] is None}
     needs: dict[str, set[str]] = {}
     for r in summary:
@@ -245,7 +255,7 @@ def load_batches(spark: SparkSession, rows: DataFrame, store: Mapping[str, DataF
             batches[name].select(*cols).write.mode("append").parquet(os.path.join(out, "tables", t.stored))
         results.append((t.stored, n, ok, n if ok else 0))
     rejected = [S.table(n).stored for n in S.LOAD_ORDER if offered.get(n, 0) and not accepted[n]]
-    if rejected:
+    if rejected and findings is not None:
         # Rejected batches are kept as exported (raw cells), next to every finding that
         # rejects them: outright violations, and references into a parent batch that
         # was itself rejected.
