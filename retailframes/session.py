@@ -20,7 +20,7 @@ def builder(master: str | None = None, app: str = "retailframes",
     (broadcasting a side only when its measured size is under the threshold, and
     splitting skewed shuffle partitions); the session time zone is pinned so
     timestamp text is stable; checkpoint files are removed once nothing refers
-    to them.  For large stores pass ``initial_partitions``
+    to them; a JSON object that repeats a key keeps its last value.  For large stores pass ``initial_partitions``
     (about the largest shuffle's bytes / 256 MB): shuffles start that wide and
     adaptive execution coalesces them toward 256 MB partitions.
     """
@@ -30,6 +30,7 @@ def builder(master: str | None = None, app: str = "retailframes",
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+         .config("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
          .config("spark.ui.enabled", "false"))
     if initial_partitions:
         b = (b.config("spark.sql.shuffle.partitions", str(initial_partitions))

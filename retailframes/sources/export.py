@@ -49,14 +49,15 @@ def _classified(lines: DataFrame) -> DataFrame:
     ``record`` lines open a top-level record (they carry a ``type``); ``row``
     lines are the other JSON objects; brackets and braces are structure.
     """
-    body = F.regexp_replace(F.regexp_replace(F.trim("line"), r"^,", ""), r",$", "")
+    # Outer whitespace (carriage returns included) and the separating commas go.
+    body = F.regexp_replace("line", r"^[\s,]+|[\s,]+$", "")
     opens_data = body.rlike(r'"data"\s*:\s*$')
     record_json = F.when(opens_data, F.concat(F.regexp_replace(body, r',?\s*"data"\s*:\s*$', ""), F.lit("}"))) \
                    .otherwise(body)
     rec = F.from_json(record_json, _RECORD)
     is_object = body.startswith("{")
     is_record = is_object & rec["type"].isin("header", "database", "table") & \
-        (opens_data | F.trim("line").startswith(",") | (rec["type"] == "header"))
+        (opens_data | F.col("line").rlike(r"^\s*,") | (rec["type"] == "header"))
     return (lines.select("file_name", "line_no", body.alias("_body"),
                          F.when(is_record, F.lit("record")).when(is_object, F.lit("row")).alias("_kind"),
                          rec["type"].alias("_type"), rec["name"].alias("_name"),

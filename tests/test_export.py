@@ -74,8 +74,11 @@ FILE_B = "\n".join([
 ])
 
 
-def test_edge_cases(spark):
-    rows = read_export_tables(_lines(spark, {"a.json": FILE_A, "b.json": FILE_B})).collect()
+@pytest.mark.parametrize("newline", ["\n", "\r\n"])
+def test_edge_cases(spark, newline):
+    # With Windows line ends every split line keeps a trailing carriage return.
+    text = {"a.json": FILE_A.replace("\n", newline), "b.json": FILE_B.replace("\n", newline)}
+    rows = read_export_tables(_lines(spark, text)).collect()
     got = sorted((r.file_name, r.line_no, r.table_name, r.cells.get("id")) for r in rows)
     assert got == [("a.json", 17, "payment", "2"), ("a.json", 18, "payment", "3"), ("b.json", 5, "users", "7")]
     cells = {r.cells["id"]: r.cells for r in rows}
