@@ -1,12 +1,13 @@
 """Structured Streaming jobs: the orders change feed and arriving export files.
 
 Each job reads a folder as a file stream and handles every micro-batch in
-``foreachBatch``.  Spark's checkpoint records which files each batch took,
-and every write is safe to repeat: the current-orders table is merged in
-place by keeping the latest version per id, and small result tables are kept
-as one version per micro-batch (``<out>/<table>/v=<batch id>``) built from the
-previous version.  A batch replayed after a stop therefore rebuilds the same
-state, so a restart neither loses nor repeats rows.
+``foreachBatch``.  Spark's checkpoint records which files each batch took.
+Every result is published as a version folder named by batch id
+(``v=<batch id>``), written aside and renamed into place, and a version that
+already exists is kept: the current-orders table keeps one version per id
+range, small result tables one version per batch.  Nothing is overwritten, and
+a batch replayed after a stop finds or rebuilds the same versions, so a
+restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 
 from .. import schema as S
 from ..functions.text import folded_isin
+from ..session import run_id
 from ..sources.collections import SUCCESS, _fs
 from ..sources.export import number_lines, read_export_tables
 from ..store import latest_versions
@@ -52,16 +54,31 @@ def _version_before(spark: SparkSession, root: str, name: str, batch_id: int) ->
     best = None
     for st in fs.listStatus(p):
         n = st.getPath().getName()
-        if st.isDirectory() and n.startswith("v=") and int(n[2:]) < batch_id:
+        if st.isDirectory() and n.startswith("v=") and "-staging-" not in n and int(n[2:]) < batch_id:
             path = st.getPath().toString()
             if _finished(spark, path) and (best is None or n > best[0]):
                 best = (n, path)
     return best[1] if best else None
 
 
-def _write(df: DataFrame, path: str) -> None:
-    """(Re)write one batch's version; a replayed batch overwrites its own unfinished output."""
-    df.write.mode("overwrite").parquet(path)
+def _publish(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write ``df`` as the version folder ``path``, unless a finished one is there already.
+
+    The rows go to a staging folder of this attempt and are published by
+    renaming it, so a replayed batch never overwrites or deletes earlier
+    output; a staging folder that loses the race is removed again (this
+    attempt made it).
+    """
+    spark = df.sparkSession
+    if _finished(spark, path):
+        return
+    staging = f"{path.rstrip('/')}-staging-{run_id()}"
+    w = df.write.mode("errorifexists")
+    (w.partitionBy(partition_by) if partition_by else w).parquet(staging)
+    fs, sp = _fs(spark, staging)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if fs.exists(target) or not fs.rename(sp, target):
+        fs.delete(sp, True)
 
 
 def latest_table(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
@@ -82,56 +99,92 @@ ID_RANGE = 1 << 20  # ids per partition of the current-orders table
 RANGE_COL = "id_range"
 
 
-def plan_range_merge(batch: DataFrame, table: str, id_range: int = ID_RANGE) -> tuple[DataFrame | None, DataFrame | None]:
+def _range_versions(spark: SparkSession, table: str, before: int | None = None) -> dict[int, str]:
+    """Per id range of a current-orders table, its newest finished version (written before ``before``)."""
+    fs, p = _fs(spark, table)
+    out: dict[int, str] = {}
+    if not fs.exists(p):
+        return out
+    for rng in fs.listStatus(p):
+        name = rng.getPath().getName()
+        if not (rng.isDirectory() and name.startswith(RANGE_COL + "=")):
+            continue
+        best = None
+        for v in fs.listStatus(rng.getPath()):
+            vn = v.getPath().getName()
+            if (v.isDirectory() and vn.startswith("v=") and "-staging-" not in vn
+                    and (before is None or int(vn[2:]) < before) and (best is None or vn > best[0])):
+                if _finished(spark, v.getPath().toString()):
+                    best = (vn, v.getPath().toString())
+        if best:
+            out[int(name.split("=", 1)[1])] = best[1]
+    return out
+
+
+def _read_ranges(spark: SparkSession, paths: list[str]) -> DataFrame | None:
+    return spark.read.schema(ORDERS.schema).parquet(*paths) if paths else None
+
+
+def plan_range_merge(batch: DataFrame, table: str, batch_id: int,
+                     id_range: int = ID_RANGE) -> tuple[DataFrame | None, DataFrame | None]:
     """The merged id ranges a batch of order versions produces, and those ranges before it.
 
-    Only the id ranges the batch touches are read, so a batch costs its own
-    size plus the ranges it lands in; new orders and updates of recent ones
-    touch the newest ranges.  The merged rows are checkpointed, cutting their
-    lineage from the files that ``commit_range_merge`` replaces.  Returns
-    (merged, before), or (None, None) for an empty batch.
+    The table keeps one version folder per id range and batch
+    (``<table>/id_range=<k>/v=<batch id>``).  Only the ranges the batch touches
+    are read, so a batch costs its own size plus the ranges it lands in; new
+    orders and updates of recent ones touch the newest ranges.  The merged
+    rows are checkpointed.  Returns (merged, before), or (None, None) for an
+    empty batch.
     """
     spark = batch.sparkSession
-    rows = batch.select(*ORDERS.column_names).withColumn(RANGE_COL, F.floor(F.col("id") / id_range).cast("bigint"))
-    ranges = [r[0] for r in rows.select(RANGE_COL).distinct().collect()]
+    rows = batch.select(*ORDERS.column_names)
+    rng = F.floor(F.col("id") / id_range).cast("bigint")
+    ranges = {r[0] for r in rows.select(rng).distinct().collect()}
     if not ranges:
         return None, None
-    before = None
-    if _has_table(spark, table):
-        before = (spark.read.schema(ORDERS.schema.add(RANGE_COL, T.LongType())).parquet(table)
-                  .where(F.col(RANGE_COL).isin(ranges)))
-        rows = before.unionByName(rows)
-    return latest_versions(rows).checkpoint(eager=True), before
+    prior = _range_versions(spark, table, before=batch_id)
+    before = _read_ranges(spark, [v for k, v in prior.items() if k in ranges])
+    merged = latest_versions(rows if before is None else before.unionByName(rows))
+    return merged.withColumn(RANGE_COL, rng).checkpoint(eager=True), before
 
 
-def commit_range_merge(merged: DataFrame | None, table: str) -> None:
-    """Replace the touched id ranges of the current-orders table (dynamic partition overwrite).
+def commit_range_merge(merged: DataFrame | None, table: str, batch_id: int) -> None:
+    """Publish the merged ranges as this batch's versions; ranges already published are kept.
 
-    The merge keeps the latest version per id, so committing a batch twice (a
-    replay after a failure) leaves the same table.
+    Readers take each range's newest version, so a committed batch replaces
+    the touched ranges without removing any earlier file, and committing a
+    batch again (a replay) changes nothing.
     """
-    if merged is not None:
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy(RANGE_COL).parquet(table))
-
-
-def merge_into_ranges(batch: DataFrame, table: str, id_range: int = ID_RANGE) -> None:
-    """Upsert order versions into a current-orders table partitioned by id range."""
-    merged, _ = plan_range_merge(batch, table, id_range)
-    commit_range_merge(merged, table)
-
-
-def _has_table(spark: SparkSession, table: str) -> bool:
-    """Whether a partitioned table has committed partitions (dynamic overwrite writes no marker)."""
-    fs, p = _fs(spark, table)
-    return fs.exists(p) and any(st.getPath().getName().startswith(RANGE_COL + "=") for st in fs.listStatus(p))
+    if merged is None:
+        return
+    spark = merged.sparkSession
+    staging = os.path.join(table, f"_staging-{batch_id:012d}-{run_id()}")
+    merged.write.mode("errorifexists").partitionBy(RANGE_COL).parquet(staging)
+    fs, sp = _fs(spark, staging)
+    jvm = spark.sparkContext._jvm
+    for part in fs.listStatus(sp):
+        name = part.getPath().getName()
+        if not (part.isDirectory() and name.startswith(RANGE_COL + "=")):
+            continue
+        target = jvm.org.apache.hadoop.fs.Path(os.path.join(table, name, f"v={batch_id:012d}"))
+        if fs.exists(target):
+            continue
+        fs.mkdirs(target.getParent())
+        fs.rename(part.getPath(), target)
+        fs.create(jvm.org.apache.hadoop.fs.Path(target, SUCCESS)).close()
+    fs.delete(sp, True)
+
+
+def merge_into_ranges(batch: DataFrame, table: str, batch_id: int, id_range: int = ID_RANGE) -> None:
+    """Upsert order versions into a current-orders table kept as versions per id range."""
+    merged, _ = plan_range_merge(batch, table, batch_id, id_range)
+    commit_range_merge(merged, table, batch_id)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The current-orders table (empty before the first batch)."""
-    if not _has_table(spark, table):
-        return spark.createDataFrame([], ORDERS.schema)
-    return spark.read.schema(ORDERS.schema.add(RANGE_COL, T.LongType())).parquet(table).select(*ORDERS.column_names)
+    """The current-orders table: the newest version of every id range (empty before the first batch)."""
+    df = _read_ranges(spark, list(_range_versions(spark, table).values()))
+    return df if df is not None else spark.createDataFrame([], ORDERS.schema)
 
 
 def _start(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, handler,
@@ -151,15 +204,15 @@ def stream_current_orders(spark: SparkSession, source: str, out: str, checkpoint
     """Keep ``<out>/current_orders`` equal to the latest version of every order in ``source``.
 
     ``source`` is a folder of Parquet files with the orders columns.  Each
-    micro-batch is merged into the id ranges it touches; an order version that
-    arrives after a newer one never replaces it.  With ``wait``, processes what
+    micro-batch publishes new versions of only the id ranges it touches; an
+    order version that arrives after a newer one never replaces it.  With ``wait``, processes what
     is available, stops, and returns the table; otherwise returns the running
     query.
     """
     table = os.path.join(out, "current_orders")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_into_ranges(batch, table)
+        merge_into_ranges(batch, table, batch_id)
 
     _, w = _start(spark, source, ORDERS.schema, checkpoint, handle, files_per_batch, available_now=wait)
     q = w.start()
@@ -181,21 +234,22 @@ def stream_daily_revenue(spark: SparkSession, source: str, out: str, checkpoint:
     """Keep ``<out>/daily_revenue`` (day, placed orders, revenue) current as order versions stream in.
 
     Each micro-batch merges into its own current-orders table
-    (``<out>/current_orders``, id-range partitions) and moves only the orders
-    it touched: their version before the batch leaves its day's figures and
-    their version after enters, so a late version corrects past days without
-    re-aggregating every day, and an older version moves nothing.  The daily
-    table is written as the batch's version before the merge is committed; a
-    replayed batch finds its version and only repeats the idempotent merge.
+    (``<out>/current_orders``, versions per id range) and moves only the
+    orders it touched: their version before the batch leaves its day's figures
+    and their version after enters, so a late version corrects past days
+    without re-aggregating every day, and an older version moves nothing.  The
+    daily table is published as the batch's version before the merged ranges
+    are; a replayed batch finds its daily version and only publishes the
+    ranges still missing.
     """
     table = os.path.join(out, "current_orders")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         path = _version_path(out, "daily_revenue", batch_id)
-        merged, before = plan_range_merge(batch, table)
+        merged, before = plan_range_merge(batch, table, batch_id)
         if merged is not None and not _finished(spark, path):
             touched = batch.select("id").distinct()
-            moves = _day_figures(merged.join(touched, "id", "left_semi"), 1)
+            moves = _day_figures(merged.drop(RANGE_COL).join(touched, "id", "left_semi"), 1)
             if before is not None:
                 moves = moves.unionByName(_day_figures(before.join(touched, "id", "left_semi"), -1))
             prev = _read(spark, out, "daily_revenue", batch_id, DAILY_SCHEMA)
@@ -203,8 +257,8 @@ def stream_daily_revenue(spark: SparkSession, source: str, out: str, checkpoint:
             daily = (rows.groupBy("day").agg(F.sum("orders").cast("bigint").alias("orders"),
                                              F.sum("revenue").cast(REVENUE).alias("revenue"))
                      .where(F.col("orders") > 0))
-            _write(daily, path)
-        commit_range_merge(merged, table)
+            _publish(daily, path)
+        commit_range_merge(merged, table, batch_id)
 
     _, w = _start(spark, source, ORDERS.schema, checkpoint, handle, files_per_batch, available_now=wait)
     q = w.start()
@@ -220,7 +274,7 @@ def stream_export_table_counts(spark: SparkSession, source: str, out: str, check
 
     A file stream hands each file whole to one micro-batch, so its lines are
     numbered and split into table rows inside that batch.  Parsed rows are
-    written per table under ``<out>/rows/batch=<id>``; ``<out>/table_counts``
+    written per table under ``<out>/rows/v=<batch id>``; ``<out>/table_counts``
     keeps (table_name, rows).
     """
     schema = T.StructType([T.StructField("value", T.StringType())])
@@ -231,13 +285,12 @@ def stream_export_table_counts(spark: SparkSession, source: str, out: str, check
             return
         lines = number_lines(batch.select(F.col("value").alias("line"), "file_path", "file_name", "_block"))
         rows = read_export_tables(lines).checkpoint(eager=True)
-        rows.write.mode("overwrite").partitionBy("table_name").parquet(
-            os.path.join(out, "rows", f"batch={batch_id:012d}"))
+        _publish(rows, os.path.join(out, "rows", f"v={batch_id:012d}"), partition_by="table_name")
         counts = rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
         prev = _read(spark, out, "table_counts", batch_id, COUNT_SCHEMA)
         if prev is not None:
             counts = counts.unionByName(prev).groupBy("table_name").agg(F.sum("rows").cast("bigint").alias("rows"))
-        _write(counts, path)
+        _publish(counts, path)
 
     r = spark.readStream.schema(schema)
     if files_per_batch:
