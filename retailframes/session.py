@@ -51,6 +51,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_CONF} (a folder every executor can reach) or {OUTPUT_DIR_CONF}")
     if spark.sparkContext.getCheckpointDir() is None:
+        # The folder named in the session's settings also takes Spark's own checkpoints.
         spark.sparkContext.setCheckpointDir(d)
     return d
 

@@ -23,9 +23,9 @@ def spark() -> SparkSession:
          .config("spark.driver.memory", "4g")
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
+    if not s.sparkContext.getCheckpointDir():
         # Tests run on one machine, so a local scratch folder is the shared folder.
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="retailframes-test-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="retailframes-test-"))
     s.conf.set("spark.retailframes.outputDir", tempfile.mkdtemp(prefix="retailframes-out-"))
     return s
 
