@@ -211,3 +211,13 @@ def test_hash_column_and_collated(spark):
     row = spark.range(1).select((collated(F.lit("Vértice  ")) == F.lit("VERTICE")).alias("eq"),
                                 (collated(F.lit(" a")) == F.lit("a")).alias("lead")).first()
     assert row.eq is True and row.lead is False
+
+
+@pytest.mark.parametrize("bucket", [1, 3, 64])
+def test_split_with_records_spanning_many_buckets(spark, monkeypatch, bucket):
+    import retailframes.sources.export as X
+    monkeypatch.setattr(X, "BUCKET", bucket)
+    lines = M.read_lines(spark, data("odd"))
+    got = _rows(read_export_tables(lines))
+    want = sorted((f, n, t, tuple(sorted(c.items()))) for f, n, t, c in brute.export_rows(lines.toPandas()))
+    assert got == want
