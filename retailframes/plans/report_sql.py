@@ -212,3 +212,15 @@ UNION ALL
 SELECT DISTINCT 'shop_shipment', id, 'orders', order_id FROM shop_shipment
 WHERE order_id IS NULL OR order_id NOT IN (SELECT id FROM shop_orders WHERE id IS NOT NULL)
 """
+
+CART_CONVERSION_BY_MONTH_SQL = """
+WITH v AS (SELECT DISTINCT id, status, order_date, updated_at FROM shop_orders),
+per_order AS (
+  SELECT id, arg_min(status, updated_at) AS first_status, arg_min(order_date, updated_at) AS first_date,
+         arg_max(status, updated_at) AS now_status FROM v GROUP BY id)
+SELECT strftime(first_date, '%Y-%m') AS month, count(*) AS carts,
+       count(*) FILTER (WHERE rtrim(lower(strip_accents(now_status))) NOT IN ('cart', 'cancelled')) AS converted,
+       count(*) FILTER (WHERE rtrim(lower(strip_accents(now_status))) = 'cart') AS open,
+       count(*) FILTER (WHERE rtrim(lower(strip_accents(now_status))) = 'cancelled') AS cancelled
+FROM per_order WHERE rtrim(lower(strip_accents(first_status))) = 'cart' GROUP BY 1
+"""

@@ -450,3 +450,28 @@ def migration_orphans(store: Store) -> DataFrame:
 default_address_conflicts_job = _job(default_address_conflicts, ["address", "users"])
 migration_orphans_job = _job(migration_orphans, ["users", "address", "category", "subcategory", "orders",
                                                  "order_item", "payment", "bill", "shipment"])
+
+
+def cart_conversion_by_month(store: Store) -> DataFrame:
+    """How carts turn into sales, from the orders change feed.
+
+    Per order id, its first version (earliest ``updated_at``) and its current
+    one are taken in one aggregation.  Orders whose first version is a cart are
+    counted per month of that version's ``order_date``: carts, converted (now
+    placed), open (still a cart) and cancelled.
+    """
+    o = store["orders"].select("id", "status", "order_date", "updated_at")
+    per_order = (o.groupBy("id")
+                  .agg(F.min_by(F.struct("status", "order_date"), "updated_at").alias("first"),
+                       F.max_by(F.col("status"), F.col("updated_at")).alias("now"))
+                  .where(folded_eq(F.col("first.status"), "CART")))
+    now_cart = folded_eq(F.col("now"), "CART")
+    now_cancelled = folded_eq(F.col("now"), "CANCELLED")
+    return (per_order.groupBy(F.date_format("first.order_date", "yyyy-MM").alias("month"))
+            .agg(F.count(F.lit(1)).alias("carts"),
+                 F.count_if(~now_cart & ~now_cancelled).alias("converted"),
+                 F.count_if(now_cart).alias("open"),
+                 F.count_if(now_cancelled).alias("cancelled")))
+
+
+cart_conversion_by_month_job = _job(cart_conversion_by_month, ["orders"])

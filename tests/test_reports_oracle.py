@@ -37,6 +37,7 @@ CASES = {
                                           Q.ORDERS_SHIPPED_TO_FOREIGN_ADDRESS_SQL),
     "default_address_conflicts": (R.default_address_conflicts_job, Q.DEFAULT_ADDRESS_CONFLICTS_SQL),
     "migration_orphans": (R.migration_orphans_job, Q.MIGRATION_ORPHANS_SQL),
+    "cart_conversion_by_month": (R.cart_conversion_by_month_job, Q.CART_CONVERSION_BY_MONTH_SQL),
 }
 
 
