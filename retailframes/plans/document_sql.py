@@ -61,3 +61,12 @@ SELECT CAST(id AS VARCHAR) AS id, CAST(subcategory_id AS VARCHAR) AS subcategory
        strftime(updated_at, '%Y-%m-%d %H:%M:%S') AS updated_at
 FROM shop_product
 """
+
+STORE_COLLECTION_COUNTS_SQL = """
+SELECT * FROM (
+  SELECT 'categories' AS collection, count(*) AS documents FROM shop_category
+  UNION ALL SELECT 'users', count(*) FROM (SELECT DISTINCT * FROM shop_users)
+  UNION ALL SELECT 'orders', count(DISTINCT id) FROM shop_orders
+  UNION ALL SELECT 'products', count(*) FROM shop_product)
+WHERE documents > 0
+"""

@@ -70,3 +70,17 @@ UNION ALL SELECT 'shop_shipment', (SELECT count(*) FROM shop_shipment),
        (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_shipment))
 UNION ALL SELECT 'shop_bill', (SELECT count(*) FROM shop_bill), (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_bill))
 """
+
+ABANDONED_CART_DELETES_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) AS rn FROM shop_orders) WHERE rn = 1),
+targets AS (SELECT id FROM cur WHERE rtrim(lower(strip_accents(status))) = 'cart'
+            AND updated_at < TIMESTAMP '2026-01-01 00:00:00'),
+refs AS (SELECT order_id FROM shop_payment UNION ALL SELECT order_id FROM shop_shipment
+         UNION ALL SELECT order_id FROM shop_bill)
+SELECT * FROM (
+  SELECT DISTINCT 'shop_orders' AS table_name, id AS row_id FROM targets
+  UNION SELECT 'shop_order_item', id FROM shop_order_item WHERE order_id IN (SELECT id FROM targets))
+WHERE NOT EXISTS (SELECT 1 FROM refs WHERE order_id IN (SELECT id FROM targets))
+"""
