@@ -171,8 +171,9 @@ def near_copy_classes(df: DataFrame, text: str = "text", id_col: str = "doc_id",
     shared = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(bands.join(shared, "band"), "copy-members")
     reach = members.groupBy("node").agg(F.sum("size").alias("reach"))
-    members = stored(members.select("band", "node").join(reach, "node").select("band", F.struct("reach", "node").alias("member")),
-                     "copy-members")
+    member = F.struct("reach", "node").alias("member")
+    left = stored(members.select("band", "node").join(reach, "node").select("band", member, F.col("node").alias("label")),
+                  "copy-members")
 
     reach = stored(reach.select("node"), "copy-nodes")
     few = reach.count() <= BROADCAST_NODES
@@ -181,23 +182,21 @@ def near_copy_classes(df: DataFrame, text: str = "text", id_col: str = "doc_id",
                       .groupBy("node").agg(F.first("text").alias("text")).select("node", per_text(counted, "binary", "text").alias("shingles")),
                       "copy-shingles")
 
-    labels = links = hubs = None
+    labels = links = None
     while True:
-        left = members
-        if hubs is not None:
-            left = left.join(hubs, "band").where(F.col("member") < F.col("hub")).drop("hub")
-        hubs = stored(left.groupBy("band").agg(F.max("member").alias("hub")), "copy-hubs")
-        pairs = (left.join(hubs, "band").where(F.col("member") < F.col("hub"))
-                 .select(F.col("member.node").alias("a"), F.col("hub.node").alias("b")).distinct())
-        if labels is not None:
-            known = lambda side: labels.select(F.col("node").alias(side), F.col("label").alias(f"{side}_label"))
-            pairs = (pairs.join(known("a"), "a", "left").join(known("b"), "b", "left")
-                     .where(~F.coalesce(F.col("a_label") == F.col("b_label"), F.lit(False))).select("a", "b"))
+        # Buckets whose members all have one class are done; in the others, the hub leaves and meets the rest.
+        hubs = (left.groupBy("band").agg(F.max(F.struct("member", "label")).alias("hub"), F.min("label").alias("low"),
+                                         F.max("label").alias("high")).where("low != high").select("band", "hub"))
+        left = stored(left.join(hubs, "band").where(F.col("member") < F.col("hub.member")), "copy-members")
+        pairs = (left.where(F.col("label") != F.col("hub.label"))
+                 .select(F.col("member.node").alias("a"), F.col("hub.member.node").alias("b")).distinct())
         found = stored(verified(pairs, shingles, threshold), "copy-links")
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
         labels = components(links)
+        left = (left.select("band", "member", F.col("member.node").alias("node")).join(labels, "node", "left")
+                .select("band", "member", F.coalesce("label", "node").alias("label")))
 
     ids = rows.groupBy("node").agg(F.min("id").alias("id"))
     if labels is None:

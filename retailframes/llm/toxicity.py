@@ -138,7 +138,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", id_col: s
     held = F.pmod("place", F.lit(4)) == 0
     lexicon = learn_lexicon(rows.where(~held), "text", "label")
     features = stored(rows.select("label", held.alias("held"), feature_column("text", lexicon).alias("features")),
-                      "toxicity-features").withColumn("features", array_to_vector("features"))
+                      "toxicity-features").withColumn("features", array_to_vector("features")).coalesce(4)
     trees = GBTClassifier(maxDepth=3, maxIter=20, stepSize=0.3, seed=seed).fit(features.where(~F.col("held")))
     calibrated = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="calibrated").fit(
         trees.transform(features.where("held")).select("label", "probability"))
