@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 def _accent_table() -> tuple[str, str]:
     """Latin letters with diacritics mapped to their base letter.
 
-    Built from Unicode decomposition over the Latin-1 Supplement and Latin
-    Extended-A/B blocks: a letter whose canonical decomposition starts with an
+    Built from Unicode decomposition over the Latin-1 Supplement and the Latin
+    Extended-A, -B and Additional blocks: a letter whose canonical decomposition starts with an
     ASCII letter followed only by combining marks folds to that letter.
     """
     src, dst = [], []
-    for cp in range(0xC0, 0x250):
+    for cp in [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)]:
         ch = chr(cp)
         nfd = unicodedata.normalize("NFD", ch)
         if len(nfd) > 1 and nfd[0].isascii() and nfd[0].isalpha() and all(
@@ -32,7 +32,8 @@ def _accent_table() -> tuple[str, str]:
         ):
             src.append(ch)
             dst.append(nfd[0])
-    return "".join(src), "".join(dst)
+    # Marks of decomposed letters come last and have no counterpart, which removes them.
+    return "".join(src) + "".join(map(chr, range(0x300, 0x370))), "".join(dst)
 
 
 ACCENTED, UNACCENTED = _accent_table()
@@ -79,7 +80,8 @@ def collated(c: str | Column) -> Column:
 
 def fold_literal(value: str) -> str:
     """The same key computed in Python, for parameters."""
-    out = value.translate(str.maketrans(ACCENTED, UNACCENTED)).lower()
+    marks = ACCENTED[len(UNACCENTED):]
+    out = value.translate(str.maketrans(ACCENTED[:len(UNACCENTED)], UNACCENTED, marks)).lower()
     return out.rstrip(" ")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 Filter = Column | Mapping[str, object]
@@ -47,10 +47,15 @@ def _first_match(df: DataFrame, where: Filter, order_by: Sequence[str]) -> DataF
 
 
 def _is_first(df: DataFrame, where: Filter, order_by: Sequence[str]) -> tuple[DataFrame, Column]:
+    """``df`` with a mark on exactly one row: the first match, whatever ids repeat."""
     first = _first_match(df, where, order_by)
     joined = df.join(F.broadcast(first), [df[c] == first[f"_f_{c}"] for c in order_by], "left")
     hit = F.col(f"_f_{order_by[0]}").isNotNull() & F.coalesce(match(where), F.lit(False))
-    return joined, hit
+    # Only the matches that share the first key are numbered.
+    place = Window.partitionBy(*order_by).orderBy(F.to_json(F.struct(*df.columns)))
+    marked = (joined.where(hit).withColumn("_place", F.row_number().over(place))
+              .unionByName(joined.where(~hit).withColumn("_place", F.lit(0))))
+    return marked, F.col("_place") == 1
 
 
 def _set(df: DataFrame, hit: Column, values: Mapping[str, object]) -> DataFrame:

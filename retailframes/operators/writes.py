@@ -133,6 +133,9 @@ def insert_rows(store: Mapping[str, DataFrame], table: str, new: DataFrame, now:
     appended.  Returns the table with the batch appended.
     """
     t = S.table(table)
+    unchecked = sorted({fk.parent for fk in t.foreign_keys} - set(store) - {t.name})
+    if unchecked:
+        raise ValueError(f"references of {table} cannot be checked without {', '.join(unchecked)}")
     if "id" not in new.columns:
         order = ["_pos"] if "_pos" in new.columns else new.columns[:1]
         start = next_id(store[table]) if table in store else F.lit(1)
@@ -142,8 +145,8 @@ def insert_rows(store: Mapping[str, DataFrame], table: str, new: DataFrame, now:
     violations = batch_violations(batch, t, store)
     if violations.limit(1).count():
         raise BatchRejected(table, violations)
-    rows = batch.select(*t.column_names)
-    return store[table].unionByName(rows) if table in store else rows
+    rows = batch.select(*t.column_names, *[g.name for g in t.generated])
+    return store[table].unionByName(rows, allowMissingColumns=True) if table in store else rows
 
 
 def update_rows(df: DataFrame, t: S.Table, where: Column, values: Mapping[str, object],

@@ -7,7 +7,6 @@ overwritten while it is read.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Mapping
 from datetime import datetime
@@ -21,7 +20,7 @@ from ..functions.values import sha256_hex, subtotal
 from ..operators import constraints as C
 from ..operators.crud import delete_many, delete_one, update_many, update_one
 from ..operators.writes import delete_blockers, update_rows, without
-from ..session import job_folder, run_concurrently, run_folder
+from ..session import run_concurrently, run_folder
 from ..sources.collections import latest_version, replace_collection
 from ..store import current, current_orders, latest_versions, load_store, read_table
 
@@ -31,7 +30,7 @@ CART_CUTOFF = datetime(2026, 1, 1)
 
 def _publish(df: DataFrame, root: str, name: str) -> DataFrame:
     """Write ``df`` as the next version of table ``name`` under ``root`` and return that version."""
-    replace_collection(df, root, name)
+    replace_collection(df, root, name, keep_empty=True)
     v = latest_version(df.sparkSession, root, name)
     return df.sparkSession.read.schema(df.schema).parquet(v)
 
@@ -213,6 +212,5 @@ delete_out_of_stock_products_job = _product_collection_job(delete_out_of_stock_p
 
 
 def current_orders_job(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the feed under ``root`` into that store's own current-orders table."""
-    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    return current_orders_merge(spark, root, os.path.join(job_folder(spark, "current_orders"), tag))
+    """The current state of every order of the feed under ``root``, merged into a fresh table."""
+    return current_orders_merge(spark, root, run_folder(spark, "current_orders"))

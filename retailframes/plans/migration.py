@@ -141,20 +141,27 @@ def insert_export_products(rows: DataFrame, products: DataFrame) -> DataFrame:
     return insert_documents(products, new).select(*t.column_names)
 
 
+def hash_exported_passwords(rows: DataFrame) -> DataFrame:
+    """Exported table rows with the password cells of accounts replaced by their digests."""
+    secret = lambda cell: (F.col("table_name") == "users") & (cell == "password")
+    return rows.withColumn("cells", F.transform_values(
+        "cells", lambda cell, value: F.when(secret(cell), F.sha2(value, 256)).otherwise(value)))
+
+
 def export_batches(rows: DataFrame, now: datetime = LOAD_TIME,
-                   tables: Sequence[str] = S.LOAD_ORDER) -> dict[str, DataFrame]:
+                   tables: Sequence[str] = S.LOAD_ORDER, hashed: bool = False) -> dict[str, DataFrame]:
     """Each table's exported rows as a typed insert batch, with their position.
 
     Omitted fields take the store defaults (an explicit null stays null),
     passwords are hashed and ``subtotal`` is computed, so nothing unhashed or
-    ungenerated is ever written.
+    ungenerated is ever written.  ``hashed`` rows went through ``hash_exported_passwords``.
     """
     out = {}
     for name in tables:
         t = S.table(name)
         typed = typed_rows(rows.where(F.col("table_name") == name), t, keep_cells=True)
         batch = apply_defaults(typed, t, now, present=F.col("cells")).drop("cells")
-        if name == "users":
+        if name == "users" and not hashed:
             batch = batch.withColumn("password", sha256_hex("password"))
         out[name] = with_generated(batch, t)
     return out
@@ -211,7 +218,7 @@ def batch_findings(rows: DataFrame, batches: Mapping[str, DataFrame], store: Map
 
 
 def load_batches(spark: SparkSession, rows: DataFrame, store: Mapping[str, DataFrame], out: str,
-                 now: datetime = LOAD_TIME) -> DataFrame:
+                 now: datetime = LOAD_TIME, hashed: bool = False) -> DataFrame:
     """Load each table's exported rows as one batch, parents first; append only clean batches.
 
     A batch is rejected when any row has a failed cast, breaks a not-null,
@@ -222,12 +229,14 @@ def load_batches(spark: SparkSession, rows: DataFrame, store: Mapping[str, DataF
     which gives the same answer as loading the tables one after another.  Accepted batches are appended under
     ``out/tables``; rejected ones go with their findings to ``out/quarantine``.
     """
+    if not hashed:
+        rows = hash_exported_passwords(rows)
     offered = {r["table_name"]: r["n"] for r in
                rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     present = [n for n in S.LOAD_ORDER if offered.get(n, 0)]
     # Each batch is materialised once in the checkpoint folder: every finding
     # and the final write then start from it instead of re-typing the export.
-    batches = {n: b.checkpoint(eager=True) for n, b in export_batches(rows, now, present).items()}
+    batches = {n: b.checkpoint(eager=True) for n, b in export_batches(rows, now, present, hashed=True).items()}
 
     def examine(name: str):
         found = batch_findings(rows, batches, store, [name]).checkpoint(eager=True)
@@ -337,6 +346,7 @@ def insert_export_products_job(spark: SparkSession, root: str) -> DataFrame:
 def load_export_into_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the export under ``root`` into the store under ``root``, writing appends to ``out``."""
     out = out or run_folder(spark, "load_export_into_store")
-    rows = parsed_export(spark, root)
-    return load_batches(spark, rows, load_store(spark, root), out)
+    # Passwords are hashed before the rows are first kept anywhere.
+    rows = hash_exported_passwords(read_export_tables(read_lines(spark, root))).checkpoint(eager=True)
+    return load_batches(spark, rows, load_store(spark, root), out, hashed=True)
 

@@ -51,12 +51,12 @@ def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     return vs[-1] if vs else None
 
 
-def _write_version(df: DataFrame, root: str, name: str, fmt: str) -> tuple[str | None, int]:
+def _write_version(df: DataFrame, root: str, name: str, fmt: str, keep_empty: bool = False) -> tuple[str | None, int]:
     """Write ``df`` to a staging folder, then publish it as the next version if it has rows.
 
     The row count is observed while writing, so the input is computed once.  An
     empty result is removed again (it was made by this call) and the current
-    version stays in place.
+    version stays in place, unless ``keep_empty`` publishes it as a version without rows.
     """
     spark = df.sparkSession
     rid = run_id()
@@ -70,7 +70,7 @@ def _write_version(df: DataFrame, root: str, name: str, fmt: str) -> tuple[str |
         w.parquet(staging)
     n = int(obs.get["n"])
     fs, sp = _fs(spark, staging)
-    if n == 0:
+    if n == 0 and not keep_empty:
         fs.delete(sp, True)
         return None, 0
     if not fs.rename(sp, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(final)):
@@ -78,12 +78,13 @@ def _write_version(df: DataFrame, root: str, name: str, fmt: str) -> tuple[str |
     return final, n
 
 
-def replace_collection(df: DataFrame, root: str, name: str) -> int:
+def replace_collection(df: DataFrame, root: str, name: str, keep_empty: bool = False) -> int:
     """Store ``df`` as the new Parquet version of collection ``name``; return its document count.
 
-    An empty ``df`` publishes nothing and leaves the current version in place (returns 0).
+    An empty ``df`` publishes nothing and leaves the current version in place (returns 0);
+    an edit that may remove the last document passes ``keep_empty``.
     """
-    return _write_version(df, root, name, "parquet")[1]
+    return _write_version(df, root, name, "parquet", keep_empty)[1]
 
 
 def read_collection(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:

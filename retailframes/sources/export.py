@@ -111,6 +111,9 @@ def export_rows(lines: DataFrame, table_name: str) -> DataFrame:
     return read_export_tables(lines).where(F.col("table_name") == table_name)
 
 
+BROADCAST_SPLITS = 100_000
+
+
 def read_export_files(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """Read export files as (file_name, line_no, line) with exact 1-based line numbers.
 
@@ -129,14 +132,24 @@ def read_export_files(spark: SparkSession, paths: str | Iterable[str]) -> DataFr
 def number_lines(raw: DataFrame) -> DataFrame:
     """(line, file_path, file_name, _block) text rows numbered 1.. within each file.
 
+    A base name that files of several folders share is replaced by their paths,
+    so no two files ever pass for one.
+
     The numbering needs the same rows twice (counts, then ranks), so they are
     pinned in the shared checkpoint folder: a lost executor cannot renumber a split.
     """
     raw = raw.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    splits = raw.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    splits = raw.groupBy("file_name", "file_path", "_block").agg(F.count(F.lit(1)).alias("_n"),
+                                                                 F.min("_mid").alias("_first"))
+    named = Window.partitionBy("file_name")
+    shared = F.min("file_path").over(named) != F.max("file_path").over(named)
+    splits = splits.withColumn("file_name", F.when(shared, F.col("file_path")).otherwise(F.col("file_name")))
     before = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return (raw.join(splits.select("file_path", "_block", "_offset", "_first"), ["file_path", "_block"], "inner")
+    splits = splits.drop("_n").checkpoint(eager=True)
+    # One row per input split: sent to every task up to a checked size, so lines stay where they were read.
+    small = splits.count() <= BROADCAST_SPLITS
+    return (raw.drop("file_name").join(F.broadcast(splits) if small else splits, ["file_path", "_block"], "inner")
                .select("file_name", (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint")
                        .alias("line_no"), "line"))
 

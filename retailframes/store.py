@@ -42,11 +42,13 @@ def latest_versions(df: DataFrame, key: str = "id", version: str = "updated_at")
     Planned as one aggregation with a map-side partial step, so a key with many
     versions is combined before the shuffle instead of landing whole in one task.
     Rows whose version ties are exact copies, so the choice is deterministic.
+    The key comes out as the grouping key itself: filters on it reach the scan,
+    and later joins on it keep its partitioning.
     """
     cols = df.columns
     return (df.groupBy(key)
               .agg(F.max_by(F.struct(*cols), F.col(version)).alias("_row"))
-              .select("_row.*"))
+              .select(*[F.col(c) if c == key else F.col("_row")[c].alias(c) for c in cols]))
 
 
 def current(store: Store, name: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -167,11 +167,13 @@ def commit_range_merge(merged: DataFrame | None, table: str, batch_id: int) -> N
         if not (part.isDirectory() and name.startswith(RANGE_COL + "=")):
             continue
         target = jvm.org.apache.hadoop.fs.Path(os.path.join(table, name, f"v={batch_id:012d}"))
-        if fs.exists(target):
-            continue
-        fs.mkdirs(target.getParent())
-        fs.rename(part.getPath(), target)
-        fs.create(jvm.org.apache.hadoop.fs.Path(target, SUCCESS)).close()
+        if not fs.exists(target):
+            fs.mkdirs(target.getParent())
+            fs.rename(part.getPath(), target)
+        # A stop between the rename and the marker leaves a whole folder that readers
+        # ignore; the replayed batch finishes it.
+        if not _finished(spark, target.toString()):
+            fs.create(jvm.org.apache.hadoop.fs.Path(target, SUCCESS)).close()
     fs.delete(sp, True)
 
 
@@ -297,7 +299,7 @@ def stream_export_table_counts(spark: SparkSession, source: str, out: str, check
         r = r.option("maxFilesPerTrigger", files_per_batch)
     stream = (r.text(source)
               .select("value", F.col("_metadata.file_path").alias("file_path"),
-                      F.col("_metadata.file_name").alias("file_name"),
+                      F.col("_metadata.file_path").alias("file_name"),
                       F.col("_metadata.file_block_start").alias("_block")))
     w = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if wait:
