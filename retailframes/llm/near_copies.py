@@ -182,7 +182,10 @@ def near_copy_classes(df: DataFrame, text: str = "text", id_col: str = "doc_id",
                       .groupBy("node").agg(F.first("text").alias("text")).select("node", per_text(counted, "binary", "text").alias("shingles")),
                       "copy-shingles")
 
-    labels = links = None
+    def relabelled(df: DataFrame, merged: DataFrame) -> DataFrame:
+        return df.join(merged, "label", "left").withColumn("label", F.coalesce("merged", "label")).drop("merged")
+
+    labels = reach.select("node", F.col("node").alias("label"))
     while True:
         # Buckets whose members all have one class are done; in the others, the hub leaves and meets the rest.
         hubs = (left.groupBy("band").agg(F.max(F.struct("member", "label")).alias("hub"), F.min("label").alias("low"),
@@ -193,18 +196,17 @@ def near_copy_classes(df: DataFrame, text: str = "text", id_col: str = "doc_id",
         found = stored(verified(pairs, shingles, threshold), "copy-links")
         if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        labels = components(links)
-        left = (left.select("band", "member", F.col("member.node").alias("node")).join(labels, "node", "left")
-                .select("band", "member", F.coalesce("label", "node").alias("label")))
-
-    ids = rows.groupBy("node").agg(F.min("id").alias("id"))
-    if labels is None:
-        classes = ids.withColumnRenamed("id", "class_id")
-    else:
-        ids = stored(ids.join(labels, "node", "left").select("node", "id", F.coalesce("label", "node").alias("label")),
-                     "copy-classes")
-        classes = ids.join(ids.groupBy("label").agg(F.min("id").alias("class_id")), "label").select("node", "class_id")
+        # New links join classes, so only the labels of the classes that they touch are followed.
+        of = lambda side: labels.select(F.col("node").alias(side), F.col("label").alias(f"{side}_label"))
+        links = (found.join(of("a"), "a").join(of("b"), "b")
+                 .select(F.col("a_label").alias("a"), F.col("b_label").alias("b")).distinct())
+        merged = components(links).select(F.col("node").alias("label"), F.col("label").alias("merged"))
+        labels = stored(relabelled(labels, merged), "copy-labels")
+        left = relabelled(left.select("band", "member", "label"), merged)
+
+    ids = stored(rows.groupBy("node").agg(F.min("id").alias("id")).join(labels, "node", "left")
+                 .select("node", "id", F.coalesce("label", "node").alias("label")), "copy-classes")
+    classes = ids.join(ids.groupBy("label").agg(F.min("id").alias("class_id")), "label").select("node", "class_id")
     return rows.select("id", "node").join(classes, "node").select(F.col("id").alias(id_col), "node", "class_id")
 
 
