@@ -9,7 +9,7 @@ scan a table once, whatever the number of columns they cover.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,10 +66,10 @@ def row_flags(df: DataFrame, t: S.Table, rules: Iterable[str] = ("not_null", "ch
 
 
 def row_violations(df: DataFrame, t: S.Table, rules: Iterable[str] = ("not_null", "check", "enum", "bounds"),
-                   id_col: str = "id") -> DataFrame | None:
+                   id_col: str = "id", keep: Sequence[str] = ()) -> DataFrame | None:
     """Row-level violations of ``t`` in one scan: every flagged (rule, column) of a row, exploded.
 
-    Returns None when no rule applies to the table.
+    Columns named in ``keep`` come along.  Returns None when no rule applies to the table.
     """
     flags = row_flags(df, t, rules)
     if not flags:
@@ -77,10 +77,10 @@ def row_violations(df: DataFrame, t: S.Table, rules: Iterable[str] = ("not_null"
     hit = "array_compact(array(" + ", ".join(
         f"CASE WHEN {cond} THEN named_struct('rule', {sql_string(rule)}, 'column_name', {sql_string(col)}) END"
         for rule, col, cond in flags) + "))"
-    return (df.select(F.col(id_col).cast("bigint").alias("row_id"), F.expr(hit).alias("_hit"))
+    return (df.select(F.col(id_col).cast("bigint").alias("row_id"), *keep, F.expr(hit).alias("_hit"))
               .where(F.size("_hit") > 0)
-              .select(F.lit(t.stored).alias("table_name"), F.explode("_hit").alias("_h"), "row_id")
-              .select("table_name", "_h.rule", "_h.column_name", "row_id"))
+              .select(F.lit(t.stored).alias("table_name"), F.explode("_hit").alias("_h"), "row_id", *keep)
+              .select("table_name", "_h.rule", "_h.column_name", "row_id", *keep))
 
 
 def check_not_null(df: DataFrame, t: S.Table) -> DataFrame:
@@ -108,17 +108,17 @@ def _key_column(df: DataFrame, t: S.Table, name: str) -> Column:
     return fold(name) if isinstance(c.dtype, T.StringType) else F.col(name)
 
 
-def key_values(df: DataFrame, t: S.Table, key: tuple[str, ...]) -> DataFrame:
-    """(row id, comparable key parts) for rows whose key has no null part."""
+def key_values(df: DataFrame, t: S.Table, key: tuple[str, ...], keep: Sequence[str] = ()) -> DataFrame:
+    """(row id, kept columns, comparable key parts) for rows whose key has no null part."""
     parts = [_key_column(df, t, k).alias(f"_k{i}") for i, k in enumerate(key)]
-    out = df.select(F.col("id").cast("bigint").alias("row_id"), *parts)
+    out = df.select(F.col("id").cast("bigint").alias("row_id"), *keep, *parts)
     for i in range(len(key)):
         out = out.where(F.col(f"_k{i}").isNotNull())
     return out
 
 
-def keyed_rows(tables: Iterable[tuple[DataFrame, S.Table]]) -> DataFrame | None:
-    """(table_name, column_name, key, row_id) for every primary and unique key of every table.
+def keyed_rows(tables: Iterable[tuple[DataFrame, S.Table]], keep: Sequence[str] = ()) -> DataFrame | None:
+    """(table_name, column_name, key, row_id, kept columns) for every primary and unique key of every table.
 
     Keys of any shape become one comparable array of text parts (numbers as
     digits, text collation-folded), so all keys of all tables are counted by
@@ -129,15 +129,15 @@ def keyed_rows(tables: Iterable[tuple[DataFrame, S.Table]]) -> DataFrame | None:
         for key in t.keys:
             if not set(key) <= set(df.columns):
                 continue
-            kv = key_values(df, t, key)
+            kv = key_values(df, t, key, keep)
             frames.append(kv.select(F.lit(t.stored).alias("table_name"), F.lit(",".join(key)).alias("column_name"),
                                     F.array(*[F.col(f"_k{i}").cast("string") for i in range(len(key))])
                                     .alias("_key"),
-                                    "row_id"))
+                                    "row_id", *keep))
     return union_all(frames) if frames else None
 
 
-def duplicate_keys(keyed: DataFrame) -> DataFrame:
+def duplicate_keys(keyed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Rows whose key is shared with another row, both rows included.
 
     Duplicate keys are found with a counting aggregation (combined map-side, so
@@ -146,7 +146,7 @@ def duplicate_keys(keyed: DataFrame) -> DataFrame:
     dup = (keyed.groupBy("table_name", "column_name", "_key").count()
                 .where(F.col("count") > 1).drop("count"))
     return (keyed.join(dup, ["table_name", "column_name", "_key"], "left_semi")
-                 .select("table_name", F.lit("unique").alias("rule"), "column_name", "row_id"))
+                 .select("table_name", F.lit("unique").alias("rule"), "column_name", "row_id", *keep))
 
 
 def check_unique(df: DataFrame, t: S.Table) -> DataFrame:

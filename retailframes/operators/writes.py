@@ -151,7 +151,10 @@ def insert_rows(store: Mapping[str, DataFrame], table: str, new: DataFrame, now:
 
 def update_rows(df: DataFrame, t: S.Table, where: Column, values: Mapping[str, object],
                 now: datetime) -> DataFrame:
-    """Set ``values`` on matching rows, refreshing ``ON UPDATE`` timestamps only where a value changes."""
+    """Set ``values`` on matching rows, refreshing ``ON UPDATE`` timestamps only where a value changes.
+
+    Generated columns that ``df`` holds are computed again from the new values.
+    """
     hit = F.coalesce(where, F.lit(False))
     new = {k: (v if isinstance(v, Column) else F.lit(v)).cast(df.schema[k].dataType) for k, v in values.items()}
     changed = F.lit(False)
@@ -162,7 +165,8 @@ def update_rows(df: DataFrame, t: S.Table, where: Column, values: Mapping[str, o
     for c in t.columns:
         if c.refresh_on_update and c.name not in values:
             cols[c.name] = F.when(changed, F.lit(now).cast(c.dtype)).otherwise(F.col(c.name))
-    return df.withColumn("_changed", changed).withColumns(cols)
+    out = df.withColumn("_changed", changed).withColumns(cols)
+    return with_generated(out, t) if {g.name for g in t.generated} & set(df.columns) else out
 
 
 def _cascade(store: Mapping[str, DataFrame], table: str, ids: DataFrame) -> dict[str, DataFrame]:
@@ -213,6 +217,26 @@ def delete_cascade(store: Mapping[str, DataFrame], table: str, where: Column) ->
     return {k: v.distinct() for k, v in _cascade(store, table, ids).items()}
 
 
+class DeleteBlocked(ValueError):
+    """Rows that may not be deleted refer to what a delete would remove; ``blockers`` lists them."""
+
+    def __init__(self, table: str, blockers: DataFrame):
+        super().__init__(f"rows still refer to what the delete from {table} would remove")
+        self.blockers = blockers
+
+
+def delete_rows(store: Mapping[str, DataFrame], table: str, where: Column) -> dict[str, DataFrame]:
+    """Every table that a delete of the matching rows changes, without the rows that go.
+
+    Dependent rows go along where the store cascades.  If a restricting
+    reference remains, ``DeleteBlocked`` is raised and nothing is deleted.
+    """
+    blockers = delete_blockers(store, table, where)
+    if not blockers.isEmpty():
+        raise DeleteBlocked(table, blockers)
+    return {name: without(store[name], ids) for name, ids in delete_cascade(store, table, where).items()}
+
+
 def without(df: DataFrame, ids: DataFrame) -> DataFrame:
     """``df`` minus the rows whose id is in ``ids``."""
     return df.join(ids.select(F.col("id").alias("_gone")), F.col("id") == F.col("_gone"), "left_anti")

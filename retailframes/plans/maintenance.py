@@ -81,24 +81,65 @@ def current_orders_merge(spark: SparkSession, root: str, target_root: str | None
 
 
 def clamp_negative_stock(products: DataFrame, now: datetime = CLAMP_TIME) -> DataFrame:
-    """Negative stock set to 0; ``updated_at`` refreshed only on rows that change.
-
-    The changed rows are revalidated against the rules of the columns the
-    update sets; a failure raises instead of writing.
-    """
+    """Negative stock set to 0; ``updated_at`` refreshed only on rows that change."""
     t = S.table("product")
-    out = update_rows(products, t, F.col("stock") < 0, {"stock": 0}, now)
-    changed = out.where("_changed").drop("_changed")
-    bad = C.union_all([C.check_not_null(changed.select("id", "stock"), t),
-                       C.check_predicates(changed.select("id", "stock"), t)])
-    if bad.limit(1).count():
-        raise ValueError("clamped stock breaks the product rules")
-    return out.drop("_changed").select(*t.column_names)
+    return update_rows(products, t, F.col("stock") < 0, {"stock": 0}, now).select(*t.column_names)
 
 
 def clamp_negative_stock_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the clamped products as a new version, and what the changed rows still break beside it.
+
+    Changed rows are checked against every row rule of the table.  Faults that
+    they had before, such as a name that is too long, don't undo the new stock;
+    they are listed in ``shop_product_violations``.
+    """
     out = out or run_folder(spark, "clamp_negative_stock")
-    return _publish(clamp_negative_stock(read_table(spark, root, "product")), out, "shop_product")
+    t = S.table("product")
+    products = read_table(spark, root, "product")
+    changed = products.where(F.col("stock") < 0).select("id")
+    clamped = _publish(clamp_negative_stock(products), out, "shop_product")
+    _publish(C.row_violations(clamped.join(changed, "id", "left_semi"), t), out, "shop_product_violations")
+    return clamped
+
+
+def erasable_accounts(store: Mapping[str, DataFrame]) -> DataFrame:
+    """Deactivated accounts: user_id, addresses, blocking_orders and whether the account can go.
+
+    An order blocks an account that placed it, and one whose address it goes to.
+    Orders are counted per account and address first, so a busy account or
+    address is one row in every join.
+    """
+    targets = (current(store, "users", ["id", "active"]).where(~F.col("active"))
+               .select(F.col("id").alias("user_id")).distinct())
+    owned = current(store, "address", ["id", "user_id"]).select(F.col("id").alias("address_id"),
+                                                                F.col("user_id").alias("owner"))
+    orders = (current_orders(store, ["id", "user_id", "address_id"]).groupBy("user_id", "address_id")
+              .agg(F.count(F.lit(1)).alias("n")))
+    # An account's own order to its own address counts once, as placed by it.
+    elsewhere = (orders.join(owned, "address_id").where(~F.col("owner").eqNullSafe(F.col("user_id")))
+                 .select(F.col("owner").alias("user_id"), "n"))
+    blocking = orders.select("user_id", "n").union(elsewhere).groupBy("user_id").agg(F.sum("n").alias("blocking_orders"))
+    addresses = owned.groupBy(F.col("owner").alias("user_id")).agg(F.count(F.lit(1)).alias("addresses"))
+    none = F.lit(0).cast("bigint")
+    return (targets.join(addresses, "user_id", "left").join(blocking, "user_id", "left")
+            .select("user_id", F.coalesce("addresses", none).alias("addresses"),
+                    F.coalesce("blocking_orders", none).alias("blocking_orders"))
+            .withColumn("deleted", F.col("blocking_orders") == 0))
+
+
+def erase_inactive_accounts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Delete deactivated accounts that no order refers to, with their addresses.
+
+    New versions of both tables are written without the deleted rows; one row
+    per deactivated account tells what became of it.
+    """
+    out = out or run_folder(spark, "erase_inactive_accounts")
+    store = load_store(spark, root, ["users", "address", "orders"])
+    report = erasable_accounts(store).checkpoint(eager=True)
+    gone = report.where("deleted").select("user_id")
+    _publish(without(store["users"], gone.select(F.col("user_id").alias("id"))), out, "shop_users")
+    _publish(store["address"].join(gone, "user_id", "left_anti").select(*store["address"].columns), out, "shop_address")
+    return report
 
 
 def abandoned_carts(store: Mapping[str, DataFrame], cutoff: datetime = CART_CUTOFF) -> DataFrame:

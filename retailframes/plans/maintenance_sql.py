@@ -1,5 +1,7 @@
 """SQL statements of what the maintenance and document-edit jobs return, for DuckDB over the stored tables."""
 
+from .report_sql import CTES
+
 ORDER_ITEM_SUBTOTALS_SQL = """
 SELECT DISTINCT *, CAST(quantity * unit_price AS DECIMAL(12,2)) AS subtotal FROM shop_order_item
 """
@@ -84,3 +86,12 @@ SELECT * FROM (
   UNION SELECT 'shop_order_item', id FROM shop_order_item WHERE order_id IN (SELECT id FROM targets))
 WHERE NOT EXISTS (SELECT 1 FROM refs WHERE order_id IN (SELECT id FROM targets))
 """
+
+ERASED_ACCOUNTS_SQL = CTES + """
+, owned AS (SELECT DISTINCT id, user_id FROM shop_address),
+hits AS (SELECT user_id, id FROM cur UNION SELECT a.user_id, o.id FROM cur o JOIN owned a ON o.address_id = a.id)
+SELECT user_id, addresses, blocking_orders, blocking_orders = 0 AS deleted FROM (
+  SELECT u.id AS user_id, (SELECT count(*) FROM owned a WHERE a.user_id = u.id) AS addresses,
+         (SELECT count(*) FROM hits h WHERE h.user_id = u.id) AS blocking_orders
+  FROM (SELECT DISTINCT id FROM users WHERE NOT active) u)
+"""

@@ -25,6 +25,7 @@ from ..operators.typing import FAILURE_SCHEMA, cast_failures, typed_rows
 from ..operators.writes import apply_defaults, assign_ids, with_generated
 from ..session import job_folder, run_concurrently, run_folder
 from .documents import publish_collections
+from ..sources.collections import path_exists
 from ..sources.export import LINES_SCHEMA, read_export_files, read_export_tables
 from ..store import load_store, read_table
 
@@ -183,15 +184,15 @@ def batch_findings(rows: DataFrame, batches: Mapping[str, DataFrame], store: Map
         findings.append(cast_failures(rows.where(F.col("table_name") == name), t).select(
             F.lit(t.stored).alias("table_name"), F.lit("type").alias("rule"), "column_name",
             F.lit(None).cast("bigint").alias("row_id"), *POSITION, F.lit(None).cast("string").alias("needs")))
-        located = batch.select(F.col("id").alias("row_id"), *POSITION)
-        rules = [v for v in [C.row_violations(batch, t)] if v is not None]
-        keyed = C.keyed_rows([(batch, t)])
+        # Every rule carries the rows' positions along, so repeated ids cost nothing extra.
+        rules = [v for v in [C.row_violations(batch, t, keep=POSITION)] if v is not None]
+        keyed = C.keyed_rows([(batch, t)], POSITION)
         if keyed is not None:
-            rules.append(C.duplicate_keys(keyed))
+            rules.append(C.duplicate_keys(keyed, POSITION))
             stored = C.keyed_rows([(store[name], t)]) if name in store else None
             if stored is not None:
                 rules.append(keyed.join(stored.drop("row_id"), ["table_name", "column_name", "_key"], "left_semi")
-                              .select("table_name", F.lit("unique").alias("rule"), "column_name", "row_id"))
+                              .select("table_name", F.lit("unique").alias("rule"), "column_name", "row_id", *POSITION))
         for fk in t.foreign_keys:
             refs = batch.where(F.col(fk.column).isNotNull()).select(
                 F.lit(t.stored).alias("table_name"), F.lit(fk.column).alias("column_name"),
@@ -211,12 +212,20 @@ def batch_findings(rows: DataFrame, batches: Mapping[str, DataFrame], store: Map
                             .select("table_name", F.lit("foreign_key").alias("rule"), "column_name", "row_id",
                                     *POSITION, F.lit(None).cast("string").alias("needs")))
         if rules:
-            findings.append(C.union_all(rules).join(located, "row_id", "left")
-                            .select("table_name", "rule", "column_name", "row_id", *POSITION,
-                                    F.lit(None).cast("string").alias("needs")))
+            findings.append(C.union_all(rules).withColumn("needs", F.lit(None).cast("string")))
     return C.union_all(findings)
 
 
+def with_loaded(spark: SparkSession, store: Mapping[str, DataFrame], out: str) -> dict[str, DataFrame]:
+    """``store`` together with the rows that earlier loads appended under ``out``."""
+    tables = dict(store)
+    for name, df in store.items():
+        path = os.path.join(out, "tables", S.table(name).stored)
+        if path_exists(spark, path):
+            tables[name] = df.unionByName(spark.read.schema(df.schema).parquet(path))
+    return tables
+
+
 def load_batches(spark: SparkSession, rows: DataFrame, store: Mapping[str, DataFrame], out: str,
                  now: datetime = LOAD_TIME, hashed: bool = False) -> DataFrame:
     """Load each table's exported rows as one batch, parents first; append only clean batches.
@@ -270,11 +279,11 @@ def load_batches(spark: SparkSession, rows: DataFrame, store: Mapping[str, DataF
         # was itself rejected.
         stored_name = F.concat(F.lit(S.STORED_PREFIX), F.col("table_name"))
         (rows.where(stored_name.isin(rejected)).withColumn("table_name", stored_name)
-             .write.mode("errorifexists").partitionBy("table_name").parquet(os.path.join(out, "quarantine", "rows")))
+             .write.mode("append").partitionBy("table_name").parquet(os.path.join(out, "quarantine", "rows")))
         refused_parents = [n for n in S.LOAD_ORDER if not accepted[n]]
         (findings.where(F.col("table_name").isin(rejected)
                         & (F.col("needs").isNull() | F.col("needs").isin(refused_parents)))
-                 .write.mode("errorifexists").partitionBy("table_name")
+                 .write.mode("append").partitionBy("table_name")
                  .parquet(os.path.join(out, "quarantine", "findings")))
     return spark.createDataFrame(results, "table_name string, offered bigint, accepted boolean, written bigint")
 
@@ -344,9 +353,13 @@ def insert_export_products_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_export_into_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Load the export under ``root`` into the store under ``root``, writing appends to ``out``."""
+    """Load the export under ``root`` into the store under ``root``, writing appends to ``out``.
+
+    Rows that earlier loads left in ``out`` belong to the store, so the same
+    batch is not accepted twice.  Without ``out``, the appends go to a fresh folder.
+    """
     out = out or run_folder(spark, "load_export_into_store")
     # Passwords are hashed before the rows are first kept anywhere.
     rows = hash_exported_passwords(read_export_tables(read_lines(spark, root))).checkpoint(eager=True)
-    return load_batches(spark, rows, load_store(spark, root), out, hashed=True)
+    return load_batches(spark, rows, with_loaded(spark, load_store(spark, root), out), out, hashed=True)
 

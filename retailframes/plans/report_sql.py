@@ -224,3 +224,24 @@ SELECT strftime(first_date, '%Y-%m') AS month, count(*) AS carts,
        count(*) FILTER (WHERE rtrim(lower(strip_accents(now_status))) = 'cancelled') AS cancelled
 FROM per_order WHERE rtrim(lower(strip_accents(first_status))) = 'cart' GROUP BY 1
 """
+
+CUSTOMER_RETENTION_BY_COHORT_SQL = CTES + """
+, active AS (SELECT DISTINCT user_id, year(order_date) * 12 + month(order_date) - 1 AS m FROM placed
+             WHERE user_id IS NOT NULL AND order_date IS NOT NULL),
+starts AS (SELECT user_id, min(m) AS c FROM active GROUP BY user_id),
+sizes AS (SELECT c, count(*) AS n FROM starts GROUP BY c)
+SELECT printf('%04d-%02d', s.c // 12, s.c % 12 + 1) AS cohort, CAST(a.m - s.c AS INTEGER) AS months_later,
+       count(*) AS customers, any_value(z.n) AS cohort_size
+FROM active a JOIN starts s ON a.user_id = s.user_id JOIN sizes z ON z.c = s.c GROUP BY s.c, a.m
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = CTES + """
+, held AS (SELECT DISTINCT i.order_id, i.product_id FROM shop_order_item i
+           JOIN placed o ON i.order_id = o.id JOIN shop_product p ON i.product_id = p.id),
+times AS (SELECT product_id, CAST(count(*) AS DOUBLE) AS n FROM held GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders,
+       count(*) * (SELECT CAST(count(DISTINCT order_id) AS DOUBLE) FROM held) / (any_value(x.n) * any_value(y.n)) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN times x ON x.product_id = a.product_id JOIN times y ON y.product_id = b.product_id
+GROUP BY a.product_id, b.product_id
+"""

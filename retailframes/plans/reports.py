@@ -210,15 +210,17 @@ def product_catalog_view(store: Store) -> DataFrame:
 def approx_distinct_buyers_by_city(store: Store, lg_k: int = 14) -> DataFrame:
     """Estimated distinct buying accounts per delivery city.
 
-    An HLL sketch per city (2^lg_k buckets, about 1.04 / sqrt(2^lg_k) relative
-    error) is built map-side and merged across partitions; small cities stay
-    in the sketch's exact list mode, so their counts are exact.
+    An HLL sketch per address (2^lg_k buckets, about 1.04 / sqrt(2^lg_k)
+    relative error) is built map-side, so a busy address meets the address table
+    as one row; sketches are then merged per city.  Small cities stay in the
+    sketch's exact list mode, so their counts are exact.
     """
-    o = placed_orders(store, ["user_id", "address_id"])
+    o = (placed_orders(store, ["user_id", "address_id"]).groupBy("address_id")
+         .agg(F.hll_sketch_agg("user_id", lg_k).alias("_s")))
     a = store["address"].select(F.col("id").alias("address_id"), "city")
     return (o.join(a, "address_id", "inner")
              .groupBy(fold("city").alias("_k"))
-             .agg(F.min("city").alias("city"), F.hll_sketch_agg("user_id", lg_k).alias("_s"))
+             .agg(F.min("city").alias("city"), F.hll_union_agg("_s").alias("_s"))
              .select("city", F.hll_sketch_estimate("_s").alias("buyers")))
 
 
@@ -332,12 +334,14 @@ def top_products_by_units(store: Store, k: int = 10) -> DataFrame:
 
 def revenue_by_destination_city(store: Store) -> DataFrame:
     """Placed orders and their value per delivery city."""
-    o = placed_orders(store, ["address_id", "total"])
+    # One row per address meets the address table, however many orders go there.
+    o = (placed_orders(store, ["address_id", "total"]).groupBy("address_id")
+         .agg(F.count(F.lit(1)).alias("_n"), F.sum("total").alias("_v")))
     a = store["address"].select(F.col("id").alias("address_id"), "city")
     return (o.join(a, "address_id", "inner")
              .groupBy(fold("city").alias("_k"))
-             .agg(F.min("city").alias("city"), F.count(F.lit(1)).alias("orders"),
-                  F.sum("total").cast(REVENUE).alias("revenue"))
+             .agg(F.min("city").alias("city"), F.sum("_n").alias("orders"),
+                  F.sum("_v").cast(REVENUE).alias("revenue"))
              .drop("_k"))
 
 
@@ -475,3 +479,47 @@ def cart_conversion_by_month(store: Store) -> DataFrame:
 
 
 cart_conversion_by_month_job = _job(cart_conversion_by_month, ["orders"])
+
+
+def customer_retention_by_cohort(store: Store) -> DataFrame:
+    """How many customers of each monthly cohort order again in each later month.
+
+    A customer's cohort is the month of their first placed order.  One row per
+    cohort and month with orders: cohort, months_later, customers, cohort_size.
+    """
+    month = F.year("order_date") * 12 + F.month("order_date") - 1
+    # One row per customer, holding at most one entry per calendar month.
+    customers = (placed_orders(store, ["user_id", "order_date"]).where(F.col("user_id").isNotNull())
+                 .groupBy("user_id").agg(F.min(month).alias("_first"), F.collect_set(month).alias("_months")))
+    active = (customers.select("_first", F.explode("_months").alias("_month"))
+              .groupBy("_first", "_month").agg(F.count(F.lit(1)).alias("customers")))
+    size = F.max(F.when(F.col("_month") == F.col("_first"), F.col("customers"))).over(Window.partitionBy("_first"))
+    return active.select(
+        F.format_string("%04d-%02d", F.floor(F.col("_first") / 12), F.col("_first") % 12 + 1).alias("cohort"),
+        (F.col("_month") - F.col("_first")).cast("int").alias("months_later"), "customers", size.alias("cohort_size"))
+
+
+def products_bought_together(store: Store) -> DataFrame:
+    """Pairs of products that placed orders contain together, with their lift.
+
+    One row per pair: product_a (the smaller id), product_b, orders holding
+    both, and lift, which is over 1 where the pair is more frequent than chance.
+    """
+    placed = placed_orders(store, ["id"]).select(F.col("id").alias("order_id"))
+    known = store["product"].select(F.col("id").alias("product_id"))
+    held = (store["order_item"].select("order_id", "product_id").distinct()
+            .join(placed, "order_id", "left_semi").join(known, "product_id", "left_semi")
+            .checkpoint(eager=True))
+    total = held.agg(F.count_distinct("order_id")).first()[0]
+    times = held.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("_n"))
+    a, b = (held.select("order_id", F.col("product_id").alias(name)) for name in ("product_a", "product_b"))
+    pairs = (a.join(b, "order_id").where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")))
+    return (pairs.join(times.select(F.col("product_id").alias("product_a"), F.col("_n").alias("_a")), "product_a")
+            .join(times.select(F.col("product_id").alias("product_b"), F.col("_n").alias("_b")), "product_b")
+            .select("product_a", "product_b", "orders",
+                    (F.col("orders") * F.lit(float(total)) / (F.col("_a") * F.col("_b"))).alias("lift")))
+
+
+customer_retention_by_cohort_job = _job(customer_retention_by_cohort, ["orders"])
+products_bought_together_job = _job(products_bought_together, ["orders", "order_item", "product"])

@@ -87,3 +87,10 @@ def test_stringify_round_trips(spark):
     back = text.select(*[strict_cast(F.col(c.name), c.dtype).alias(c.name) for c in t.columns])
     want = typed.withColumn("created_at", F.date_trunc("second", "created_at").cast("timestamp_ntz"))
     assert rows_of(back) == rows_of(want)
+
+
+def test_single_order_document_equals_the_collection(spark):
+    store = D.load_store(spark, data("sf0.01"), D.ORDER_TABLES)
+    wanted = D.order_documents(store).where("id = 1").collect()
+    assert wanted and D.order_document_by_id(store, 1).collect() == wanted
+    assert D.order_document_by_id(store, -1).collect() == []

@@ -38,6 +38,8 @@ CASES = {
     "default_address_conflicts": (R.default_address_conflicts_job, Q.DEFAULT_ADDRESS_CONFLICTS_SQL),
     "migration_orphans": (R.migration_orphans_job, Q.MIGRATION_ORPHANS_SQL),
     "cart_conversion_by_month": (R.cart_conversion_by_month_job, Q.CART_CONVERSION_BY_MONTH_SQL),
+    "customer_retention_by_cohort": (R.customer_retention_by_cohort_job, Q.CUSTOMER_RETENTION_BY_COHORT_SQL),
+    "products_bought_together": (R.products_bought_together_job, Q.PRODUCTS_BOUGHT_TOGETHER_SQL),
 }
 
 

@@ -5,11 +5,12 @@ import hashlib
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from retailframes import schema as S
-from retailframes.operators.writes import (apply_defaults, assign_ids, delete_blockers, delete_cascade,
-                                           update_rows)
+from retailframes.operators.writes import (DeleteBlocked, apply_defaults, assign_ids, delete_blockers, delete_cascade,
+                                           delete_rows, update_rows)
 from retailframes.plans import maintenance as MT
 from retailframes.plans import migration as M
 from retailframes.sources.export import read_export_tables
@@ -132,3 +133,25 @@ def test_load_accepts_clean_batches_and_follows_parents(spark):
     findings = spark.read.parquet(os.path.join(out, "quarantine", "findings"))
     assert {(r.table_name, r.column_name) for r in findings.collect()} == {
         ("shop_orders", "address_id"), ("shop_order_item", "order_id")}
+
+    # The accepted rows now belong to the store, so the same batch is refused.
+    again = {r.table_name: r.accepted for r in M.load_batches(spark, rows, M.with_loaded(spark, store, out), out).collect()}
+    assert not again["shop_users"] and not again["shop_address"]
+    assert spark.read.parquet(os.path.join(out, "tables", "shop_users")).count() == 1
+
+
+def test_delete_stops_on_blockers(spark):
+    store = _tiny_store(spark)
+    with pytest.raises(DeleteBlocked) as blocked:
+        delete_rows(store, "category", F.col("name") == "Moda")
+    assert [r.row_id for r in blocked.value.blockers.collect()] == [102]
+    left = delete_rows({**store, "product": store["product"].limit(0)}, "category", F.col("name") == "Moda")
+    assert sorted(r.id for r in left["category"].collect()) == [1, 2]
+    assert sorted(r.id for r in left["subcategory"].collect()) == [10, 11, 13]
+
+
+def test_update_recomputes_subtotal(spark):
+    lines = spark.createDataFrame([(1, 2, 5.0, 10.0), (2, 3, 1.0, 3.0)], "id long, quantity int, unit_price double, subtotal double")
+    lines = lines.withColumns({c: F.col(c).cast("decimal(10,2)") for c in ("unit_price", "subtotal")})
+    out = update_rows(lines, S.table("order_item"), F.col("id") == 1, {"quantity": 4}, NOW)
+    assert {r.id: float(r.subtotal) for r in out.collect()} == {1: 20.0, 2: 3.0}
