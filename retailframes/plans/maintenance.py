@@ -26,6 +26,7 @@ from ..store import current, current_orders, latest_versions, load_store, read_t
 
 CLAMP_TIME = datetime(2027, 1, 1)
 CART_CUTOFF = datetime(2026, 1, 1)
+CART_MONEY = "decimal(12,2)"
 
 
 def _publish(df: DataFrame, root: str, name: str) -> DataFrame:
@@ -172,6 +173,64 @@ def delete_abandoned_carts(spark: SparkSession, root: str, cutoff: datetime = CA
                                            F.col("id").alias("row_id"))))
 
 
+def repriced_lines(store: Mapping[str, DataFrame], carts: DataFrame) -> DataFrame:
+    """The distinct lines of ``carts`` with ``new_price``, their product's price today; unknown products keep theirs."""
+    today = store["product"].select(F.col("id").alias("product_id"), F.col("price").alias("_today"))
+    return (current(store, "order_item").join(carts.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+            .join(today, "product_id", "left")
+            .withColumn("new_price", F.coalesce("_today", "unit_price")).drop("_today"))
+
+
+def repriced_carts(carts: DataFrame, lines: DataFrame, now: datetime) -> DataFrame:
+    """``carts`` with their totals over the new prices, an ``outcome`` and the ``rules`` that a rejected cart breaks.
+
+    A cart is rejected whole, and keeps its values, if a line has no price or a
+    quantity under 1, or if an amount is too large for its column.
+    """
+    amount = F.col("quantity").cast("decimal(10,0)") * F.col("new_price")
+    fault = (F.when(F.coalesce(F.col("quantity") < 1, F.lit(True)), "quantity").when(F.col("new_price").isNull(), "unit_price")
+             .when(amount.try_cast(CART_MONEY).isNull(), "subtotal"))
+    per_cart = lines.groupBy(F.col("order_id").alias("id")).agg(
+        F.sum(amount).alias("_sum"), F.array_sort(F.collect_set(fault)).alias("_faults"),
+        F.bool_or(~F.col("new_price").eqNullSafe(F.col("unit_price"))).alias("_priced"))
+    new_total = F.coalesce("_sum", F.lit(0).cast("decimal(31,2)")).try_cast(CART_MONEY)
+    nothing = F.array().cast("array<string>")
+    found = (carts.join(per_cart, "id", "left").withColumn("_new", new_total)
+             .withColumn("rules", F.concat(F.coalesce("_faults", nothing),
+                                           F.when(F.col("_new").isNull(), F.array(F.lit("total"))).otherwise(nothing))))
+    rejected = F.size("rules") > 0
+    moved = ~rejected & ~F.col("_new").eqNullSafe(F.col("total"))
+    return (found.withColumn("moved", moved)
+            .withColumn("outcome", F.when(rejected, "rejected").when(F.col("moved") | F.coalesce("_priced", F.lit(False)), "updated")
+                        .otherwise("unchanged"))
+            .withColumns({"total": F.when(F.col("moved"), F.col("_new")).otherwise(F.col("total")),
+                          "updated_at": F.when(F.col("moved"), F.lit(now).cast("timestamp_ntz")).otherwise(F.col("updated_at"))})
+            .select(*carts.columns, "outcome", "moved", "rules"))
+
+
+def reprice_open_carts(spark: SparkSession, root: str, now: datetime = CLAMP_TIME, out: str | None = None) -> DataFrame:
+    """Give open carts today's prices and report what became of each.
+
+    The orders feed gets a newer version of every cart whose total changed, the
+    order lines are stored with their new prices and subtotals, and
+    ``rejected_carts`` lists the carts left alone with the rules they break.
+    """
+    out = out or run_folder(spark, "reprice_open_carts")
+    store = load_store(spark, root, ["orders", "order_item", "product"])
+    carts = current_orders(store).where(folded_eq("status", "CART"))
+    lines = repriced_lines(store, carts).checkpoint(eager=True)
+    done = repriced_carts(carts, lines, now).checkpoint(eager=True)
+    orders = store["orders"]
+    _publish(orders.unionByName(done.where("moved").select(*orders.columns)), out, "shop_orders")
+    updated = done.where(F.col("outcome") == "updated").select(F.col("id").alias("order_id"))
+    prices = lines.join(updated, "order_id", "left_semi").select("id", "new_price")
+    items = (current(store, "order_item").join(prices, "id", "left")
+             .withColumn("unit_price", F.coalesce("new_price", "unit_price")).drop("new_price"))
+    _publish(items.withColumn("subtotal", subtotal("quantity", "unit_price")), out, "shop_order_item")
+    _publish(done.select(F.col("id").alias("order_id"), F.explode("rules").alias("rule")), out, "rejected_carts")
+    return done.select(F.col("id").alias("order_id"), "outcome", "total", "updated_at")
+
+
 def category_delete_blockers(store: Mapping[str, DataFrame], name: str = "Hogar") -> DataFrame:
     """Rows that forbid deleting every category named ``name`` (store collation)."""
     return delete_blockers(store, "category", folded_eq("name", name))

@@ -95,3 +95,19 @@ SELECT user_id, addresses, blocking_orders, blocking_orders = 0 AS deleted FROM
          (SELECT count(*) FROM hits h WHERE h.user_id = u.id) AS blocking_orders
   FROM (SELECT DISTINCT id FROM users WHERE NOT active) u)
 """
+
+REPRICED_CARTS_SQL = CTES + """
+, carts AS (SELECT * FROM cur WHERE rtrim(lower(strip_accents(status))) = 'cart'),
+lines AS (SELECT i.order_id, i.quantity, i.unit_price, CASE WHEN p.id IS NULL THEN i.unit_price ELSE p.price END AS price
+          FROM items i JOIN carts c ON i.order_id = c.id LEFT JOIN shop_product p ON i.product_id = p.id),
+sums AS (SELECT order_id, sum(quantity * price) AS total, bool_or(price IS DISTINCT FROM unit_price) AS priced,
+                bool_or(quantity < 1 OR price IS NULL OR abs(quantity * price) >= 10000000000) AS bad
+         FROM lines GROUP BY order_id),
+found AS (SELECT c.id, c.total AS old, c.updated_at, coalesce(s.total, 0) AS new, coalesce(s.priced, false) AS priced,
+                 coalesce(s.bad, false) OR abs(coalesce(s.total, 0)) >= 10000000000 AS bad
+          FROM carts c LEFT JOIN sums s ON s.order_id = c.id)
+SELECT id AS order_id, CASE WHEN bad THEN 'rejected' WHEN priced OR new <> old THEN 'updated' ELSE 'unchanged' END AS outcome,
+       CASE WHEN bad THEN old ELSE TRY_CAST(new AS DECIMAL(12,2)) END AS total,
+       CASE WHEN NOT bad AND new <> old THEN TIMESTAMP '2027-01-01' ELSE updated_at END AS updated_at
+FROM found
+"""
