@@ -15,6 +15,7 @@ from retailframes.llm.tables import read_table, stored
 
 SHINGLE = 5
 BANDS, ROWS = 25, 5  # at similarity 0.8, a pair shares no band once in 20,000 pairs
+FEW = 6  # texts of a bucket that are all compared with each other
 WORD = re.compile(r"\w+")
 CACHED_WORDS = 500_000
 # Ids of 16 bytes each that are sent to every executor at most; more are joined by a shuffle.
@@ -150,6 +151,21 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def meetings(left: DataFrame) -> DataFrame:
+    """The buckets of ``left`` that still hold several classes, each member with the ``partners`` it meets.
+
+    In a bucket of few texts every two of them meet, so no member there meets more
+    than ``FEW`` others.  In a larger one all members meet the hub, the greatest of them.
+    """
+    own = F.struct("member", "label")
+    buckets = (left.groupBy("band")
+               .agg(F.max(own).alias("hub"), F.collect_list(F.when(F.col("size") <= FEW, own)).alias("peers"),
+                    F.min("label").alias("low"), F.max("label").alias("high"))
+               .where("low != high").select("band", "hub", "peers"))
+    partners = F.when(F.col("size") <= FEW, F.col("peers")).otherwise(F.array("hub"))
+    return left.join(buckets, "band").select("band", "size", "member", "label", partners.alias("partners"))
+
+
 def near_copy_classes(df: DataFrame, text: str = "text", id_col: str = "doc_id", threshold: float = 0.8) -> DataFrame:
     """(id, node, class_id) for every row: near copies share the smallest id of their class.
 
@@ -157,11 +173,11 @@ def near_copy_classes(df: DataFrame, text: str = "text", id_col: str = "doc_id",
     ``threshold`` similar; a class joins all that such links connect.  ``node``
     names a row's exact text.  Null and empty texts are copies of each other.
 
-    Equal texts are one node from the start.  Nodes that share a band are not
-    compared pair by pair: each is compared with the hub of the band's bucket,
-    the member that meets most others over all its bands.  Edited copies of one
-    text resemble their common origin more than each other, so the hub links
-    what can be linked.  Buckets that still hold several classes go on with
+    Equal texts are one node from the start.  The few nodes of a small bucket are
+    all compared with each other.  In a larger bucket each is compared with the
+    hub, the member that meets most others over all its bands.  Edited copies of
+    one text resemble their common origin more than each other, so the hub links
+    what can be linked.  Large buckets that still hold several classes go on with
     their next hub, until a round finds no new link.
     """
     rows = stored(df.select(F.col(id_col).alias("id"), content_id(F.col(text)).alias("node"),
@@ -172,7 +188,7 @@ def near_copy_classes(df: DataFrame, text: str = "text", id_col: str = "doc_id",
     members = stored(bands.join(shared, "band"), "copy-members")
     reach = members.groupBy("node").agg(F.sum("size").alias("reach"))
     member = F.struct("reach", "node").alias("member")
-    left = stored(members.select("band", "node").join(reach, "node").select("band", member, F.col("node").alias("label")),
+    left = stored(members.join(reach, "node").select("band", "size", member, F.col("node").alias("label")),
                   "copy-members")
 
     reach = stored(reach.select("node"), "copy-nodes")
@@ -187,12 +203,12 @@ def near_copy_classes(df: DataFrame, text: str = "text", id_col: str = "doc_id",
 
     labels = reach.select("node", F.col("node").alias("label"))
     while True:
-        # Buckets whose members all have one class are done; in the others, the hub leaves and meets the rest.
-        hubs = (left.groupBy("band").agg(F.max(F.struct("member", "label")).alias("hub"), F.min("label").alias("low"),
-                                         F.max("label").alias("high")).where("low != high").select("band", "hub"))
-        left = stored(left.join(hubs, "band").where(F.col("member") < F.col("hub.member")), "copy-members")
-        pairs = (left.where(F.col("label") != F.col("hub.label"))
-                 .select(F.col("member.node").alias("a"), F.col("hub.member.node").alias("b")).distinct())
+        # Buckets whose members all have one class are done, and so are small ones after their round.
+        met = stored(meetings(left), "copy-members")
+        pairs = (met.select("member", "label", F.explode("partners").alias("other"))
+                 .where((F.col("member") < F.col("other.member")) & (F.col("label") != F.col("other.label")))
+                 .select(F.col("member.node").alias("a"), F.col("other.member.node").alias("b")).distinct())
+        left = met.where((F.col("size") > FEW) & (F.col("member") < F.col("partners")[0]["member"]))
         found = stored(verified(pairs, shingles, threshold), "copy-links")
         if found.isEmpty():
             break
@@ -202,7 +218,7 @@ def near_copy_classes(df: DataFrame, text: str = "text", id_col: str = "doc_id",
                  .select(F.col("a_label").alias("a"), F.col("b_label").alias("b")).distinct())
         merged = components(links).select(F.col("node").alias("label"), F.col("label").alias("merged"))
         labels = stored(relabelled(labels, merged), "copy-labels")
-        left = relabelled(left.select("band", "member", "label"), merged)
+        left = relabelled(left.select("band", "size", "member", "label"), merged)
 
     ids = stored(rows.groupBy("node").agg(F.min("id").alias("id")).join(labels, "node", "left")
                  .select("node", "id", F.coalesce("label", "node").alias("label")), "copy-classes")
