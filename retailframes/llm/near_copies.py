@@ -16,6 +16,7 @@ from retailframes.llm.tables import read_table, stored
 SHINGLE = 5
 BANDS, ROWS = 25, 5  # at similarity 0.8, a pair shares no band once in 20,000 pairs
 FEW = 6  # texts of a bucket that are all compared with each other
+HUBS = 3  # texts of a larger bucket that meet all others in one round
 WORD = re.compile(r"\w+")
 CACHED_WORDS = 500_000
 # Ids of 16 bytes each that are sent to every executor at most; more are joined by a shuffle.
@@ -155,14 +156,16 @@ def meetings(left: DataFrame) -> DataFrame:
     """The buckets of ``left`` that still hold several classes, each member with the ``partners`` it meets.
 
     In a bucket of few texts every two of them meet, so no member there meets more
-    than ``FEW`` others.  In a larger one all members meet the hub, the greatest of them.
+    than ``FEW`` others.  In a larger one all members meet its hubs, which are the
+    greatest members of ``HUBS`` random parts of the bucket.
     """
-    own = F.struct("member", "label")
+    own, part = F.struct("member", "label"), F.pmod(F.xxhash64("member.node"), F.lit(HUBS))
+    hubs = F.array_compact(F.array(*[F.max(F.when(part == i, own)) for i in range(HUBS)]))
     buckets = (left.groupBy("band")
-               .agg(F.max(own).alias("hub"), F.collect_list(F.when(F.col("size") <= FEW, own)).alias("peers"),
+               .agg(hubs.alias("hubs"), F.collect_list(F.when(F.col("size") <= FEW, own)).alias("peers"),
                     F.min("label").alias("low"), F.max("label").alias("high"))
-               .where("low != high").select("band", "hub", "peers"))
-    partners = F.when(F.col("size") <= FEW, F.col("peers")).otherwise(F.array("hub"))
+               .where("low != high").select("band", "hubs", "peers"))
+    partners = F.when(F.col("size") <= FEW, F.col("peers")).otherwise(F.col("hubs"))
     return left.join(buckets, "band").select("band", "size", "member", "label", partners.alias("partners"))
 
 
@@ -174,11 +177,11 @@ def near_copy_classes(df: DataFrame, text: str = "text", id_col: str = "doc_id",
     names a row's exact text.  Null and empty texts are copies of each other.
 
     Equal texts are one node from the start.  The few nodes of a small bucket are
-    all compared with each other.  In a larger bucket each is compared with the
-    hub, the member that meets most others over all its bands.  Edited copies of
-    one text resemble their common origin more than each other, so the hub links
+    all compared with each other.  In a larger bucket each is compared with a few
+    hubs, members that meet most others over all their bands.  Edited copies of
+    one text resemble their common origin more than each other, so the hubs link
     what can be linked.  Large buckets that still hold several classes go on with
-    their next hub, until a round finds no new link.
+    their next hubs, until a round finds no new link.
     """
     rows = stored(df.select(F.col(id_col).alias("id"), content_id(F.col(text)).alias("node"),
                             per_text(band_hashes, "array<bigint>", text).alias("bands")), "copy-bands")
@@ -205,10 +208,11 @@ def near_copy_classes(df: DataFrame, text: str = "text", id_col: str = "doc_id",
     while True:
         # Buckets whose members all have one class are done, and so are small ones after their round.
         met = stored(meetings(left), "copy-members")
-        pairs = (met.select("member", "label", F.explode("partners").alias("other"))
-                 .where((F.col("member") < F.col("other.member")) & (F.col("label") != F.col("other.label")))
-                 .select(F.col("member.node").alias("a"), F.col("other.member.node").alias("b")).distinct())
-        left = met.where((F.col("size") > FEW) & (F.col("member") < F.col("partners")[0]["member"]))
+        others = F.filter("partners", lambda p: p["label"] != F.col("label"))
+        pairs = (met.select("member", F.explode(others).alias("other"))
+                 .select(F.least("member.node", "other.member.node").alias("a"),
+                         F.greatest("member.node", "other.member.node").alias("b")).distinct())
+        left = met.where((F.col("size") > FEW) & ~F.exists("partners", lambda p: p["member"] == F.col("member")))
         found = stored(verified(pairs, shingles, threshold), "copy-links")
         if found.isEmpty():
             break
@@ -218,7 +222,7 @@ def near_copy_classes(df: DataFrame, text: str = "text", id_col: str = "doc_id",
                  .select(F.col("a_label").alias("a"), F.col("b_label").alias("b")).distinct())
         merged = components(links).select(F.col("node").alias("label"), F.col("label").alias("merged"))
         labels = stored(relabelled(labels, merged), "copy-labels")
-        left = relabelled(left.select("band", "size", "member", "label"), merged)
+        left = stored(relabelled(left.select("band", "size", "member", "label"), merged), "copy-members")
 
     ids = stored(rows.groupBy("node").agg(F.min("id").alias("id")).join(labels, "node", "left")
                  .select("node", "id", F.coalesce("label", "node").alias("label")), "copy-classes")
