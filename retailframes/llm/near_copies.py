@@ -17,6 +17,8 @@ SHINGLE = 5
 BANDS, ROWS = 25, 5  # at similarity 0.8, a pair shares no band once in 20,000 pairs
 FEW = 6  # texts of a bucket that are all compared with each other
 HUBS = 3  # texts of a larger bucket that meet all others in one round
+BLOCK, BLOCK_BYTES = 1024, 8 << 20  # texts and bytes of shingles in one side of a block comparison, about
+COLUMNS = 4096
 WORD = re.compile(r"\w+")
 CACHED_WORDS = 500_000
 # Ids of 16 bytes each that are sent to every executor at most; more are joined by a shuffle.
@@ -169,6 +171,66 @@ def meetings(left: DataFrame) -> DataFrame:
     return left.join(buckets, "band").select("band", "size", "member", "label", partners.alias("partners"))
 
 
+def alike(left: list[bytes], right: list[bytes], threshold: float) -> np.ndarray:
+    """Which texts of ``left`` (rows) and ``right`` (columns) are similar enough, given their counted shingles."""
+    sets = [np.frombuffer(x, dtype=np.uint64) for x in left + right]
+    sizes = np.array([len(x) for x in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = times[column] > 1  # the others are in no intersection
+    row, column = np.repeat(np.arange(len(sets)), sizes)[common], (np.cumsum(times > 1) - 1)[column[common]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(left), len(right)))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        here = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        holds = np.zeros((len(sets), COLUMNS), dtype=np.float32)
+        holds[row[here], column[here] - start] = 1
+        shared += holds[:len(left)] @ holds[len(left):].T
+    return shared / (sizes[:len(left), None] + sizes[None, len(left):] - shared) >= threshold
+
+
+def links_between_classes(left: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) that join all classes of ``left`` (band, node, label) that near copies in one bucket connect.
+
+    Every two members of a bucket with different labels are compared.  Members
+    are dealt into blocks of bounded size, and every two blocks of a bucket are
+    one task.  A large class has blocks of its own, which never meet each other.
+    """
+    open_ = left.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    sizes = shingles.select("node", F.greatest(F.lit(1 / BLOCK), F.length("shingles") / BLOCK_BYTES).alias("weight"))
+    members = stored(left.join(open_.select("band"), "band").join(sizes, "node"), "copy-members")
+    classes = members.groupBy("band", "label").agg(F.sum("weight").alias("weight"))
+    own = F.when(F.col("weight") >= 0.5, F.col("label")).alias("own")
+    classes = classes.select("band", "label", "weight", own)
+    parts = classes.groupBy("band", "own").agg(F.ceil(F.sum("weight")).alias("parts"))
+    dealt = stored(members.drop("weight").join(classes.drop("weight"), ["band", "label"])
+                   .join(parts.withColumnsRenamed({"band": "_band", "own": "_own"}),
+                         (F.col("band") == F.col("_band")) & F.col("own").eqNullSafe(F.col("_own")))
+                   .select("band", "node", "label", F.struct(F.coalesce("own", F.lit(b"")).alias("own"), F.pmod(
+                       F.xxhash64("node"), F.col("parts")).alias("part")).alias("block")), "copy-blocks")
+    blocks = dealt.select("band", "block").distinct()
+    meeting = (blocks.withColumnRenamed("block", "one").join(blocks.withColumnRenamed("block", "two"), "band")
+               .where((F.col("one") < F.col("two")) & (F.col("one.own") != F.col("two.own"))
+                      | (F.col("one") <= F.col("two")) & (F.col("one.own") == F.lit(b"")) & (F.col("two.own") == F.lit(b""))))
+    sides = F.explode(F.array_distinct(F.array("one", "two"))).alias("block")
+    tasks = (dealt.join(meeting.select("band", "one", "two", sides), ["band", "block"])
+             .select("band", "one", "two", (F.col("block") == F.col("one")).alias("first"), "node", "label")
+             .join(shingles, "node"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        one = rows[rows["first"]]
+        two = one if len(one) == len(rows) else rows[~rows["first"]]
+        numbers, _ = pd.factorize(pd.concat([one["label"], two["label"]]))
+        found = alike(list(one["shingles"]), list(two["shingles"]), threshold)
+        a, b = np.nonzero(found & (numbers[:len(one), None] != numbers[None, len(one):]))
+        # One link between two classes is enough.
+        pairs = np.sort(np.stack([numbers[a], numbers[len(one) + b]], axis=1), axis=1)
+        _, chosen = np.unique(pairs, axis=0, return_index=True)
+        return pd.DataFrame({"a": one["node"].to_numpy()[a[chosen]], "b": two["node"].to_numpy()[b[chosen]]})
+
+    return tasks.groupBy("band", "one", "two").applyInPandas(compare, "a binary, b binary").distinct()
+
+
 def near_copy_classes(df: DataFrame, text: str = "text", id_col: str = "doc_id", threshold: float = 0.8) -> DataFrame:
     """(id, node, class_id) for every row: near copies share the smallest id of their class.
 
@@ -180,8 +242,9 @@ def near_copy_classes(df: DataFrame, text: str = "text", id_col: str = "doc_id",
     all compared with each other.  In a larger bucket each is compared with a few
     hubs, members that meet most others over all their bands.  Edited copies of
     one text resemble their common origin more than each other, so the hubs link
-    what can be linked.  Large buckets that still hold several classes go on with
-    their next hubs, until a round finds no new link.
+    most of what can be linked.  Large buckets that still hold several classes go
+    on with their next hubs, until a round finds no new link.  Then all members of
+    different classes that are left in one bucket are compared.
     """
     rows = stored(df.select(F.col(id_col).alias("id"), content_id(F.col(text)).alias("node"),
                             per_text(band_hashes, "array<bigint>", text).alias("bands")), "copy-bands")
@@ -204,6 +267,13 @@ def near_copy_classes(df: DataFrame, text: str = "text", id_col: str = "doc_id",
     def relabelled(df: DataFrame, merged: DataFrame) -> DataFrame:
         return df.join(merged, "label", "left").withColumn("label", F.coalesce("merged", "label")).drop("merged")
 
+    def merged_classes(labels: DataFrame, found: DataFrame) -> DataFrame:
+        """(label, merged) for the classes that the links ``found`` touch; only their labels are followed."""
+        of = lambda side: labels.select(F.col("node").alias(side), F.col("label").alias(f"{side}_label"))
+        links = (found.join(of("a"), "a").join(of("b"), "b")
+                 .select(F.col("a_label").alias("a"), F.col("b_label").alias("b")).distinct())
+        return components(links).select(F.col("node").alias("label"), F.col("label").alias("merged"))
+
     labels = reach.select("node", F.col("node").alias("label"))
     while True:
         # Buckets whose members all have one class are done, and so are small ones after their round.
@@ -216,14 +286,15 @@ def near_copy_classes(df: DataFrame, text: str = "text", id_col: str = "doc_id",
         found = stored(verified(pairs, shingles, threshold), "copy-links")
         if found.isEmpty():
             break
-        # New links join classes, so only the labels of the classes that they touch are followed.
-        of = lambda side: labels.select(F.col("node").alias(side), F.col("label").alias(f"{side}_label"))
-        links = (found.join(of("a"), "a").join(of("b"), "b")
-                 .select(F.col("a_label").alias("a"), F.col("b_label").alias("b")).distinct())
-        merged = components(links).select(F.col("node").alias("label"), F.col("label").alias("merged"))
+        merged = merged_classes(labels, found)
         labels = stored(relabelled(labels, merged), "copy-labels")
         left = stored(relabelled(left.select("band", "size", "member", "label"), merged), "copy-members")
 
+    if not left.isEmpty():
+        found = stored(links_between_classes(left.select("band", "member.node", "label"), shingles, threshold), "copy-links")
+        if not found.isEmpty():
+            labels = stored(relabelled(labels, merged_classes(labels, found)), "copy-labels")
+
     ids = stored(rows.groupBy("node").agg(F.min("id").alias("id")).join(labels, "node", "left")
                  .select("node", "id", F.coalesce("label", "node").alias("label")), "copy-classes")
     classes = ids.join(ids.groupBy("label").agg(F.min("id").alias("class_id")), "label").select("node", "class_id")
