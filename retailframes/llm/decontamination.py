@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailframes.llm.tables import KEY, read_table, row_key, stored
 
 SHINGLE = 5
-BITS, BLOCKS = 64, 4
-BLOCK = BITS // BLOCKS
 # Shingle hashes of 8 bytes each that are sent to every executor at most; more are joined by a shuffle.
 BROADCAST_HASHES = 2_000_000
 
@@ -27,39 +23,23 @@ def shingles(found: Column) -> Column:
     return F.arrays_zip(*(F.slice(found, i + 1, count).alias(f"w{i}") for i in range(SHINGLE)))
 
 
-def with_simhash(df: DataFrame, found: str) -> DataFrame:
-    """``df`` with a 64-bit ``fingerprint`` of the array ``found``.
-
-    Each bit is the sign of a vote of all words, repeated words voting as often.
-    """
-    votes = lambda bit: F.aggregate("hashes", F.lit(0), lambda sum_, h: sum_ + F.getbit(h, bit).cast("int") * 2 - 1)
-    fingerprint = F.aggregate(F.sequence(F.lit(0), F.lit(BITS - 1)), F.lit(0).cast("long"), lambda bits, bit: bits.bitwiseOR(
-        F.when(votes(bit) > 0, F.call_function("shiftleft", F.lit(1).cast("long"), bit)).otherwise(F.lit(0).cast("long"))))
-    return (df.withColumn("hashes", F.transform(found, lambda w: F.xxhash64(w)))
-            .withColumn("fingerprint", fingerprint).drop("hashes"))
-
-
-def blocks(fingerprint: Column) -> Column:
-    """The fingerprint's four 16-bit blocks with their numbers."""
-    return F.array(*(F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(fingerprint, i * BLOCK)
-                              .bitwiseAND(F.lit((1 << BLOCK) - 1)).alias("value")) for i in range(BLOCKS)))
-
-
-def within(fingerprints: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """All pairs (content, item) whose fingerprints differ in at most ``radius`` bits.
+def may_match(contents: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (content, item) that can be at least ``threshold`` similar.
 
-    Two such fingerprints differ in at most ``radius / 4`` bits in one of their
-    four blocks.  The index side lists every block value that near, so an
-    equality join finds all pairs.
+    Such a content lacks at most ``1 - threshold`` of an item's shingles, so it
+    holds one of any larger choice of them.  The rarest are chosen, as common
+    phrases would pair nearly everything.
     """
-    near = [sum(1 << b for b in flipped) for r in range(radius // BLOCKS + 1) for flipped in combinations(range(BLOCK), r)]
-    listed = (index.select("item", F.col("fingerprint").alias("other"), F.explode(blocks(F.col("fingerprint"))).alias("b"))
-              .select("item", "other", "b.block", F.explode(F.lit(near)).alias("flip"), "b.value")
-              .select("item", "other", "block", F.col("value").bitwiseXOR(F.col("flip").cast("long")).alias("value")))
-    asked = (fingerprints.select("content", "fingerprint", F.explode(blocks(F.col("fingerprint"))).alias("b"))
-             .select("content", "fingerprint", "b.*"))
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other")))
-    return asked.join(listed, ["block", "value"]).where(distance <= radius).select("content", "item").distinct()
+    hashes = lambda found: F.transform(shingles(F.col(found)), lambda s: F.xxhash64(s))
+    held = items.select("item", F.xxhash64("words").alias("text"), F.size(shingles(F.col("words"))).alias("n"),
+                        F.explode(F.array_distinct(hashes("words"))).alias("hash"))
+    times = held.groupBy("hash").agg(F.count("*").alias("times"))
+    rarest = F.slice(F.array_sort(F.collect_list(F.struct("times", "hash"))), F.lit(1),
+                     (F.ceil(F.first("n") * (1 - threshold)) + 1).cast("int"))
+    chosen = stored(held.join(times, "hash").groupBy("item", "text").agg(rarest.alias("rarest"))
+                    .select("item", F.explode("rarest.hash").alias("hash")), "benchmark-rarest")
+    return (contents.select("content", F.explode(F.array_distinct(hashes("content"))).alias("hash"))
+            .join(chosen, "hash").select("content", "item").distinct())
 
 
 def similarity(a: Column, b: Column) -> Column:
@@ -70,8 +50,7 @@ def similarity(a: Column, b: Column) -> Column:
 
 
 def find_leaks(df: DataFrame, benchmark: DataFrame, text: str = "text", id_col: str = "doc_id",
-               item_text: str = "text", item_id: str = "item_id", threshold: float = 0.8,
-               radius: int = 11) -> DataFrame:
+               item_text: str = "text", item_id: str = "item_id", threshold: float = 0.8) -> DataFrame:
     """The benchmark items that rows of ``df`` hold: one row per row key and item.
 
     Columns: the key of the row (see ``row_key``), its id, the item's id, and
@@ -80,8 +59,8 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, text: str = "text", id_col:
     1. A window can only reach the threshold if it shares a five-word shingle
        with an item.  Each shared shingle sets one window of the item's size
        where the item would stand.
-    2. Distinct window contents get a SimHash, and the multi-index finds all
-       items whose fingerprints are within ``radius`` bits.
+    2. Distinct window contents meet all items of which they hold one of the
+       rarest shingles, which every window that reaches the threshold does.
     3. The exact similarity of weighted shingles decides.
 
     Null texts hold nothing, and items under five words are not searched.
@@ -113,8 +92,7 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, text: str = "text", id_col:
                     .select(*KEY, "id", words(F.col("text")).alias("words"), "windows")
                     .select(*KEY, "id", F.explode(F.array_distinct(F.transform("windows", window))).alias("w"))
                     .select(*KEY, "id", "w.*").distinct(), "benchmark-contents")
-    contents = with_simhash(placed.select("content").distinct(), "content")
-    pairs = within(contents, with_simhash(items, "words"), radius)
+    pairs = may_match(placed.select("content").distinct(), items, threshold)
     alike = (pairs.join(items, "item")
              .withColumns({"a": shingles(F.col("content")), "b": shingles(F.col("words"))})
              .withColumn("similarity", similarity(F.col("a"), F.col("b")))
