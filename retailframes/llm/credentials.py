@@ -7,6 +7,7 @@ import random
 import re
 import string
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from functools import lru_cache
 
@@ -23,9 +24,16 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "tagged")
 
-# Tokens that may belong to a secret: long runs without white space or quotes that hold a digit.
+# Tokens that may belong to a secret: long runs without white space or quotes that hold a digit, and any token that
+# follows an assignment sign or stands near a word for credentials.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.@:%~$!-]{12,}")
 DIGIT = re.compile(r"[0-9]")
+TOKEN = re.compile(r"""[^\s"'`]+""")
+ASSIGNED = re.compile(r"""[=:]>?[\s"'`]{0,4}(?=[^\s"'`])""")
+CREDENTIAL = re.compile(r"""(?<![a-z])(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|bearer|credential|auth|authorization|login|pin
+                            |(?:api|access|private|signing|ssh)[\x20_-]?key)s?(?![a-z])""", re.IGNORECASE | re.VERBOSE)
+NEAR = 24  # characters between a token and a word for credentials
+OPENING, CLOSING = "([{<=:,;", ".,:;!?)]}>"
 WORD = re.compile(r"\w+|[^\w\s]")
 CONTEXT = 48
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -41,8 +49,30 @@ def base_spans(value: str) -> list[tuple[int, int, str]]:
 
 def candidates(value: str) -> list[tuple[int, int]]:
     """Where tokens stand that may belong to a secret, without closing punctuation."""
-    return [(m.start(), m.start() + len(m[0].rstrip(".:!")))
-            for m in CANDIDATE.finditer(value) if DIGIT.search(m[0])]
+    found = [(m.start(), m.start() + len(m[0].rstrip(".:!"))) for m in CANDIDATE.finditer(value) if DIGIT.search(m[0])]
+    names = [m.span() for m in CREDENTIAL.finditer(value)]
+    starts = {m.end() for m in ASSIGNED.finditer(value)}
+    for start, end in names:
+        starts.update(m.start() for m in TOKEN.finditer(value, max(0, start - NEAR), start)
+                      if not m.start() or not TOKEN.match(value[m.start() - 1]))
+        starts.update(m.start() for m in TOKEN.finditer(value, end, end + NEAR))
+    taken, near = without_overlaps(found + names), []
+    for start in starts:
+        token = TOKEN.match(value, start)[0]
+        start, end = start + len(token) - len(token.lstrip(OPENING)), start + len(token.rstrip(CLOSING))
+        before = bisect_left(taken, (end, 0))
+        if start < end and not (before and taken[before - 1][1] > start):
+            near.append((start, end))
+    return without_overlaps(found + near)
+
+
+def without_overlaps(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans by start, without those that begin inside an earlier one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if not out or start >= out[-1][1]:
+            out.append((start, end))
+    return out
 
 
 def token_features(value: str, start: int, end: int, file_features: tuple[str, ...]) -> list[int]:
@@ -149,9 +179,10 @@ def training_texts(rows: int, seed: int) -> list[tuple[str, list[tuple[int, int]
     """Made-up lines with the places of their secrets, written by rule from random characters.
 
     Half of them hold a credential in a setting, a header, an address or plain
-    prose, some in two parts.  The others hold what looks alike but is public:
-    mail and network addresses, card-like numbers, dates, versions, links and
-    record numbers.
+    prose, some in two parts, some short or of letters only.  The others hold
+    what looks alike but is public: mail and network addresses, card-like
+    numbers, dates, versions, links and record numbers, and plain words beside
+    an assignment sign or a word for credentials.
     """
     rng = random.Random(seed)
     some = lambda chars, low, high: "".join(rng.choices(chars, k=rng.randint(low, high)))
@@ -169,12 +200,32 @@ def training_texts(rows: int, seed: int) -> list[tuple[str, list[tuple[int, int]
                                  lambda: f"{some(lower, 6, 12)}-{some(digits, 1, 2)}.{some(digits, 1, 2)}.{some(digits, 1, 1)}",
                                  lambda: f"{some(lower, 7, 14)}{some(digits, 1, 4)}", lambda: f"{some(digits, 3, 3)}-{some(digits, 3, 3)}-{some(digits, 4, 6)}",
                                  lambda: f"{some(lower, 8, 12)}_{some(lower, 3, 6)}_{some(digits, 1, 2)}"])()
+    brief = lambda: rng.choice([lambda: some(string.ascii_uppercase, 1, 1) + some(lower, 3, 8) + some(digits, 1, 4) + some("!#$", 0, 1),
+                                lambda: some(lower, 3, 8) + some(digits, 2, 4), lambda: some(mixed, 8, 12),
+                                lambda: some(string.ascii_letters, 12, 40)])()
+    named = ("pwd: ", "pwd = ", "passphrase: ", "password is ", "the password is ", "login: admin / ", "Bearer ", "pass: ",
+             "Authorization: Bearer ", "credentials: ", "private key: ")
+    common = """the a is not required must be wrong reset changed for your of and to in with please enter forgot see here
+    valid missing expired true false none yes no open time price total name note list""".split()
+    beside = lambda: rng.choice(("password ", "the password is ", "token ", "a secret ", "login: ", "note: ", "total = ",
+                                 "password: ", "bearer of ", "auth ", "time: ", "name = ", "price: ", "pass "))
+    plainly = lambda: " ".join(rng.choice([lambda: rng.choice(common), lambda: some(lower, 2, 9), lambda: some(lower, 2, 9).capitalize(),
+                                           lambda: some(digits, 1, 4), lambda: f"{some(digits, 1, 2)}.{some(digits, 2, 2)}"])()
+                               for _ in range(rng.randint(1, 5)))
     lead = ("key = ", "private_key: ", "auth: ", "credentials: ", "Authorization: Bearer ", "client_secret -> ", "pwd=",
             "access key ", "the password is ", "signature=", "", "")
     plain = ("write to ", "from ", "see ", "order ", "card ", "version ", "at ", "number: ", "id = ", "", "")
     out = []
     for i in range(rows):
         text = prose() + " "
+        if i % 6 == 1:
+            text += rng.choice(named)
+            token = brief()
+            out.append((f"{text}{token} {prose()}", [(len(text), len(text) + len(token))]))
+            continue
+        if i % 6 == 2:
+            out.append((text + beside() + plainly() + " " + prose(), []))
+            continue
         text += rng.choice(lead if i % 2 else plain)
         quote, spans = rng.choice(['"', "", ""]), []
         text += quote
@@ -188,9 +239,9 @@ def training_texts(rows: int, seed: int) -> list[tuple[str, list[tuple[int, int]
 
 
 @lru_cache(maxsize=2)
-def trained_tagger(rows: int = 3000, seed: int = 11) -> Tagger:
+def trained_tagger(rows: int = 4500, seed: int = 11) -> Tagger:
     """A tagger fitted on ``rows`` made-up lines; the same arguments give the same tagger anywhere."""
-    longest, features, tags, lengths = 4, [], [], []
+    longest, features, tags, lengths = 8, [], [], []
     for value, secrets in training_texts(rows, seed):
         found = candidates(value)
         for run in runs(value, found):
