@@ -30,20 +30,31 @@ RANKING_PARTS = 64
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Which ``keys`` are marked."""
-    place = keys & np.uint64((1 << MARK_BITS) - 1)
-    return (marks[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+class Marks:
+    """Marks on hashes of runs.  Only the parts in use travel; each Python worker unfolds them once."""
 
+    def __init__(self, words: np.ndarray, bits: np.ndarray):
+        order = np.argsort(words)
+        self.words, self.bits, self.table = words[order], bits[order], None
 
-def marks_of(keys: DataFrame) -> np.ndarray:
-    """The marks of a table of ``key`` values, at most 2**22 rows of one word each."""
-    place = F.col("key").bitwiseAND(F.lit((1 << MARK_BITS) - 1))
-    words = (keys.groupBy(F.shiftright(place, 6).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, CAST(key & 63 AS int))")).alias("bits")).toPandas())
-    marks = np.zeros(1 << MARK_BITS - 6, dtype=np.uint64)
-    marks[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64).view(np.uint64)
-    return marks
+    @classmethod
+    def of(cls, keys: DataFrame) -> Marks:
+        """The marks of a table of ``key`` values, at most 2**22 rows of one word each."""
+        place = F.col("key").bitwiseAND(F.lit((1 << MARK_BITS) - 1))
+        words = (keys.groupBy(F.shiftright(place, 6).cast("int").alias("word"))
+                 .agg(F.bit_or(F.expr("shiftleft(1L, CAST(key & 63 AS int))")).alias("bits")).toArrow())
+        return cls(words["word"].to_numpy(), words["bits"].to_numpy().view(np.uint64))
+
+    def __eq__(self, other: Marks) -> bool:
+        return np.array_equal(self.words, other.words) and np.array_equal(self.bits, other.bits)
+
+    def hold(self, keys: np.ndarray) -> np.ndarray:
+        """Which ``keys`` are marked."""
+        if self.table is None:
+            self.table = np.zeros(1 << MARK_BITS - 6, dtype=np.uint64)
+            self.table[self.words] = self.bits
+        place = keys & np.uint64((1 << MARK_BITS) - 1)
+        return (self.table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def word_keys(words: Words, lang: str) -> np.ndarray:
@@ -60,14 +71,14 @@ class Runs:
     are one word shorter, are marked.  ``lengthen`` goes on to the next length.
     """
 
-    def __init__(self, words: Words, keys: np.ndarray, marks: np.ndarray):
+    def __init__(self, words: Words, keys: np.ndarray, marks: Marks):
         self.words, self.first, self.marks = words, keys, marks
         self.length, self.keys = 1, keys
         self.active = np.ones(len(keys), dtype=bool)
 
     def lengthen(self) -> None:
         ends = self.active.copy()
-        ends[ends] = marked(self.marks, self.keys[ends])
+        ends[ends] = self.marks.hold(self.keys[ends])
         self.active = ends[:-1] & ends[1:] & self.words.joined[:max(0, len(ends) - 1)]
         at = np.flatnonzero(self.active)
         keys = np.zeros(len(self.active), dtype=np.uint64)
@@ -96,9 +107,9 @@ def frequent_runs(spark: SparkSession, shard: Callable[[int], DataFrame], thresh
     one full cycle of the shards.  The scans end when a cycle has brought no new
     frequent run, so nothing is left to activate.
     """
-    none = spark.sparkContext.broadcast(np.zeros(1 << MARK_BITS - 6, dtype=np.uint64))
+    none = spark.sparkContext.broadcast(Marks(np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.uint64)))
     history, counted, step = deque([none] * (shards + 1), maxlen=shards + 1), None, 0
-    while step < shards or not np.array_equal(history[0].value, history[-1].value):
+    while step < shards or history[0].value != history[-1].value:
         now, before, with_words = history[-1], history[0], step < shards
 
         def count(words: Words, lang: str) -> Iterator[pa.RecordBatch]:
@@ -118,7 +129,7 @@ def frequent_runs(spark: SparkSession, shard: Callable[[int], DataFrame], thresh
             F.sum("n").alias("n"), F.min("since").alias("since"))
         # A run that stayed rare over its full cycle is done with.
         counted = stored(counted.where((F.col("n") >= threshold) | (F.col("since") > step - shards + 1)), "phrase-runs")
-        history.append(spark.sparkContext.broadcast(marks_of(counted.where(F.col("n") >= threshold))))
+        history.append(spark.sparkContext.broadcast(Marks.of(counted.where(F.col("n") >= threshold))))
         step += 1
     return history[-1]
 
@@ -151,7 +162,7 @@ def phrase_counts(df: DataFrame, text: str = "text", lang: str = "lang", thresho
         while True:
             at = np.flatnonzero(runs.active)
             if runs.length < longest:
-                at = at[marked(marks.value, runs.keys[at])]
+                at = at[marks.value.hold(runs.keys[at])]
             _, first, n = np.unique(codes[at], return_index=True, return_counts=True)
             parts = [words.vocabulary.take(pa.array(words.ids[at[first] + i])) for i in range(runs.length)]
             phrases = pc.binary_join_element_wise(*parts, b" ") if runs.length > 1 else parts[0]
