@@ -137,6 +137,21 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The most frequent words and their counts, in falling order, ``KNOWN_WORDS`` at most.
+
+    Words are told apart by the size of their count, in steps of a fifth, so
+    that none of the others has to be sorted or moved.
+    """
+    usable = counts.where((F.length("word") > 0) & (F.length("word") <= KNOWN_BYTES)).withColumn(
+        "step", F.floor(4 * F.log2("n")))
+    steps = sorted(((r["step"], r["count"]) for r in usable.groupBy("step").count().collect()), reverse=True)
+    held = np.cumsum([n for _, n in steps]) <= KNOWN_WORDS
+    least = min((step for (step, _), fits in zip(steps, held) if fits), default=1 << 10)
+    found = usable.where(F.col("step") >= least).select("word", "n").toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    return pa.concat_arrays([pa.array([], pa.binary()), *found["word"].chunks]), found["n"].to_numpy()
+
+
 def train(texts: DataFrame, words: pa.Array, share: np.ndarray, rounds: int = ROUNDS) -> LogBilinear:
     """A model of the classes of ``words``, trained on every row of ``texts`` (row, text).
 
@@ -199,12 +214,10 @@ def score_texts(df: DataFrame, text: str = "text", id_col: str = "doc_id") -> Da
     counts = stored(word_counts(learned), "word-counts")
     tokens, distinct = counts.agg(F.sum("n"), F.count("*")).first()
     tokens = tokens or 0
-    frequent = (counts.where((F.length("word") > 0) & (F.length("word") <= KNOWN_BYTES))
-                .orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow().combine_chunks())
-    words, n = (frequent[c].combine_chunks() if isinstance(frequent[c], pa.ChunkedArray) else frequent[c] for c in ("word", "n"))
+    words, n = frequent_words(counts)
     ends = (counts.where(F.length("word") == 0).first() or {"n": 0})["n"]
 
-    short, n = words[:CLASSES - 2], n.to_numpy()
+    short = words[:CLASSES - 2]
     in_classes = int(n[:CLASSES - 2].sum())
     others, other_words = tokens - ends - in_classes, distinct - len(short) - (ends > 0)
     share = np.ones(CLASSES)

@@ -19,7 +19,7 @@ TERMS = byte_table(gaps=bytes(b for b in range(128) if not chr(b).isalnum()))
 BLOCK = 64  # documents in a block of a posting list, about
 SHARD_TERMS = 1 << 20  # postings that are indexed and searched together
 BLOCK_TERMS = 1 << 20  # terms of the queries that are sent to every executor, about; more go in several passes
-PILOT = 4096
+PILOT = 4096  # documents that set the first floors, about
 DIMENSIONS = 32
 
 
@@ -216,7 +216,7 @@ def _search(df: DataFrame, asked: DataFrame, k: int, text: str, id_col: str) ->
         queries.append(Query(i, terms, weight[terms] * repeats))
 
     # The k-th score among some documents is no more than that among all.
-    pilot = vectors.where("id IS NOT NULL").orderBy(F.xxhash64("id")).limit(PILOT).toPandas()
+    pilot = vectors.where(F.pmod(F.xxhash64("id"), F.lit(-(-documents // PILOT) or 1)) == 0).toPandas()
     floors, index = [], indexed(pilot, documents, length, len(used))
     for query in queries:
         best = Best(k)
