@@ -278,10 +278,11 @@ def near_copy_classes(df: DataFrame, text: str = "text", id_col: str = "doc_id",
     while True:
         # Buckets whose members all have one class are done, and so are small ones after their round.
         met = stored(meetings(left), "copy-members")
-        others = F.filter("partners", lambda p: p["label"] != F.col("label"))
-        pairs = (met.select("member", F.explode(others).alias("other"))
-                 .select(F.least("member.node", "other.member.node").alias("a"),
-                         F.greatest("member.node", "other.member.node").alias("b")).distinct())
+        others = F.transform(F.filter("partners", lambda p: p["label"] != F.col("label")), lambda p: p["member"]["node"])
+        # A node meets the same partners in many bands, so they are told apart before each becomes a row.
+        pairs = (met.groupBy("member.node").agg(F.array_distinct(F.flatten(F.collect_list(others))).alias("others"))
+                 .select("node", F.explode("others").alias("other"))
+                 .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
         left = met.where((F.col("size") > FEW) & ~F.exists("partners", lambda p: p["member"] == F.col("member")))
         found = stored(verified(pairs, shingles, threshold), "copy-links")
         if found.isEmpty():
