@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 from .text import as_col
 
 SUBTOTAL_TYPE = T.DecimalType(12, 2)
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 
 def line_amount(quantity: str | Column, unit_price: str | Column) -> Column:
@@ -40,9 +39,10 @@ def hash_column(df, column: str):
 
 
 # Strict text formats of the exported cells (SQL regular expressions).
-INTEGER_TEXT = "^ *-?[0-9]+ *$"
-DECIMAL_TEXT = "^-?[0-9]+([.][0-9]{1,2})?$"
-TIMESTAMP_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# "(?!.)" is the very end of the text, while "$" would also stand before a final line break.
+INTEGER_TEXT = "(?s)^ *-?[0-9]+ *(?!.)"
+DECIMAL_TEXT = "(?s)^-?[0-9]+([.][0-9]{1,2})?(?!.)"
+TIMESTAMP_PATTERN = "(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?!.)"
 
 
 def strict_cast_sql(expr: str, dtype: T.DataType) -> str:
@@ -62,8 +62,7 @@ def strict_cast_sql(expr: str, dtype: T.DataType) -> str:
     if isinstance(dtype, T.BooleanType):
         return f"CASE {expr} WHEN '1' THEN true WHEN '0' THEN false END"
     if isinstance(dtype, T.TimestampNTZType):
-        return (f"CASE WHEN {expr} RLIKE '{TIMESTAMP_PATTERN}' "
-                f"THEN CAST(try_to_timestamp({expr}, '{TIMESTAMP_TEXT}') AS timestamp_ntz) END")
+        return f"CASE WHEN {expr} RLIKE '{TIMESTAMP_PATTERN}' THEN try_cast({expr} AS timestamp_ntz) END"
     raise TypeError(f"no export format for {dtype}")
 
 
@@ -87,7 +86,7 @@ def _strict_cast_col(s: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BooleanType):
         return F.when(s == "1", F.lit(True)).when(s == "0", F.lit(False))
     if isinstance(dtype, T.TimestampNTZType):
-        return F.when(s.rlike(TIMESTAMP_PATTERN), F.try_to_timestamp(s, F.lit(TIMESTAMP_TEXT)).cast(dtype))
+        return F.when(s.rlike(TIMESTAMP_PATTERN), s.try_cast(dtype))
     raise TypeError(f"no export format for {dtype}")
 
 
@@ -112,7 +111,7 @@ def render(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BooleanType):
         return F.when(c, F.lit("1")).when(~c, F.lit("0"))
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return F.date_format(c, TIMESTAMP_TEXT)
+        return F.substring(c.cast("string"), 1, 19)  # formatting would pass through the session's time zone
     if isinstance(dtype, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")
     raise TypeError(f"cannot render {dtype}")

@@ -360,6 +360,6 @@ def load_export_into_store(spark: SparkSession, root: str, out: str | None = Non
     """
     out = out or run_folder(spark, "load_export_into_store")
     # Passwords are hashed before the rows are first kept anywhere.
-    rows = hash_exported_passwords(read_export_tables(read_lines(spark, root))).checkpoint(eager=True)
+    rows = hash_exported_passwords(read_export_tables(read_lines(spark, root), keep=False)).checkpoint(eager=True)
     return load_batches(spark, rows, with_loaded(spark, load_store(spark, root), out), out, hashed=True)
 

@@ -221,3 +221,67 @@ def test_split_with_records_spanning_many_buckets(spark, monkeypatch, bucket):
     got = _rows(read_export_tables(lines))
     want = sorted((f, n, t, tuple(sorted(c.items()))) for f, n, t, c in brute.export_rows(lines.toPandas()))
     assert got == want
+
+
+# Made-up exports of one content in several layouts, with brackets, quotes and commas inside texts.
+RECORDS = [
+    {"type": "header", "version": "1", "tables": ["users", {"name": "bill"}]},
+    {"type": "database", "name": "shop"},
+    {"type": "table", "name": "bill", "data": [{"id": "1"}]},
+    {"type": "table", "name": "users", "meta": {"rows": [{"id": "no row"}]}, "data": [
+        {"id": "7", "name": 'a "quoted", {odd} [text]\\', "email": None}, {"id": "8", "name": "Ñandú\n", "email": ""}, {}]},
+    {"name": "category", "data": [{"id": "3"}, {"id": "4"}], "type": "table"},
+    {"type": "table", "name": "bill"},
+    {"type": "table", "name": "payment", "data": []},
+    {"type": "table", "name": "audit_log", "data": [{"id": "5"}]},
+]
+
+
+def _layouts():
+    import json
+    dump = lambda x, **k: json.dumps(x, ensure_ascii=False, **k)
+    rows = lambda r: ",\n".join(map(dump, r["data"]))
+    table = lambda r: dump({k: v for k, v in r.items() if k != "data"})[:-1] + ', "data":\n[\n' + rows(r) + "\n]\n}"
+    return {
+        "one line": json.dumps(RECORDS),
+        "indented": dump(RECORDS, indent=2),
+        "a line for every token": dump(RECORDS, indent=0).replace('": ', '"\n:\n'),
+        "commas at line ends": "[\n" + ",\n".join(map(dump, RECORDS)) + "\n]",
+        "commas at line starts": "[\n" + "\n,".join(map(dump, RECORDS)) + "\n]",
+        "rows on lines": "[" + ",\n".join(table(r) if "data" in r else dump(r) for r in RECORDS) + "]",
+        "empty": "[]",
+    }
+
+
+@pytest.mark.parametrize("bucket, keep", [(2, True), (7, False), (1 << 16, True)])
+def test_any_layout_reads_as_json(spark, monkeypatch, bucket, keep):
+    import retailframes.sources.export as X
+    monkeypatch.setattr(X, "BUCKET", bucket)
+    got = sorted(((r.file_name, r.table_name, r.row_no, r.cells) for r in
+                  X.parse_exports(_lines(spark, _layouts()), keep).collect()), key=str)
+    want = [(layout, r["name"], i + 1, row) for layout in _layouts() if layout != "empty" for r in RECORDS
+            if r["name" if "name" in r else "type"] in ("users", "category") for i, row in enumerate(r["data"])]
+    assert got == sorted(want, key=str)
+
+
+def test_casts_ignore_the_session_time_zone(spark):
+    from pyspark.sql import types as T
+    from retailframes.functions.values import render, strict_cast
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        skipped = "2025-03-30 02:30:00"  # an hour that this zone leaves out
+        df = spark.createDataFrame([(skipped,), (skipped + "\n",)], "t string")
+        typed = df.select(strict_cast("t", T.TimestampNTZType()).alias("t"))
+        assert [r.t for r in typed.select(render(F.col("t"), T.TimestampNTZType()).alias("t")).collect()] == [skipped, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("text, kind", [("3\n", "int"), ("12.50\n", "decimal(10,2)"), ("1\n", "boolean")])
+def test_a_final_line_break_is_no_number(spark, text, kind):
+    from pyspark.sql import types as T
+    from retailframes.functions.values import strict_cast, strict_cast_sql
+    dtype = T._parse_datatype_string(kind)
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(strict_cast(F.col("t"), dtype), F.expr(strict_cast_sql("t", dtype))).first() == (None, None)
