@@ -17,17 +17,18 @@ from pyspark.sql import functions as F
 
 
 def _accent_table() -> tuple[str, str]:
-    """Latin letters with diacritics mapped to their base letter.
+    """Latin and Greek letters with diacritics mapped to their base letter.
 
-    Built from Unicode decomposition over the Latin-1 Supplement and the Latin
-    Extended-A, -B and Additional blocks: a letter whose canonical decomposition starts with an
-    ASCII letter followed only by combining marks folds to that letter.
+    Built from Unicode decomposition over the Latin-1 Supplement, the Latin
+    Extended-A, -B and Additional blocks and both Greek blocks: a letter whose
+    canonical decomposition is a letter followed only by combining marks folds
+    to that letter.
     """
     src, dst = [], []
-    for cp in [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)]:
+    for cp in [*range(0xC0, 0x250), *range(0x370, 0x400), *range(0x1E00, 0x2000)]:
         ch = chr(cp)
         nfd = unicodedata.normalize("NFD", ch)
-        if len(nfd) > 1 and nfd[0].isascii() and nfd[0].isalpha() and all(
+        if len(nfd) > 1 and nfd[0].isalpha() and all(
             unicodedata.combining(c) for c in nfd[1:]
         ):
             src.append(ch)
