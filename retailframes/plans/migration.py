@@ -21,10 +21,10 @@ from ..functions.values import sha256_hex
 from ..operators import constraints as C
 from ..operators.crud import insert_documents
 from ..operators.nesting import embed_lookup, embed_many, embed_one
-from ..operators.typing import FAILURE_SCHEMA, cast_failures, typed_rows
+from ..operators.typing import FAILURE_SCHEMA, cast_failures, document_failures, typed_documents, typed_rows
 from ..operators.writes import apply_defaults, assign_ids, with_generated
 from ..session import job_folder, run_concurrently, run_folder
-from .documents import publish_collections
+from .documents import COLLECTION_SCHEMAS, publish_collections
 from ..sources.collections import path_exists
 from ..sources.export import LINES_SCHEMA, read_export_files, read_export_tables
 from ..store import load_store, read_table
@@ -316,6 +316,14 @@ def export_order_documents_job(spark: SparkSession, root: str) -> DataFrame:
     return export_order_documents(parsed_export(spark, root))
 
 
+def type_order_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The exported order documents with typed leaves; leaves that fail are null and listed under ``out``."""
+    out = out or run_folder(spark, "type_order_documents")
+    docs = export_order_documents_job(spark, root).checkpoint(eager=True)
+    document_failures(docs, COLLECTION_SCHEMAS["orders"]).write.mode("errorifexists").parquet(os.path.join(out, "failures"))
+    return typed_documents(docs, COLLECTION_SCHEMAS["orders"])
+
+
 def migrate_export_to_collections(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Turn the raw export under ``root`` into the four collections, publish each non-empty one, count documents."""
     out = out or job_folder(spark, "migrate_export_to_collections")

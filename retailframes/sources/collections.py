@@ -109,6 +109,39 @@ def read_documents(spark: SparkSession, path: str, schema: T.StructType, fmt: st
     raise ValueError(fmt)
 
 
+def sync_collection(docs: DataFrame, path: str, key: str = "id") -> DataFrame:
+    """Bring the collection stored at ``path`` up to date with ``docs``, writing only documents that changed.
+
+    Every stored document carries a digest of its whole content, so a run reads
+    ids and digests of what is there, appends the documents that are new or
+    differ in any field, and leaves all files in place; a run without a
+    difference writes none.  Returns (key, action) of the documents written:
+    ``inserted`` or ``replaced``.  Documents that ``docs`` lacks stay stored.
+    Keys are unique and not null, and one job writes at a time.
+    """
+    spark = docs.sparkSession
+    schema = T.StructType([*docs.schema.fields, T.StructField("_digest", T.BinaryType()),
+                           T.StructField("_action", T.StringType()), T.StructField("_run", T.IntegerType())])
+    held = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    run = (held.agg(F.max("_run")).first()[0] or 0) + 1
+    known = held.groupBy(F.col(key).alias("_key")).agg(F.max_by("_digest", "_run").alias("_known"))
+    content = F.to_json(F.struct(*docs.columns), {"ignoreNullFields": "false"})
+    (docs.withColumn("_digest", F.unhex(F.sha2(content, 256))).join(known, docs[key] == F.col("_key"), "left")
+         .where(~F.col("_known").eqNullSafe(F.col("_digest")))
+         .select(*docs.columns, "_digest", F.when(F.col("_known").isNull(), "inserted").otherwise("replaced").alias("_action"),
+                 F.lit(run).alias("_run"))
+         .write.mode("append").partitionBy("_run").parquet(path))  # a folder per run, none for a run without changes
+    return (spark.read.schema(schema).parquet(path).where(F.col("_run") == run)
+            .select(key, F.col("_action").alias("action")))
+
+
+def read_synced(spark: SparkSession, path: str, key: str = "id") -> DataFrame:
+    """The documents of a collection kept by ``sync_collection``, each as last written."""
+    held = spark.read.parquet(path)
+    columns = [c for c in held.columns if c not in ("_digest", "_action", "_run")]
+    return held.groupBy(F.col(key).alias("_key")).agg(F.max_by(F.struct(*columns), "_run").alias("_doc")).select("_doc.*")
+
+
 def export_json(df: DataFrame, root: str, name: str) -> tuple[str | None, int]:
     """Write a collection as a JSON Lines version folder under ``<root>/<name>/``, nulls written out.
 
