@@ -1,13 +1,10 @@
 """Structured Streaming jobs: the orders change feed and arriving export files.
 
-Each job reads a folder as a file stream and handles every micro-batch in
-``foreachBatch``.  Spark's checkpoint records which files each batch took.
-Every result is published as a version folder named by batch id
-(``v=<batch id>``), written aside and renamed into place, and a version that
-already exists is kept: the current-orders table keeps one version per id
-range, small result tables one version per batch.  Nothing is overwritten, and
-a batch replayed after a stop finds or rebuilds the same versions, so a
-restart neither loses nor repeats rows.
+Each job reads a folder as a file stream, and Spark's checkpoint records which
+files each batch took.  Order versions are appended as they arrive, and current
+orders and daily revenue are read from them.  Export files are parsed batch by
+batch; their rows and counts are published as a version folder per batch, which
+a replayed batch finds and keeps.
 """
 
 from __future__ import annotations
@@ -17,20 +14,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from .. import schema as S
 from ..functions.text import folded_isin
 from ..session import run_id
-from ..sources.collections import SUCCESS, _fs
+from ..sources.collections import SUCCESS, _fs, path_exists
 from ..sources.export import number_lines, read_export_tables
 from ..store import latest_versions
 
 REVENUE = "decimal(22,2)"
-DAILY_SCHEMA = T.StructType([
-    T.StructField("day", T.DateType()),
-    T.StructField("orders", T.LongType()),
-    T.StructField("revenue", T.DecimalType(22, 2)),
-])
 COUNT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("rows", T.LongType()),
@@ -95,179 +88,62 @@ def _read(spark: SparkSession, root: str, name: str, batch_id: int, schema: T.St
 
 
 ORDERS = S.table("orders")
-ID_RANGE = 1 << 20  # ids per partition of the current-orders table
-RANGE_COL = "id_range"
 
 
-def _range_versions(spark: SparkSession, table: str, before: int | None = None) -> dict[int, str]:
-    """Per id range of a current-orders table, its newest finished version (written before ``before``)."""
-    fs, p = _fs(spark, table)
-    out: dict[int, str] = {}
-    if not fs.exists(p):
-        return out
-    for rng in fs.listStatus(p):
-        name = rng.getPath().getName()
-        if not (rng.isDirectory() and name.startswith(RANGE_COL + "=")):
-            continue
-        best = None
-        for v in fs.listStatus(rng.getPath()):
-            vn = v.getPath().getName()
-            if (v.isDirectory() and vn.startswith("v=") and "-staging-" not in vn
-                    and (before is None or int(vn[2:]) < before) and (best is None or vn > best[0])):
-                if _finished(spark, v.getPath().toString()):
-                    best = (vn, v.getPath().toString())
-        if best:
-            out[int(name.split("=", 1)[1])] = best[1]
-    return out
-
-
-def _read_ranges(spark: SparkSession, paths: list[str]) -> DataFrame | None:
-    return spark.read.schema(ORDERS.schema).parquet(*paths) if paths else None
-
-
-def plan_range_merge(batch: DataFrame, table: str, batch_id: int,
-                     id_range: int = ID_RANGE) -> tuple[DataFrame | None, DataFrame | None]:
-    """The merged id ranges a batch of order versions produces, and those ranges before it.
-
-    The table keeps one version folder per id range and batch
-    (``<table>/id_range=<k>/v=<batch id>``).  Only the ranges the batch touches
-    are read, so a batch costs its own size plus the ranges it lands in; new
-    orders and updates of recent ones touch the newest ranges.  The merged
-    rows are checkpointed.  Returns (merged, before), or (None, None) for an
-    empty batch.
-    """
-    spark = batch.sparkSession
-    rows = batch.select(*ORDERS.column_names)
-    rng = F.floor(F.col("id") / id_range).cast("bigint")
-    ranges = {r[0] for r in rows.select(rng).distinct().collect()}
-    if not ranges:
-        return None, None
-    prior = _range_versions(spark, table, before=batch_id)
-    before = _read_ranges(spark, [v for k, v in prior.items() if k in ranges])
-    merged = latest_versions(rows if before is None else before.unionByName(rows))
-    return merged.withColumn(RANGE_COL, rng).checkpoint(eager=True), before
-
-
-def commit_range_merge(merged: DataFrame | None, table: str, batch_id: int) -> None:
-    """Publish the merged ranges as this batch's versions; ranges already published are kept.
-
-    Readers take each range's newest version, so a committed batch replaces
-    the touched ranges without removing any earlier file, and committing a
-    batch again (a replay) changes nothing.
-    """
-    if merged is None:
-        return
-    spark = merged.sparkSession
-    staging = os.path.join(table, f"_staging-{batch_id:012d}-{run_id()}")
-    merged.write.mode("errorifexists").partitionBy(RANGE_COL).parquet(staging)
-    fs, sp = _fs(spark, staging)
-    jvm = spark.sparkContext._jvm
-    for part in fs.listStatus(sp):
-        name = part.getPath().getName()
-        if not (part.isDirectory() and name.startswith(RANGE_COL + "=")):
-            continue
-        target = jvm.org.apache.hadoop.fs.Path(os.path.join(table, name, f"v={batch_id:012d}"))
-        if not fs.exists(target):
-            fs.mkdirs(target.getParent())
-            fs.rename(part.getPath(), target)
-        # A stop between the rename and the marker leaves a whole folder that readers
-        # ignore; the replayed batch finishes it.
-        if not _finished(spark, target.toString()):
-            fs.create(jvm.org.apache.hadoop.fs.Path(target, SUCCESS)).close()
-    fs.delete(sp, True)
-
-
-def merge_into_ranges(batch: DataFrame, table: str, batch_id: int, id_range: int = ID_RANGE) -> None:
-    """Upsert order versions into a current-orders table kept as versions per id range."""
-    merged, _ = plan_range_merge(batch, table, batch_id, id_range)
-    commit_range_merge(merged, table, batch_id)
-
-
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The current-orders table: the newest version of every id range (empty before the first batch)."""
-    df = _read_ranges(spark, list(_range_versions(spark, table).values()))
-    return df if df is not None else spark.createDataFrame([], ORDERS.schema)
-
-
-def _start(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, handler,
-           files_per_batch: int | None, fmt: str = "parquet", available_now: bool = True):
-    r = spark.readStream.schema(schema)
-    if files_per_batch:
-        r = r.option("maxFilesPerTrigger", files_per_batch)
-    stream = r.parquet(source) if fmt == "parquet" else r.format(fmt).load(source)
-    w = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return stream, w
+def order_versions(spark: SparkSession, out: str) -> DataFrame:
+    """All order versions that the streams have appended under ``out`` (none before the first batch)."""
+    path = os.path.join(out, "order_versions")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], ORDERS.schema)
+    return spark.read.schema(ORDERS.schema).parquet(path)
 
 
-def stream_current_orders(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          files_per_batch: int | None = None, wait: bool = True):
-    """Keep ``<out>/current_orders`` equal to the latest version of every order in ``source``.
-
-    ``source`` is a folder of Parquet files with the orders columns.  Each
-    micro-batch publishes new versions of only the id ranges it touches; an
-    order version that arrives after a newer one never replaces it.  With ``wait``, processes what
-    is available, stops, and returns the table; otherwise returns the running
-    query.
+def append_order_versions(spark: SparkSession, source: str, out: str, checkpoint: str,
+                          files_per_batch: int | None = None, wait: bool = True) -> StreamingQuery:
+    """Append the order versions that land in ``source``, a folder of Parquet files, to ``<out>/order_versions``.
+
+    Spark's file sink lists the files of finished batches, so a stop, a lost
+    executor or a replayed batch leaves every version there once.
     """
-    table = os.path.join(out, "current_orders")
+    stream = spark.readStream.schema(ORDERS.schema)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    sink = (stream.parquet(source).writeStream.format("parquet").option("path", os.path.join(out, "order_versions"))
+            .option("checkpointLocation", checkpoint))
+    query = (sink.trigger(availableNow=True) if wait else sink).start()
+    if wait:
+        query.awaitTermination()
+    return query
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_into_ranges(batch, table, batch_id)
 
-    _, w = _start(spark, source, ORDERS.schema, checkpoint, handle, files_per_batch, available_now=wait)
-    q = w.start()
-    if not wait:
-        return q
-    q.awaitTermination()
-    return read_current(spark, table)
+def daily_revenue(orders: DataFrame) -> DataFrame:
+    """(day, orders, revenue) of placed orders."""
+    return (orders.where(~folded_isin("status", S.NOT_PLACED)).groupBy(F.to_date("order_date").alias("day"))
+            .agg(F.count("*").alias("orders"), F.sum("total").cast(REVENUE).alias("revenue")))
 
 
-def _day_figures(orders: DataFrame, sign: int) -> DataFrame:
-    """(day, orders, revenue) contributions of placed orders, signed."""
-    o = orders.where(~folded_isin("status", S.NOT_PLACED))
-    return o.select(F.to_date("order_date").alias("day"), F.lit(sign).cast("bigint").alias("orders"),
-                    (F.col("total") * F.lit(sign)).cast(REVENUE).alias("revenue"))
+def stream_current_orders(spark: SparkSession, source: str, out: str, checkpoint: str,
+                          files_per_batch: int | None = None, wait: bool = True) -> DataFrame | StreamingQuery:
+    """The latest version of every order that has landed in ``source``.
+
+    A version that arrives after a newer one never replaces it.  With ``wait``,
+    processes what is available, stops, and returns the orders; otherwise
+    returns the running query, and ``latest_versions(order_versions(...))``
+    gives the orders at any time.
+    """
+    query = append_order_versions(spark, source, out, checkpoint, files_per_batch, wait)
+    return latest_versions(order_versions(spark, out)) if wait else query
 
 
 def stream_daily_revenue(spark: SparkSession, source: str, out: str, checkpoint: str,
-                         files_per_batch: int | None = None, wait: bool = True):
-    """Keep ``<out>/daily_revenue`` (day, placed orders, revenue) current as order versions stream in.
-
-    Each micro-batch merges into its own current-orders table
-    (``<out>/current_orders``, versions per id range) and moves only the
-    orders it touched: their version before the batch leaves its day's figures
-    and their version after enters, so a late version corrects past days
-    without re-aggregating every day, and an older version moves nothing.  The
-    daily table is published as the batch's version before the merged ranges
-    are; a replayed batch finds its daily version and only publishes the
-    ranges still missing.
-    """
-    table = os.path.join(out, "current_orders")
+                         files_per_batch: int | None = None, wait: bool = True) -> DataFrame | StreamingQuery:
+    """Placed orders and revenue per day over all order versions that have landed in ``source``.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        path = _version_path(out, "daily_revenue", batch_id)
-        merged, before = plan_range_merge(batch, table, batch_id)
-        if merged is not None and not _finished(spark, path):
-            touched = batch.select("id").distinct()
-            moves = _day_figures(merged.drop(RANGE_COL).join(touched, "id", "left_semi"), 1)
-            if before is not None:
-                moves = moves.unionByName(_day_figures(before.join(touched, "id", "left_semi"), -1))
-            prev = _read(spark, out, "daily_revenue", batch_id, DAILY_SCHEMA)
-            rows = moves if prev is None else moves.unionByName(prev)
-            daily = (rows.groupBy("day").agg(F.sum("orders").cast("bigint").alias("orders"),
-                                             F.sum("revenue").cast(REVENUE).alias("revenue"))
-                     .where(F.col("orders") > 0))
-            _publish(daily, path)
-        commit_range_merge(merged, table, batch_id)
-
-    _, w = _start(spark, source, ORDERS.schema, checkpoint, handle, files_per_batch, available_now=wait)
-    q = w.start()
-    if not wait:
-        return q
-    q.awaitTermination()
-    return latest_table(spark, out, "daily_revenue", DAILY_SCHEMA)
+    Late versions correct past days.  ``wait`` works as in ``stream_current_orders``.
+    """
+    query = append_order_versions(spark, source, out, checkpoint, files_per_batch, wait)
+    orders = order_versions(spark, out).select("id", "order_date", "status", "total", "updated_at")
+    return daily_revenue(latest_versions(orders)) if wait else query
 
 
 def stream_export_table_counts(spark: SparkSession, source: str, out: str, checkpoint: str,

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from retailframes.functions.text import fold, fold_literal
 from retailframes.operators.crud import delete_one, update_one
 from retailframes.plans.migration import hash_exported_passwords
-from retailframes.sources.collections import SUCCESS, replace_collection, read_collection
+from retailframes.sources.collections import replace_collection, read_collection
 from retailframes.sources.export import read_export_files
 from retailframes.store import latest_versions
-from retailframes.streaming.jobs import ORDERS, merge_into_ranges, read_current
+from retailframes.streaming.jobs import ORDERS, order_versions, stream_current_orders
 
 
 def orders(spark, *rows):
@@ -19,15 +19,16 @@ def orders(spark, *rows):
     return spark.createDataFrame([(i, 1, 1, at, status, None, at.replace(day=day)) for i, status, day in rows], ORDERS.schema)
 
 
-def test_replay_finishes_a_range_without_its_marker(spark, tmp_path):
-    table = str(tmp_path / "orders")
-    merge_into_ranges(orders(spark, (1, "CART", 1)), table, 0)
-    batch = orders(spark, (1, "SHIPPED", 2), (2, "CART", 2))
-    merge_into_ranges(batch, table, 1)
-    os.remove(os.path.join(table, "id_range=0", f"v={1:012d}", SUCCESS))  # as a stop before the marker leaves it
-    assert {r.id for r in read_current(spark, table).collect()} == {1}
-    merge_into_ranges(batch, table, 1)
-    assert {(r.id, r.status) for r in read_current(spark, table).collect()} == {(1, "SHIPPED"), (2, "CART")}
+def test_a_replayed_batch_leaves_every_version_once(spark, tmp_path):
+    source, out, checkpoint = (str(tmp_path / name) for name in ("source", "out", "checkpoint"))
+    for batch in ([(1, "CART", 1)], [(1, "SHIPPED", 2), (2, "CART", 2)]):
+        orders(spark, *batch).coalesce(1).write.mode("append").parquet(source)
+        stream_current_orders(spark, source, out, checkpoint)
+    for name in ("1", ".1.crc"):  # as a stop before the end of the batch leaves it
+        os.remove(os.path.join(checkpoint, "commits", name))
+    current = stream_current_orders(spark, source, out, checkpoint)
+    assert {(r.id, r.status) for r in current.collect()} == {(1, "SHIPPED"), (2, "CART")}
+    assert order_versions(spark, out).count() == 3
 
 
 def test_files_with_one_base_name_stay_apart(spark, tmp_path):
