@@ -12,6 +12,7 @@ import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
 
+import numpy as np
 import regex
 import tiktoken
 from pyspark import Broadcast
@@ -65,6 +66,22 @@ def byte_level_encoder(spec: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+# The faster library gives up on runs of about a million white-space characters.
+LONG_GAP = regex.compile(r"\s{100000}")
+
+
+def byte_level_ids(spec: str) -> Callable[[str], np.ndarray]:
+    """A function that gives a text's ids as ``tokenizer(spec)`` does, for a byte-level BPE file."""
+    fast = byte_level_encoder(spec)
+
+    def encode(value: str) -> np.ndarray:
+        if LONG_GAP.search(value):
+            return np.array(tokenizer(spec).encode(value, add_special_tokens=False).ids, dtype=np.uint32)
+        return fast.encode_to_numpy(value, allowed_special="all")
+
+    return encode
+
+
 @lru_cache(maxsize=4)
 def word_end_counter(spec: str) -> Callable[[str], int]:
     """A function that counts a text's tokens as ``tokenizer(spec)`` does, several times faster.

@@ -106,7 +106,7 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, text: str = "text", id_col:
 def without_leaks(df: DataFrame, benchmark: DataFrame, text: str = "text", id_col: str = "doc_id") -> DataFrame:
     """The rows of ``df`` that hold no benchmark item, with all their columns."""
     leaks = stored(find_leaks(df, benchmark, text, id_col).select(*KEY).distinct(), "leaking-rows")
-    return df.withColumns(dict(zip(KEY, row_key(id_col, text)))).join(leaks, KEY, "left_anti").select(*df.columns)
+    return df.select(F.struct(*df.columns).alias("row"), *row_key(id_col, text)).join(leaks, KEY, "left_anti").select("row.*")
 
 
 def leaked_items(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -314,10 +314,10 @@ def one_per_class(df: DataFrame, text: str = "text", id_col: str = "doc_id") ->
     # Rows that share an id may hold different texts, and the smallest id of a class may be null.
     chosen = stored(classes.where(F.col("_id").eqNullSafe(F.col("class_id")))
                     .groupBy("class_id").agg(F.min("_node").alias("_node"), F.count("*").alias("_times")), "copy-chosen")
-    rows = (df.withColumns({"_node": content_id(F.col(text)), "_id": F.col(id_col)})
+    rows = (df.select(F.struct(*df.columns).alias("row"), content_id(F.col(text)).alias("_node"), F.col(id_col).alias("_id"))
             .join(chosen.withColumnRenamed("class_id", "_class"), "_node")
             .where(F.col("_id").eqNullSafe(F.col("_class"))))
     if chosen.where("_times > 1").isEmpty():
-        return rows.select(*df.columns)
-    single = rows.where("_times = 1").select(*df.columns, "_node")
-    return single.union(rows.where("_times > 1").select(*df.columns, "_node").dropDuplicates(["_node"])).drop("_node")
+        return rows.select("row.*")
+    single = rows.where("_times = 1").select("row", "_node")
+    return single.union(rows.where("_times > 1").select("row", "_node").dropDuplicates(["_node"])).select("row.*")

@@ -11,7 +11,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailframes.llm.bpe import broadcast_tokenizer, byte_level_encoder, tokenizer_path
+from retailframes.llm.bpe import broadcast_tokenizer, byte_level_ids, tokenizer_path
 from retailframes.llm.tables import by_bytes, read_table
 
 # A piece: row id, first token's place in the document, token ids, tokens of the document.
@@ -93,7 +93,7 @@ def pack(df: DataFrame, path: str, length: int = 1024, windows: int = 32, end_id
     spec: Broadcast = broadcast_tokenizer(df.sparkSession, path)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_encoder(spec.value)
+        encode = byte_level_ids(spec.value)
         packer, sequence = OpenWindows(length, windows), TaskContext.get().partitionId() << 33
         end = np.array([end_id], dtype="<u4")
         done: list[tuple] = []
@@ -119,7 +119,7 @@ def pack(df: DataFrame, path: str, length: int = 1024, windows: int = 32, end_id
             types = types or [batch.schema.field("id").type, pa.int64(), pa.int64(), pa.binary(), pa.int64(),
                               pa.int64(), pa.int64()]
             for doc, value in zip(batch.column("id").to_pylist(), pc.fill_null(batch.column("text"), "").to_pylist()):
-                ids = encoder.encode_to_numpy(value, allowed_special="all").astype("<u4", copy=False)
+                ids = encode(value).astype("<u4", copy=False)
                 for pieces in packer.add(doc, np.concatenate([ids, end])):
                     keep(pieces)
             if held >= 1 << 20:

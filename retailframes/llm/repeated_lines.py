@@ -95,12 +95,13 @@ def remove_repeated_passages(df: DataFrame, text: str = "text", id_col: str = "d
     gone = (read.where("not stays").join(staying, [*ORIGIN, "n", "passage"])
             .groupBy(*KEY).agg(F.collect_set(F.struct("at", "n")).alias("_gone")))
 
-    lines = F.split(F.col(text).cast("string"), NEWLINE, -1)
+    own = F.col("row")[text]
+    lines = F.split(own.cast("string"), NEWLINE, -1)
     kept = F.filter(lines, lambda line, i: ~F.exists("_gone", lambda g: (i >= g["at"]) & (i < g["at"] + g["n"])))
-    joined = (df.withColumns(dict(zip(KEY, row_key(id_col, text)))).join(gone, KEY, "left"))
-    cleaned = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(kept, NEWLINE))
+    joined = df.select(F.struct(*df.columns).alias("row"), *row_key(id_col, text)).join(gone, KEY, "left")
+    cleaned = F.when(F.col("_gone").isNull(), own).otherwise(F.array_join(kept, NEWLINE))
     count = F.when(F.col("_gone").isNull(), 0).otherwise(F.size(lines) - F.size(kept))
-    return joined.select(*(cleaned.alias(c) if c == text else F.col(c) for c in df.columns),
+    return joined.select(*(cleaned.alias(c) if c == text else F.col("row")[c].alias(c) for c in df.columns),
                          *([count.alias(removed)] if removed else []))
 
 

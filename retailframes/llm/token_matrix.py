@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailframes.llm.bpe import broadcast_tokenizer, byte_level_encoder, tokenizer_path
+from retailframes.llm.bpe import broadcast_tokenizer, byte_level_ids, tokenizer_path
 from retailframes.llm.tables import by_bytes, read_table
 
 
@@ -79,7 +79,7 @@ def token_matrix(df: DataFrame, path: str, length: int = 1024, buffer_tokens: in
     names = ["sequence_id", "input_ids", "position_ids", "cu_seqlens", "doc_ids", "starts"]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sequence = byte_level_encoder(spec.value), TaskContext.get().partitionId() << 33
+        encode, sequence = byte_level_ids(spec.value), TaskContext.get().partitionId() << 33
         pieces: list[tuple] = []
         held, kind = 0, None
 
@@ -103,7 +103,7 @@ def token_matrix(df: DataFrame, path: str, length: int = 1024, buffer_tokens: in
         for batch in by_bytes(batches, "text"):
             kind = batch.schema.field("id").type
             for doc, value in zip(batch.column("id").to_pylist(), pc.fill_null(batch.column("text"), "").to_pylist()):
-                ids = np.append(encoder.encode_to_numpy(value, allowed_special="all"), np.uint32(end_id))
+                ids = np.append(encode(value), np.uint32(end_id))
                 pieces += [(doc, start, ids[start:start + length]) for start in range(0, len(ids), length)]
                 held += len(ids)
             if held >= buffer_tokens:
