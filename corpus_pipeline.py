@@ -17,8 +17,8 @@ from retailframes.llm.tables import read_table, stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity under one half."""
-    scored = toxicity.fit_on_labels(spark, sf_dir).score(docs, into="_toxicity")
-    return scored.where("_toxicity < 0.5").drop("_toxicity")
+    score = "toxicity" + "_" * max(map(len, docs.columns))  # longer than any name in use
+    return toxicity.fit_on_labels(spark, sf_dir).score(docs, into=score).where(F.col(score) < 0.5).drop(score)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
