@@ -12,12 +12,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from .. import schema as S
 from ..functions.text import fold, sql_string
 from ..functions.values import strict_cast_sql
+from ..operators.scripts import Delete, Insert, Update, run_script
 from ..operators.writes import assign_ids, with_generated
 from ..session import run_concurrently, run_folder
+from ..sources.collections import read_collection, replace_collection
 from ..sources.export import LINES_SCHEMA, parse_exports
 from .migration import hash_exported_passwords
 
@@ -42,6 +45,25 @@ def duplicate_ids(rows: DataFrame) -> DataFrame:
     return ids.join(held, ["table_name", "id"]).select("file_name", "table_name", "row_no", "id", "copies", "files")
 
 
+def row_changes(rows: DataFrame) -> DataFrame:
+    """What differs whenever a shop exports a row again: one row per changed column, with its old and new text.
+
+    Rows of one shop, table and id are versions of one record in the order of
+    files and rows; each is compared exactly with the one before.  A missing
+    cell counts as null.  Rows without an id are left out.
+    """
+    versions = rows.select(*PLACE, "table_name", "cells", F.substring_index("file_name", "/", 1).alias("shop"),
+                           F.col("cells")["id"].alias("id")).where("id IS NOT NULL")
+    before = F.lag("cells").over(Window.partitionBy("shop", "table_name", "id").orderBy(*PLACE))
+    columns = F.array_union(F.map_keys("before"), F.map_keys("cells"))
+    changes = F.filter(F.transform(columns, lambda c: F.struct(
+        c.alias("column_name"), F.col("before")[c].alias("old_value"), F.col("cells")[c].alias("new_value"))),
+        lambda c: ~c["old_value"].eqNullSafe(c["new_value"]))
+    return (versions.withColumn("before", before).where("before IS NOT NULL")
+            .select("file_name", "table_name", "row_no", "id", F.explode(changes).alias("c"))
+            .select("file_name", "table_name", "row_no", "id", "c.*"))
+
+
 def shop_entities(rows: DataFrame) -> DataFrame:
     """One row per shop, table and id: the last that the shop exported, with its ``place``."""
     place = F.struct(*PLACE)
@@ -136,3 +158,26 @@ def merge_shop_exports(spark: SparkSession, root: str, out: str | None = None) -
     """Merge the exports of all shops under ``root`` into one store written to ``out``; see ``merge_shops``."""
     out = out or run_folder(spark, "merge_shop_exports")
     return merge_shops(parse_exports(read_group_lines(spark, root), keep=False), out)
+
+
+def export_row_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return row_changes(parse_exports(read_group_lines(spark, root), keep=False))
+
+
+def product_script(rows: DataFrame, brand: str = "Kestrel", price: str = "549000.00") -> list[Insert | Update | Delete]:
+    """Take in all exported products, close ``brand`` but for its first product at a new price, drop what is sold out."""
+    fields = S.table("product").column_names
+    products = rows.where("table_name = 'product'").select(*PLACE, *[F.col("cells")[c].alias(c) for c in fields])
+    return [Insert(products, PLACE, fields),
+            Update({"brand": brand}, {"active": "0"}),
+            Update({"brand": brand}, {"price": price, "active": "1"}, first=True),
+            Delete({"brand": brand, "active": "0"}, first=True),
+            Delete({"stock": "0"})]
+
+
+def run_document_script(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run ``product_script`` on an empty collection and store the result under ``out`` in order of insertion."""
+    out = out or run_folder(spark, "run_document_script")
+    docs = run_script(product_script(parse_exports(read_group_lines(spark, root), keep=False)))
+    replace_collection(docs.repartitionByRange("position").sortWithinPartitions("position"), out, "products", keep_empty=True)
+    return read_collection(spark, out, "products", docs.schema)

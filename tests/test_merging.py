@@ -7,6 +7,7 @@ import pytest
 
 from retailframes import schema as S
 from retailframes.functions.text import fold_literal
+from retailframes.operators.scripts import Delete, Insert, Update, run_script
 from retailframes.plans import merging
 
 from .conftest import data
@@ -75,3 +76,40 @@ def test_merge(spark, tmp_path, store):
 
 def test_greek_accents_fold():
     assert fold_literal("Άλφα ") == fold_literal("αλφα")
+
+
+@pytest.mark.parametrize("store", ["sf0.001", "odd"])
+def test_row_changes(spark, store):
+    records = defaultdict(list)
+    for file, table, n, cells in sorted(plain_rows(merging.read_group_lines(spark, data(store)).toPandas()), key=lambda r: r[:3]):
+        if cells.get("id") is not None:
+            records[file.split("/")[0], table, cells["id"]].append((file, n, cells))
+    want = sorted(((file, table, n, i, c, old.get(c), new.get(c)) for (_, table, i), found in records.items()
+                   for (_, _, old), (file, n, new) in zip(found, found[1:])
+                   for c in old.keys() | new.keys() if old.get(c) != new.get(c)), key=repr)
+    assert want and sorted(map(tuple, merging.export_row_changes_job(spark, data(store)).collect()), key=repr) == want
+
+
+@pytest.mark.parametrize("store", ["sf0.001", "odd"])
+def test_document_script(spark, tmp_path, store):
+    rows = sorted((r for r in plain_rows(merging.read_group_lines(spark, data(store)).toPandas()) if r[1] == "product"),
+                  key=lambda r: r[:3])
+    fields = S.table("product").column_names
+    docs = [{"position": i, **{f: cells.get(f) for f in fields}} for i, (*_, cells) in enumerate(rows, 1)]
+    kestrel = [d for d in docs if d["brand"] == "Kestrel"]
+    for d in kestrel:
+        d["active"] = "0"
+    for d in kestrel[:1]:
+        d.update(price="549000.00", active="1")
+    gone = [d["position"] for d in kestrel if d["active"] == "0"][:1]
+    want = [tuple(d.values()) for d in docs if d["position"] not in gone and d["stock"] != "0"]
+    got = merging.run_document_script(spark, data(store), str(tmp_path))
+    assert kestrel and got.columns == ["position", *fields] and sorted(map(tuple, got.collect())) == want
+
+
+def test_scripts_see_earlier_commands_and_keep_positions(spark):
+    new = spark.createDataFrame([(2, "b", None), (1, "a", "x"), (3, "a", "x")], "n int, id string, kind string")
+    add = Insert(new, ["n"], ["id", "kind"])
+    docs = run_script([Delete({"id": "a"}), add, Delete({"id": "a"}, first=True), Update({"kind": "none"}, {"id": "c"}, first=True),
+                       Delete({"kind": "x"}), add, Update({"id": "a"}, {"kind": "y"}, first=True)])
+    assert sorted(map(tuple, docs.collect())) == [(2, "b", None), (4, "a", "y"), (5, "b", None), (6, "a", "x")]
