@@ -58,9 +58,10 @@ def forecast_demand(store: Store, start: date = date(2026, 10, 1), months: int =
     sales = (current(store, "order_item", ["id", "order_id", "product_id", "quantity"]).join(orders, "order_id")
              .groupBy("product_id", "month").agg(F.sum("quantity").alias("units")))
     monthly = sales.groupBy("month").agg(F.sum("units").alias("units"))
-    mean = monthly.agg((F.sum("units") / F.count("*")).alias("mean"))
-    season = (monthly.groupBy(F.month("month").alias("of_year")).agg(F.avg("units").alias("units"))
-              .join(F.broadcast(mean)).select("of_year", (F.col("units") / F.col("mean")).alias("factor")))  # twelve rows and one
+    # One row holds the months of the history, at most ``history`` of them.
+    season = (monthly.agg(F.avg("units").alias("mean"), F.collect_list(F.struct("month", "units")).alias("months"))
+              .select("mean", F.explode("months").alias("m")).groupBy(F.month("m.month").alias("of_year"))
+              .agg((F.avg("m.units") / F.first("mean")).alias("factor")))
     ahead = F.transform(F.sequence(F.lit(0), F.lit(months - 1)), lambda i: F.add_months(first, i))
     expected = sales.groupBy("product_id").agg((F.sum("units") / history).alias("mean"))
     return (current(store, "product", ["id"]).select(F.col("id").alias("product_id"), F.explode(ahead).alias("month"))
