@@ -159,24 +159,22 @@ def dangling_references(store: Mapping[str, DataFrame], children: Iterable[tuple
                         ) -> DataFrame | None:
     """Non-null references that match no parent id, for every foreign key of the given tables.
 
-    All references meet all parent ids in a single anti-join keyed on
-    (parent table, id).  Parents count whatever their own faults.
+    Parents count whatever their own faults.  Each join keeps only the parent
+    ids of a partition in memory and streams the references past them, so
+    neither their number nor a parent with very many of them takes more.
     """
-    refs, parents = [], {}
+    found = []
     for df, t in children:
         for fk in t.foreign_keys:
             if fk.parent not in store or fk.column not in df.columns:
                 continue
-            parents[fk.parent] = store[fk.parent].select(F.lit(fk.parent).alias("_parent"),
-                                                          F.col("id").alias("_ref"))
-            refs.append(df.where(F.col(fk.column).isNotNull())
-                          .select(F.lit(t.stored).alias("table_name"), F.lit(fk.column).alias("column_name"),
-                                  F.col("id").cast("bigint").alias("row_id"), F.lit(fk.parent).alias("_parent"),
-                                  F.col(fk.column).alias("_ref")))
-    if not refs:
-        return None
-    return (union_all(refs).join(union_all(parents.values()), ["_parent", "_ref"], "left_anti")
-            .select("table_name", F.lit("foreign_key").alias("rule"), "column_name", "row_id"))
+            parents = store[fk.parent].select(F.col("id").alias("_ref")).hint("shuffle_hash")
+            found.append(df.where(F.col(fk.column).isNotNull())
+                         .select(F.col("id").cast("bigint").alias("row_id"), F.col(fk.column).alias("_ref"))
+                         .join(parents, "_ref", "left_anti")
+                         .select(F.lit(t.stored).alias("table_name"), F.lit("foreign_key").alias("rule"),
+                                 F.lit(fk.column).alias("column_name"), "row_id"))
+    return union_all(found) if found else None
 
 
 def check_foreign_keys(store: Mapping[str, DataFrame], t: S.Table, df: DataFrame | None = None) -> DataFrame:

@@ -51,15 +51,16 @@ def check_unique(store: Mapping[str, DataFrame]) -> DataFrame:
 
 def check_foreign_keys(store: Mapping[str, DataFrame]) -> DataFrame:
     st = audited_store(store)
-    out = C.dangling_references(st, [(st[t.name], t) for t in S.TABLES.values() if t.name in st])
+    # Every version of an order has its id, so as parents they need no reduction to the current ones.
+    out = C.dangling_references(store, [(st[t.name], t) for t in S.TABLES.values() if t.name in st])
     return (out if out is not None else C.empty_violations(next(iter(st.values())).sparkSession)).distinct()
 
 
 def store_violations(store: Mapping[str, DataFrame]) -> DataFrame:
     """Every violation of every declared rule, one row per (table, rule, column, row).
 
-    Row-level rules take one scan per table; all keys share one counting
-    aggregation and all references one anti-join.
+    Row-level rules take one scan per table, all keys share one counting
+    aggregation, and each reference meets its parent's ids in an anti-join.
     """
     st = audited_store(store)
     tables = [(st[t.name], t) for t in S.TABLES.values() if t.name in st]

@@ -59,3 +59,9 @@ def hot_store(spark, tmp_path_factory):
 def test_hot_keys_give_whole_results(spark, hot_store, job, sql):
     got = rows_of(job(spark, hot_store))
     assert got == duck_rows(hot_store, sql) and got
+
+
+def test_references_stream_past_their_parents(spark, hot_store):
+    plan = I.check_foreign_keys_job(spark, hot_store)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ShuffledHashJoin") == sum(len(t.foreign_keys) for t in S.TABLES.values())
+    assert "SortMergeJoin" not in plan
