@@ -68,7 +68,7 @@ def store_violations(store: Mapping[str, DataFrame]) -> DataFrame:
     keyed = C.keyed_rows(tables)
     if keyed is not None:
         frames.append(C.duplicate_keys(keyed))
-    refs = C.dangling_references(st, tables)
+    refs = C.dangling_references(store, tables)
     if refs is not None:
         frames.append(refs)
     return C.union_all(frames).distinct()

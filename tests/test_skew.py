@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 from decimal import Decimal
 
 import pytest
@@ -10,6 +11,7 @@ from retailframes import schema as S
 from retailframes.plans import integrity as I
 from retailframes.plans import integrity_sql, report_sql
 from retailframes.plans import reports as R
+from retailframes.store import load_store
 
 from .conftest import duck_rows, rows_of
 
@@ -65,3 +67,8 @@ def test_references_stream_past_their_parents(spark, hot_store):
     plan = I.check_foreign_keys_job(spark, hot_store)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ShuffledHashJoin") == sum(len(t.foreign_keys) for t in S.TABLES.values())
     assert "SortMergeJoin" not in plan
+
+
+def test_audit_takes_parents_as_stored(spark, hot_store):
+    plan = I.store_violations(load_store(spark, hot_store))._jdf.queryExecution().optimizedPlan().toString()
+    assert "AS _ref" in plan and not re.search(r"Aggregate .*AS _ref", plan)
