@@ -1,6 +1,9 @@
 """Document builders against nested reference SQL, and the nesting rules on made-up rows."""
 
 import datetime as dt
+import gzip
+import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from retailframes.functions.values import stringify
 from retailframes.operators.nesting import embed_lookup, embed_many, embed_one
 from retailframes.plans import document_sql as Q
 from retailframes.plans import documents as D
+from retailframes.sources.collections import export_json
 
 from .conftest import data, duck_rows, rows_of
 
@@ -94,3 +98,20 @@ def test_single_order_document_equals_the_collection(spark):
     wanted = D.order_documents(store).where("id = 1").collect()
     assert wanted and D.order_document_by_id(store, 1).collect() == wanted
     assert D.order_document_by_id(store, -1).collect() == []
+
+
+def test_exported_json_is_compressed(spark, tmp_path):
+    docs = spark.createDataFrame([("1", None), ("2", "b")], "id string, note string")  # made up for the test
+    folder, n = export_json(docs, str(tmp_path), "notes")
+    lines = [line for f in os.listdir(folder) if f.startswith("part-") for line in gzip.open(os.path.join(folder, f), "rt")]
+    assert n == 2
+    assert sorted(map(json.loads, lines), key=lambda d: d["id"]) == [{"id": "1", "note": None}, {"id": "2", "note": "b"}]
+
+
+@pytest.mark.parametrize("order_by", [["id"], ["name"]])
+def test_equal_children_nest_once(spark, order_by):
+    parent = spark.createDataFrame([(1,), (2,)], "id long")
+    child = spark.createDataFrame([(2, 1, "b"), (3, 1, "a"), (2, 1, "b")], "id long, parent_id long, name string")  # made up
+    got = {r.id: [c.id for c in r.children]
+           for r in embed_many(parent, child, "id", "parent_id", "children", order_by, distinct=True).collect()}
+    assert got == {1: [2, 3] if order_by == ["id"] else [3, 2], 2: []}
