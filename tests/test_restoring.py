@@ -106,3 +106,9 @@ def test_sync_of_nothing(spark, tmp_path):
     empty = spark.createDataFrame([], "id long, note string")
     assert sync_collection(empty, str(tmp_path / "none")).collect() == []
     assert sync_collection(empty, str(tmp_path / "none")).collect() == []
+
+
+def test_tables_are_compared_by_hashes(spark):
+    store = load_store(spark, data("sf0.001"))
+    plan = restoring.compared_tables(store, store)._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64" in plan and "struct" not in plan
