@@ -50,7 +50,9 @@ def violation_changes(stored: DataFrame, before: Mapping[str, DataFrame], after:
     keyed = C.keyed_rows((after[t.name], t) for t in tables)
     every = keyed.union(C.keyed_rows((before[t.name], t) for t in tables))
     key = ["table_name", "column_name", "_key"]
-    keys = every.join(changed, ["table_name", "row_id"], "left_semi").select(*key).distinct().checkpoint(eager=True)
+    # Only what changed is held in memory, and the store's keys stream past it.
+    keys = (every.join(changed.hint("shuffle_hash"), ["table_name", "row_id"], "left_semi").select(*key).distinct()
+            .checkpoint(eager=True).hint("shuffle_hash"))
     found.append(C.duplicate_keys(keyed.join(keys, key, "left_semi").select(*keyed.columns)))
     partners = every.join(keys, key, "left_semi").select("table_name", "column_name", "row_id").distinct()
 

@@ -1,8 +1,11 @@
 """An audit kept up to date equals a full audit after random edits."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from retailframes.operators import constraints
 from retailframes.plans import integrity, revalidation
 from retailframes.store import load_store
 
@@ -46,3 +49,10 @@ def test_refreshed_audit_equals_a_full_one(spark, tmp_path, name):
         assert rows(revalidation.stored_violations(spark, path)) == now
         before, was = after, now
     assert revalidation.refresh_integrity_audit(path, before, before).collect() == []
+
+
+def test_keys_of_the_store_stream_past_changed_ones(spark):
+    store = integrity.audited_store(load_store(spark, data("sf0.001")))
+    changed = spark.createDataFrame([("shop_users", 1)], "table_name string, row_id long")
+    plan = revalidation.violation_changes(constraints.empty_violations(spark), store, store, changed)
+    assert re.search("ShuffledHashJoin .*LeftSemi", plan._jdf.queryExecution().executedPlan().toString())
