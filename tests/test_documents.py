@@ -1,7 +1,6 @@
 """Document builders against nested reference SQL, and the nesting rules on made-up rows."""
 
 import datetime as dt
-import gzip
 import json
 import os
 
@@ -100,10 +99,10 @@ def test_single_order_document_equals_the_collection(spark):
     assert D.order_document_by_id(store, -1).collect() == []
 
 
-def test_exported_json_is_compressed(spark, tmp_path):
+def test_exported_json_is_plain_text(spark, tmp_path):
     docs = spark.createDataFrame([("1", None), ("2", "b")], "id string, note string")  # made up for the test
     folder, n = export_json(docs, str(tmp_path), "notes")
-    lines = [line for f in os.listdir(folder) if f.startswith("part-") for line in gzip.open(os.path.join(folder, f), "rt")]
+    lines = [line for f in os.listdir(folder) if f.startswith("part-") for line in open(os.path.join(folder, f), encoding="utf-8")]
     assert n == 2
     assert sorted(map(json.loads, lines), key=lambda d: d["id"]) == [{"id": "1", "note": None}, {"id": "2", "note": "b"}]
 
