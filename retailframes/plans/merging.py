@@ -80,9 +80,11 @@ def merged_entities(entities: DataFrame) -> DataFrame:
     one, all in the store's comparison of text.  Missing text equals nothing.
     """
     def joined(df: DataFrame) -> DataFrame:
-        first = df.where("same IS NOT NULL").groupBy("table_name", "same").agg(F.min("place").alias("first"))
-        return (df.join(first, ["table_name", "same"], "left").withColumn("record", F.coalesce("first", "place"))
-                .drop("first", "same"))
+        # Rows that equal nothing stay out of the join, where their null key would bring them all into one task.
+        alone = df.where("same IS NULL").withColumn("record", F.col("place"))
+        named = df.where("same IS NOT NULL")
+        first = named.groupBy("table_name", "same").agg(F.min("place").alias("record"))
+        return named.join(first, ["table_name", "same"]).unionByName(alone).drop("same")
 
     name, table = fold(F.col("cells")["name"]), F.col("table_name")
     top = joined(entities.where(table != "subcategory").withColumn(

@@ -4,6 +4,7 @@ import json
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from retailframes import schema as S
 from retailframes.functions.text import fold_literal
@@ -74,6 +75,24 @@ def test_merge(spark, tmp_path, store):
     assert all(len(r.password) == 64 for r in spark.read.parquet(str(tmp_path / "shop_users")).select("password").collect())
 
 
+def test_rows_that_equal_nothing_stay_spread_over_tasks(spark):
+    # Made-up order lines: only accounts, categories and subcategories can become one record.
+    lines = spark.range(0, 4000, 1, 8).select(
+        F.lit("order_item").alias("table_name"), F.lit("shop").alias("shop"), F.col("id").cast("string").alias("old_id"),
+        F.create_map(F.lit("id"), F.col("id").cast("string")).alias("cells"),
+        F.struct(F.lit("shop/a.json").alias("file_name"), F.col("id").alias("row_no")).alias("place")).checkpoint()
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        tasks = merging.merged_entities(lines).where("record = place").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r["count"] for r in tasks) == 4000 and max(r["count"] for r in tasks) <= 1000
+
+
 def test_greek_accents_fold():
     assert fold_literal("Άλφα ") == fold_literal("αλφα")
 
