@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -27,6 +27,8 @@ SHARDS = 3
 # Runs that share a bit by chance are counted in vain, never wrongly.
 MARK_BITS = 28
 RANKING_PARTS = 64
+# Texts are numbered in blocks of 2**15 rows, about one slice each.
+BLOCK_BITS = 15
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -87,18 +89,24 @@ class Runs:
 
 
 def per_language(batches: Iterator[pa.RecordBatch],
-                 count: Callable[[Words, str], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+                 count: Callable[[Words, str, int], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+    """What ``count`` yields for the words of each language in each block of texts."""
     for batch in by_bytes(batches, "text", 16 << 20):
-        langs = batch.column("lang")
-        for lang in pc.unique(langs).to_pylist():
-            words = split_words(batch.column("text").filter(pc.equal(langs, lang)), SEPARATORS)
-            if len(words.ids):
-                yield from count(words, lang)
+        for block in pc.unique(batch.column("block")).to_pylist():
+            texts = batch.filter(pc.equal(batch.column("block"), block))
+            langs = texts.column("lang")
+            for lang in pc.unique(langs).to_pylist():
+                words = split_words(texts.column("text").filter(pc.equal(langs, lang)), SEPARATORS)
+                if len(words.ids):
+                    yield from count(words, lang, block)
 
 
 def frequent_runs(spark: SparkSession, shard: Callable[[int], DataFrame], threshold: int, longest: int,
-                  shards: int) -> Broadcast:
-    """Marks of all runs of up to ``longest`` words with ``threshold`` occurrences or more.
+                  shards: int) -> tuple[DataFrame, Broadcast]:
+    """(key, n, size, block) of all runs of up to ``longest`` words with ``threshold`` occurrences or more.
+
+    ``block`` is one of the blocks that hold the run.  The marks are those of the
+    runs that have fewer than ``longest`` words.
 
     The shards of the corpus are scanned in turn, over and over.  Every step
     counts runs of all lengths at once: words from the first step on, a longer
@@ -112,63 +120,106 @@ def frequent_runs(spark: SparkSession, shard: Callable[[int], DataFrame], thresh
     while step < shards or history[0].value != history[-1].value:
         now, before, with_words = history[-1], history[0], step < shards
 
-        def count(words: Words, lang: str) -> Iterator[pa.RecordBatch]:
+        def count(words: Words, lang: str, block: int) -> Iterator[pa.RecordBatch]:
             keys = word_keys(words, lang)
             if with_words:
-                yield tally(keys)
+                yield tally(keys, 1, block)
             # What was active when this shard was last scanned has been counted there.
             runs, earlier = Runs(words, keys, now.value), Runs(words, keys, before.value)
             for _ in range(longest - 1):
                 runs.lengthen()
                 earlier.lengthen()
-                yield tally(runs.keys[runs.active & ~earlier.active])
+                yield tally(runs.keys[runs.active & ~earlier.active], runs.length, block)
 
-        fresh = (shard(step % shards).mapInArrow(lambda batches: per_language(batches, count), "key bigint, n bigint")
+        fresh = (shard(step % shards).mapInArrow(lambda batches: per_language(batches, count),
+                                                 "key bigint, n bigint, size int, block int")
                  .withColumn("since", F.lit(step)))
         counted = (fresh if counted is None else counted.union(fresh)).groupBy("key").agg(
-            F.sum("n").alias("n"), F.min("since").alias("since"))
+            F.sum("n").alias("n"), *(F.min(c).alias(c) for c in ("size", "block", "since")))
         # A run that stayed rare over its full cycle is done with.
         counted = stored(counted.where((F.col("n") >= threshold) | (F.col("since") > step - shards + 1)), "phrase-runs")
-        history.append(spark.sparkContext.broadcast(Marks.of(counted.where(F.col("n") >= threshold))))
+        frequent = counted.where(F.col("n") >= threshold)
+        history.append(spark.sparkContext.broadcast(Marks.of(frequent.where(F.col("size") < longest))))
         step += 1
-    return history[-1]
+    return frequent.select("key", "n", "size", "block"), history[-1]
 
 
-def tally(keys: np.ndarray) -> pa.RecordBatch:
+def tally(keys: np.ndarray, size: int, block: int) -> pa.RecordBatch:
     found, n = np.unique(keys, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
+    return pa.RecordBatch.from_arrays([
+        pa.array(found.view(np.int64)), pa.array(n.astype(np.int64)), pa.array(np.full(len(n), size, dtype=np.int32)),
+        pa.array(np.full(len(n), block, dtype=np.int32))], ["key", "n", "size", "block"])
 
 
-def phrase_counts(df: DataFrame, text: str = "text", lang: str = "lang", threshold: int = 30, longest: int = 4,
-                  shards: int = SHARDS) -> DataFrame:
-    """(lang, phrase, size, n): every run of up to ``longest`` words that occurs ``threshold`` times or more.
+def run_parts(texts: DataFrame, frequent: DataFrame, marks: Broadcast, longest: int) -> DataFrame:
+    """(lang, key, a, part, size, cut, n): the shorter runs within every frequent run of two words or more.
 
-    A row with an empty phrase and size 0 has the number of all words of its language.
+    ``a`` and ``n`` are the occurrences of the run and of its part, ``size`` is
+    the part's number of words, and ``cut`` is the place where a cut leaves the
+    part, or 0 for a part from the middle.  A run is taken apart in the one block
+    that its row names, so common runs cost no more than others.
     """
-    spark = df.sparkSession
-    path = run_folder(spark, "phrase-texts")
-    (df.select(F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN_LANG)).alias("lang"),
-               F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
-               (F.monotonically_increasing_id() % shards).cast("int").alias("shard"))
-     .write.partitionBy("shard").parquet(path))
-    texts = spark.read.schema("lang string, text string, shard int").parquet(path)
-    marks = frequent_runs(spark, lambda i: texts.where(F.col("shard") == i).select("lang", "text"), threshold,
-                          longest - 1, shards)
+    named = frequent.where("size > 1").select(F.col("key").bitwiseXOR(F.col("block").cast("long")).alias("key"))
+    here = texts.sparkSession.sparkContext.broadcast(Marks.of(named))
+
+    def take_apart(words: Words, lang: str, block: int) -> Iterator[pa.RecordBatch]:
+        runs = Runs(words, word_keys(words, lang), marks.value)
+        keys = [runs.keys]
+        while runs.length < longest:
+            runs.lengthen()
+            at = np.flatnonzero(runs.active)
+            at = at[here.value.hold(runs.keys[at] ^ np.uint64(block))]
+            found, first = np.unique(runs.keys[at], return_index=True)
+            for size in range(1, runs.length):
+                for start in range(runs.length - size + 1):
+                    cut = size if start == 0 else start if start + size == runs.length else 0
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([lang] * len(found), pa.string()), pa.array(found.view(np.int64)),
+                        pa.array(keys[size - 1][at[first] + start].view(np.int64)),
+                        *(pa.array(np.full(len(found), v, dtype=np.int32)) for v in (size, start, cut))],
+                        ["lang", "key", "part", "size", "start", "cut"])
+            keys.append(runs.keys)
+
+    parts = texts.select("lang", "text", "block").mapInArrow(
+        lambda batches: per_language(batches, take_apart),
+        "lang string, key bigint, part bigint, size int, start int, cut int").dropDuplicates(["key", "size", "start"])
+    return stored(parts.join(frequent.select("key", F.col("n").alias("a")), "key")
+                  .join(frequent.select(F.col("key").alias("part"), "n"), "part")
+                  .select("lang", "key", "a", "part", "size", "cut", "n"), "phrase-parts")
+
+
+def strongest(scored: DataFrame, number: Column, order: list[Column], top: int) -> DataFrame:
+    """The rows of each language that ``number`` ranks up to ``top``, with their ``rank``."""
+    # Every part of a language's phrases sends on its own best, so none is ranked in one place.
+    parts = Window.partitionBy("lang", F.pmod(F.xxhash64("key"), F.lit(RANKING_PARTS))).orderBy(*order)
+    return (scored.withColumn("rank", number.over(parts)).where(F.col("rank") <= top)
+            .withColumn("rank", number.over(Window.partitionBy("lang").orderBy(*order)))
+            .where(F.col("rank") <= top))
+
+
+def phrase_counts(texts: DataFrame, keys: DataFrame, longest: int) -> DataFrame:
+    """(lang, key, phrase, size, n): the occurrences of the runs with the given ``keys``, and of some others.
 
-    def count(words: Words, lang: str) -> Iterator[pa.RecordBatch]:
+    The keys include those of all shorter runs within a run.  A row with an empty
+    phrase and size 0 has the number of all words of its language.
+    """
+    marks = texts.sparkSession.sparkContext.broadcast(Marks.of(keys))
+
+    def count(words: Words, lang: str, block: int) -> Iterator[pa.RecordBatch]:
         """Hashes only choose what to count here; the counts are those of the words themselves."""
-        yield pa.RecordBatch.from_pydict({"lang": [lang], "phrase": [""], "size": [0], "n": [len(words.ids)]}, SCHEMA)
+        total = {"lang": [lang], "key": [0], "phrase": [""], "size": [0], "n": [len(words.ids)]}
+        yield pa.RecordBatch.from_pydict(total, SCHEMA)
         runs, codes = Runs(words, word_keys(words, lang), marks.value), words.ids
         while True:
             at = np.flatnonzero(runs.active)
-            if runs.length < longest:
-                at = at[marks.value.hold(runs.keys[at])]
+            at = at[marks.value.hold(runs.keys[at])]
             _, first, n = np.unique(codes[at], return_index=True, return_counts=True)
             parts = [words.vocabulary.take(pa.array(words.ids[at[first] + i])) for i in range(runs.length)]
             phrases = pc.binary_join_element_wise(*parts, b" ") if runs.length > 1 else parts[0]
             yield pa.RecordBatch.from_arrays([
-                pa.array([lang] * len(n), pa.string()), phrases.cast(pa.string()),
-                pa.array(np.full(len(n), runs.length), pa.int32()), pa.array(n.astype(np.int64))], schema=SCHEMA)
+                pa.array([lang] * len(n), pa.string()), pa.array(runs.keys[at[first]].view(np.int64)),
+                phrases.cast(pa.string()), pa.array(np.full(len(n), runs.length), pa.int32()),
+                pa.array(n.astype(np.int64))], schema=SCHEMA)
             if runs.length == longest:
                 return
             runs.lengthen()
@@ -177,13 +228,13 @@ def phrase_counts(df: DataFrame, text: str = "text", lang: str = "lang", thresho
             longer[at] = pd.factorize(codes[at] * len(words.vocabulary) + words.ids[at + runs.length - 1])[0]
             codes = longer
 
-    found = texts.select("lang", "text").mapInArrow(lambda batches: per_language(batches, count),
-                                                    "lang string, phrase string, size int, n bigint")
-    return stored(found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
-                  .where((F.col("size") == 0) | (F.col("n") >= threshold)), "phrase-counts")
+    found = texts.select("lang", "text", "block").mapInArrow(
+        lambda batches: per_language(batches, count), "lang string, key bigint, phrase string, size int, n bigint")
+    return stored(found.groupBy("lang", "key", "phrase", "size").agg(F.sum("n").alias("n")), "phrase-counts")
 
 
-SCHEMA = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("n", pa.int64())])
+SCHEMA = pa.schema([("lang", pa.string()), ("key", pa.int64()), ("phrase", pa.string()), ("size", pa.int32()),
+                    ("n", pa.int64())])
 
 
 def collocations(df: DataFrame, text: str = "text", lang: str = "lang", threshold: int = 30, longest: int = 4,
@@ -200,33 +251,45 @@ def collocations(df: DataFrame, text: str = "text", lang: str = "lang", threshol
 
     A null text has no words, a null language is ``und``, rows that repeat count
     each, and other columns are left out.  An empty table gives no rows.
+
+    Counts by 64-bit hashes choose the phrases; all numbers returned are counts of
+    the words themselves.  Two runs of words that shared a hash would be taken for
+    one in that choice.
     """
-    counts = phrase_counts(df, text, lang, threshold, longest, shards)
-    phrases = counts.where("size > 1").withColumn("words", F.split("phrase", " "))
+    spark = df.sparkSession
+    path = run_folder(spark, "phrase-texts")
+    row = F.monotonically_increasing_id()
+    (df.select(F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN_LANG)).alias("lang"),
+               F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
+               F.pmod(F.hash(F.shiftright(row, BLOCK_BITS)), F.lit(1 << 20)).alias("block"),
+               (row % shards).cast("int").alias("shard"))
+     .write.partitionBy("shard").parquet(path))
+    texts = spark.read.schema("lang string, text string, block int, shard int").parquet(path)
+    frequent, marks = frequent_runs(spark, lambda i: texts.where(F.col("shard") == i).select("lang", "text", "block"),
+                                    threshold, longest, shards)
 
-    inner = ("flatten(transform(sequence(2, size - 1), s -> transform(sequence(1, size - s + 1), "
-             "i -> array_join(slice(words, i, s), ' '))))")
-    around = (phrases.where("size > 2").select("lang", F.explode(F.expr(inner)).alias("phrase"), "n")
-              .groupBy("lang", "phrase").agg(F.max("n").alias("longer")))
+    # Counts of hashes choose the phrases; equal scores all stay, since only their texts can tell them apart.
+    parts = run_parts(texts, frequent, marks, longest)
     exact = lambda c: F.col(c).cast("decimal(20,0)")
-    kept = (phrases.join(around, ["lang", "phrase"], "left")
-            .where(F.col("longer").isNull() | (exact("longer") * 100 < exact("n") * absorbed)))
-
-    cuts = (kept.select("lang", "phrase", "words", "size", F.col("n").alias("a"), F.explode(F.expr("sequence(1, size - 1)")).alias("cut"))
-            .select("lang", "phrase", "a", "cut", F.expr("array_join(slice(words, 1, cut), ' ')").alias("left"),
+    inside = parts.where((F.col("size") > 1) & (exact("a") * 100 >= exact("n") * absorbed)).select(F.col("part").alias("key"))
+    score = "2000000 * CAST(a AS decimal(20,0)) div {}"
+    rated = (parts.where("cut > 0").join(inside, "key", "left_anti")
+             .groupBy("lang", "key", "a", "cut").agg(F.sum(exact("n")).alias("both"))
+             .groupBy("lang", "key", "a").agg(F.min(F.expr(score.format("both"))).alias("score")))
+    chosen = stored(strongest(rated, F.rank(), [F.desc("score"), F.desc("a")], top).select("key"), "phrase-choice")
+
+    counts = phrase_counts(texts, chosen.union(parts.join(chosen, "key", "left_semi").select("part")), longest)
+    cuts = (counts.where("size > 1").join(chosen, "key", "left_semi").withColumn("words", F.split("phrase", " "))
+            .select("lang", "key", "phrase", "words", "size", F.col("n").alias("a"),
+                    F.explode(F.expr("sequence(1, size - 1)")).alias("cut"))
+            .select("lang", "key", "phrase", "a", "cut", F.expr("array_join(slice(words, 1, cut), ' ')").alias("left"),
                     F.expr("array_join(slice(words, cut + 1, size - cut), ' ')").alias("right")))
     part = lambda name, n: counts.where("size > 0").select("lang", F.col("phrase").alias(name), F.col("n").alias(n))
     scored = (cuts.join(part("left", "l"), ["lang", "left"]).join(part("right", "r"), ["lang", "right"])
-              .withColumn("score", F.expr("2000000 * CAST(a AS decimal(20,0)) div (CAST(l AS decimal(20,0)) + r)"))
-              .groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"))
-              .select("lang", "phrase", "a", "best.l", "best.r", "best.score"))
-
-    # Every part of a language's phrases sends on its own best, so none is ranked in one place.
-    best = [F.desc("score"), F.desc("a"), "phrase"]
-    parts = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(RANKING_PARTS))).orderBy(*best)
-    ranked = (scored.withColumn("rank", F.row_number().over(parts)).where(F.col("rank") <= top)
-              .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best)))
-              .where(F.col("rank") <= top))
+              .withColumn("score", F.expr(score.format("(CAST(l AS decimal(20,0)) + r)")))
+              .groupBy("lang", "key", "phrase", "a").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"))
+              .select("lang", "key", "phrase", "a", "best.l", "best.r", "best.score"))
+    ranked = strongest(scored, F.row_number(), [F.desc("score"), F.desc("a"), F.col("phrase")], top)
     total = counts.where("size = 0").select("lang", "n")
     return ranked.join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 

@@ -59,6 +59,18 @@ def test_phrases_equal_plain_counts(spark, threshold, longest, top):
     assert len(want) > 4 and sorted(map(tuple, got)) == want
 
 
+def test_only_the_strongest_phrases_are_counted_by_their_words(spark, monkeypatch):
+    # Made-up texts in which nearly every pair of words is frequent.
+    rng = random.Random(4)
+    df, rows = table(spark, [" ".join(rng.choices([f"w{i}" for i in range(20)], k=200)) for _ in range(60)], ["en"])
+    kept, stored = {}, phrases.stored
+    monkeypatch.setattr(phrases, "stored", lambda df, job: kept.setdefault(job, []).append(stored(df, job)) or kept[job][-1])
+    got = phrases.collocations(df, threshold=10, top=5).collect()
+    assert sorted(map(tuple, got)) == plain_phrases(rows, 10, 4, 5, 80)
+    assert len(plain_phrases(rows, 10, 4, 2000, 80)) > 300
+    assert sum(t.count() for t in kept["phrase-counts"]) < 50
+
+
 def test_phrases_of_an_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).collect() == []
 
